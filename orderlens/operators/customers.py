@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.prepare import customer_orders
 from orderlens.schema import MONEY
+from orderlens.operators.sqltext import CUSTOMER_ELIGIBLE_CTE, elapsed_days
 from orderlens.scopes import scoped_agg
 
 LIFECYCLE_BOUNDS = (180, 365)
@@ -228,3 +229,101 @@ def approx_cohort_counts(orders: DataFrame, relative_sd: float = 0.01) -> DataFr
     return cm.groupBy("shop", "cohort", "order_month").agg(
         F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("customers")
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+CUSTOMER_SPEND_RANKING_SQL = """
+SELECT shop, customer.id AS customer_id, MAX(customer.first_name) AS name,
+       CASE WHEN bool_or(COALESCE(contains(tags, 'shopee'), false)) THEN 'shopee' ELSE 'shopify' END AS channel,
+       MAX(customer.total_spent) AS total_spent, COUNT(*) AS orders
+FROM shop_orders WHERE customer.id IS NOT NULL GROUP BY 1, 2
+"""
+
+FIRST_NAME_RANKING_SQL = """
+WITH r AS (
+  SELECT shop, tags, shipping_address,
+         CASE WHEN customer IS NULL THEN '' ELSE customer.first_name END AS name,
+         CASE WHEN customer IS NULL THEN 0 ELSE customer.id END AS cid,
+         CASE WHEN customer IS NULL THEN 0 ELSE customer.total_spent END AS spent
+  FROM shop_orders)
+SELECT shop, name, MAX(cid) AS customer_id,
+       CASE WHEN bool_or(COALESCE(contains(tags, 'shopee'), false)) THEN 'shopee' ELSE 'shopify' END AS channel,
+       CAST(MAX(spent) AS DECIMAL(18,2)) AS total_spent,
+       COUNT(*) FILTER (WHERE shipping_address IS NULL OR shipping_address.phone IS NOT NULL) AS orders
+FROM r WHERE name IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_FREQUENCY_SQL = "WITH " + CUSTOMER_ELIGIBLE_CTE + """
+SELECT shop, id, customer_id, COUNT(*) OVER (PARTITION BY shop, customer_id) AS frequency FROM eligible
+"""
+
+_SCOPED_CTE = CUSTOMER_ELIGIBLE_CTE + """, scoped AS (
+  SELECT * FROM eligible UNION ALL SELECT * REPLACE ('all' AS shop) FROM eligible)
+"""
+
+CUSTOMER_COHORTS_SQL = "WITH " + _SCOPED_CTE + """
+SELECT shop, customer_id, MIN(created_at) AS first_order_at, CAST(date_trunc('month', MIN(created_at)) AS DATE) AS cohort
+FROM scoped GROUP BY 1, 2
+"""
+
+LATEST_CUSTOMER_ORDERS_SQL = "WITH " + CUSTOMER_ELIGIBLE_CTE + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY shop, customer_id ORDER BY created_at DESC, id DESC,
+                                   shipping_address.first_name DESC, customer.email DESC) AS rn FROM eligible)
+SELECT shop, customer_id, id, created_at, total_price, customer.email AS email, shipping_address.first_name AS name
+FROM r WHERE rn = 1
+"""
+
+_ORDERS_PER_CUSTOMER_CTE = _SCOPED_CTE + """, per AS (
+  SELECT shop, customer_id, COUNT(DISTINCT id) AS n FROM scoped GROUP BY 1, 2)
+"""
+
+REORDER_RATE_SQL = "WITH " + _ORDERS_PER_CUSTOMER_CTE + """
+SELECT shop, COUNT(*) AS customers,
+       CAST(round(CAST(100 * COUNT(*) FILTER (WHERE n > 1) AS DECIMAL(20,0)) / COUNT(*), 2) AS DECIMAL(5,2)) AS reorder_pct
+FROM per GROUP BY 1
+"""
+
+ORDERS_PER_CUSTOMER_SQL = "WITH " + _ORDERS_PER_CUSTOMER_CTE + """
+SELECT shop, n AS orders, COUNT(*) AS customers FROM per GROUP BY 1, 2
+"""
+
+_COHORT_CTE = _SCOPED_CTE + """, d AS (
+  SELECT DISTINCT shop, customer_id, CAST(date_trunc('month', created_at) AS DATE) AS order_month FROM scoped),
+c AS (SELECT *, MIN(order_month) OVER (PARTITION BY shop, customer_id) AS cohort FROM d),
+counts AS (
+  SELECT shop, cohort, order_month, CAST(date_diff('month', cohort, order_month) AS INTEGER) AS period,
+         COUNT(*) AS customers FROM c GROUP BY 1, 2, 3)
+"""
+
+COHORT_COUNTS_SQL = "WITH " + _COHORT_CTE + "SELECT * FROM counts"
+
+RETENTION_MATRIX_SQL = "WITH " + _COHORT_CTE + """,
+sizes AS (SELECT shop, cohort, customers AS cohort_size FROM counts WHERE period = 0),
+maxp AS (SELECT shop, MAX(period) AS p FROM counts GROUP BY 1),
+grid AS (SELECT s.shop, s.cohort, s.cohort_size, CAST(unnest(range(0, m.p + 1)) AS INTEGER) AS period
+         FROM sizes s JOIN maxp m USING (shop))
+SELECT g.shop, g.cohort, g.period, g.cohort_size, CAST(c.customers AS DOUBLE) / g.cohort_size AS retention
+FROM grid g LEFT JOIN counts c USING (shop, cohort, period)
+"""
+
+_SUMMARY_CTE = _SCOPED_CTE + """, s AS (
+  SELECT shop, customer_id, MAX(created_at) AS last_order_at, COUNT(*) AS frequency,
+         CAST(SUM(total_price) AS DECIMAL(18,2)) AS revenue,
+         arg_max_null(id, (created_at, id)) AS last_order_id,
+         arg_max_null(shipping_address.first_name, (created_at, id, shipping_address.first_name, customer.email)) AS name,
+         arg_max_null(customer.email, (created_at, id, shipping_address.first_name, customer.email)) AS email
+  FROM scoped GROUP BY 1, 2),
+m AS (SELECT shop, MAX(last_order_at) AS scope_last FROM s GROUP BY 1),
+f AS (SELECT s.*, """ + elapsed_days("s.last_order_at", "m.scope_last") + """ AS recency FROM s JOIN m USING (shop))
+"""
+
+CUSTOMER_RECENCY_SQL = "WITH " + _SUMMARY_CTE + "SELECT shop, customer_id, last_order_at, recency FROM f"
+
+CUSTOMER_RFM_SQL = "WITH " + _SUMMARY_CTE + "SELECT shop, customer_id, recency, frequency, revenue FROM f"
+
+LIFECYCLE_SEGMENTS_SQL = "WITH " + _SUMMARY_CTE + """
+SELECT shop, CASE WHEN recency < 180 THEN 'Active' WHEN recency < 365 THEN 'Dormant' ELSE 'Extinct' END AS lifecycle,
+       customer_id, name, email, last_order_id, last_order_at, recency, frequency
+FROM f
+"""

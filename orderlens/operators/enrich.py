@@ -11,6 +11,7 @@ from orderlens.functions.channels import referrer_site, sales_channel
 from orderlens.functions.lexicon import all_matches, first_match
 from orderlens.functions.text import NOT_FOUND_SUFFIX, normalize_title, strip_suffix
 from orderlens.operators.prepare import explode_line_items
+from orderlens.operators.sqltext import LINE_ITEMS_CTE, normalized
 
 
 def classify_channel(orders: DataFrame) -> DataFrame:
@@ -56,3 +57,36 @@ def tag_title_keywords(orders: DataFrame, keywords: Sequence[str]) -> DataFrame:
     items = explode_line_items(orders)
     labels = F.coalesce(all_matches(F.lower(F.col("title")), keywords), F.array().cast("array<string>"))
     return items.select("shop", "id", "pos", "title", labels.alias("labels"))
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+PRODUCT_NAMES_SQL = "WITH " + LINE_ITEMS_CTE + f"SELECT shop, id, pos, title, {normalized('title')} AS product FROM items"
+
+NAMES_WITHOUT_SUFFIX_SQL = "WITH " + LINE_ITEMS_CTE + """
+SELECT shop, id, pos, name,
+       CASE WHEN suffix(name, '(Not found on Shopify)') THEN left(name, length(name) - 22) ELSE name END AS clean_name
+FROM items
+"""
+
+
+def _first_match_sql(lexicon: str, label: str) -> str:
+    return "WITH " + LINE_ITEMS_CTE + f""", terms AS (
+  SELECT keyword, MIN(priority) AS priority FROM lexicon_terms WHERE lexicon = '{lexicon}' GROUP BY keyword),
+n AS (SELECT *, lower({normalized('name')}) AS lowered FROM items)
+SELECT n.shop, n.id, n.pos, n.name,
+       COALESCE((SELECT arg_min(keyword, priority) FROM terms WHERE contains(n.lowered, keyword)), 'others') AS {label}
+FROM n
+"""
+
+
+ITEM_MATERIALS_SQL = _first_match_sql("material", "material")
+ITEM_CATEGORIES_SQL = _first_match_sql("category", "category")
+
+TITLE_KEYWORDS_SQL = "WITH " + LINE_ITEMS_CTE + """, terms AS (
+  SELECT keyword, MIN(priority) AS priority FROM lexicon_terms WHERE lexicon = 'multi' GROUP BY keyword)
+SELECT i.shop, i.id, i.pos, i.title,
+       COALESCE((SELECT list(keyword ORDER BY priority) FROM terms WHERE contains(lower(i.title), keyword)),
+                []::VARCHAR[]) AS labels
+FROM items i
+"""

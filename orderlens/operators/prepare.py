@@ -122,3 +122,65 @@ def exclude_items(items: DataFrame, phrases: Sequence[str] = LISTING_PHRASES, co
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per distinct (shop, customer, order, creation time) among eligible orders."""
     return customer_orders(orders).select("shop", "customer_id", "id", "created_at").distinct()
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+_ORDER_COLUMN_LIST = ", ".join(VERSIONED_ORDER_COLUMNS)
+
+CUSTOMER_ELIGIBLE_ORDERS_SQL = f"""
+SELECT {_ORDER_COLUMN_LIST} FROM shop_orders
+WHERE customer IS NOT NULL AND customer.id IS NOT NULL AND id IS NOT NULL AND created_at IS NOT NULL
+  AND line_items IS NOT NULL AND total_price IS NOT NULL AND shipping_address IS NOT NULL
+"""
+
+DISCOUNT_ELIGIBLE_ORDERS_SQL = f"""
+SELECT {_ORDER_COLUMN_LIST} FROM shop_orders
+WHERE customer IS NOT NULL AND customer.id IS NOT NULL AND id IS NOT NULL AND total_price IS NOT NULL
+  AND current_total_price IS NOT NULL AND current_total_discounts IS NOT NULL AND line_items IS NOT NULL
+  AND discount_codes IS NOT NULL AND discount_applications IS NOT NULL AND shipping_address IS NOT NULL
+"""
+
+CONTACT_DEFAULTS_SQL = """
+SELECT shop, id, COALESCE(tags, 'Shopify') AS tags, COALESCE(customer.email, 'No Email') AS email,
+       COALESCE(shipping_address.first_name, '-') AS name
+FROM shop_orders
+"""
+
+FLAT_ORDER_FIELDS_SQL = """
+SELECT shop, id, created_at, total_price, customer.id AS customer_id, customer.first_name AS customer_name,
+       customer.email AS email, customer.total_spent AS total_spent,
+       shipping_address.first_name AS ship_name, shipping_address.phone AS phone
+FROM shop_orders
+"""
+
+TRAILING_30_DAY_ORDERS_SQL = f"""
+SELECT {_ORDER_COLUMN_LIST} FROM shop_orders
+WHERE processed_at IS NOT NULL AND DATE '2023-02-28' - CAST(processed_at AS DATE) <= 30
+"""
+
+LINE_ITEM_ROWS_SQL = """
+SELECT shop, id, CAST(i - 1 AS INTEGER) AS pos, line_items[i].title AS title, line_items[i].name AS name,
+       line_items[i].quantity AS quantity
+FROM (SELECT *, unnest(range(1, len(line_items) + 1)) AS i FROM shop_orders WHERE len(line_items) > 0)
+"""
+
+LISTED_ITEM_ROWS_SQL = """
+SELECT * FROM (""" + LINE_ITEM_ROWS_SQL + """)
+WHERE title IS NULL OR NOT (contains(lower(title), 'testing') OR contains(lower(title), 'live sale'))
+"""
+
+DISTINCT_CUSTOMER_ORDERS_SQL = """
+SELECT DISTINCT shop, customer.id AS customer_id, id, created_at FROM shop_orders
+WHERE customer IS NOT NULL AND customer.id IS NOT NULL AND id IS NOT NULL AND created_at IS NOT NULL
+  AND line_items IS NOT NULL AND total_price IS NOT NULL AND shipping_address IS NOT NULL
+"""
+
+_WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+TRIMMED_EXPORT_SQL = "SELECT " + ", ".join(
+    f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') AS {c}"
+    for c in ("shop", "export_row", "id", "order_number", "created_at", "processed_at", "financial_status",
+              "total_price", "current_total_price", "current_total_discounts", "tags", "referring_site",
+              "customer", "shipping_address", "line_items", "discount_codes", "discount_applications")
+) + " FROM order_exports"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import normalize_title
 from orderlens.operators.prepare import explode_line_items
 from orderlens.operators.ranking import top_k
+from orderlens.operators.sqltext import LINE_ITEMS_CTE, normalized
 from orderlens.scopes import scoped_agg
 
 TEST_LISTING = "Testing"
@@ -59,3 +60,32 @@ def top_products_trailing(orders: DataFrame, as_of: str, horizons: Sequence[int]
     sums = scoped_agg(items, ["past_days", "product"], _units())
     ranked = top_k(sums, ["shop", "past_days"], [F.desc("quantity"), F.asc("product")], k)
     return ranked.select("shop", F.col("past_days").cast("int"), F.col("rank").cast("int"), "product", "quantity")
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+_PRODUCT_ITEMS_CTE = LINE_ITEMS_CTE + f""", products AS (
+  SELECT shop, processed_at, {normalized('title')} AS product, quantity FROM items
+  WHERE title IS NOT NULL AND NOT contains({normalized('title')}, 'Testing'))
+"""
+
+PRODUCT_UNITS_SQL = "WITH " + _PRODUCT_ITEMS_CTE + """
+SELECT shop, product, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS quantity FROM products GROUP BY 1, 2
+UNION ALL SELECT 'all', product, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM products GROUP BY 2
+"""
+
+TOP_20_PRODUCTS_SQL = """
+WITH q AS (""" + PRODUCT_UNITS_SQL + """),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY shop ORDER BY quantity DESC, product) AS INTEGER) AS rank FROM q)
+SELECT shop, rank, product, quantity FROM r WHERE rank <= 20
+"""
+
+TOP_20_PRODUCTS_TRAILING_SQL = "WITH " + _PRODUCT_ITEMS_CTE + """,
+h AS (SELECT p.*, CAST(d AS INTEGER) AS past_days FROM products p, (VALUES (7), (30), (365)) t(d)
+      WHERE processed_at IS NOT NULL AND DATE '2023-02-28' - CAST(processed_at AS DATE) <= d),
+q AS (SELECT shop, past_days, product, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS quantity FROM h GROUP BY 1, 2, 3
+      UNION ALL SELECT 'all', past_days, product, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) FROM h GROUP BY 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY shop, past_days ORDER BY quantity DESC, product) AS INTEGER)
+      AS rank FROM q)
+SELECT shop, past_days, rank, product, quantity FROM r WHERE rank <= 20
+"""

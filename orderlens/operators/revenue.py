@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from orderlens.operators.prepare import paid_orders
 from orderlens.schema import MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+
+def zero_money():
+    """0.00 as decimal(18,2)."""
+    return F.lit(0).cast(MONEY)
 
 
 def money_sum(col: str):
     """Exact decimal sum that stays decimal(18,2); nulls add nothing, none gives 0.00."""
-    return F.coalesce(F.sum(col), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(col), zero_money()).cast(MONEY)
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -43,7 +46,7 @@ def revenue_by_shop(orders: DataFrame, shops: Sequence[str]) -> DataFrame:
     shops = list(shops)
     daily = daily_revenue(orders.where(F.col("shop").isin(shops)))
     wide = daily.groupBy("date").pivot("shop", shops).agg(F.first("revenue"))
-    return wide.select("date", *[F.coalesce(F.col(s), ZERO).cast(MONEY).alias(s) for s in shops])
+    return wide.select("date", *[F.coalesce(F.col(s), zero_money()).cast(MONEY).alias(s) for s in shops])
 
 
 def revenue_common_dates(orders: DataFrame, shops: Sequence[str]) -> DataFrame:
@@ -83,3 +86,53 @@ def revenue_chart_series(orders: DataFrame) -> DataFrame:
         F.transform("s", lambda x: F.date_format(x["date"], "yyyy-MM-dd")).alias("dates"),
         F.transform("s", lambda x: x["revenue"]).alias("revenues"),
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+PAID_ORDERS_SQL = """
+SELECT shop, id, CAST(processed_at AS DATE) AS processed_date, total_price
+FROM shop_orders WHERE financial_status = 'paid' AND processed_at IS NOT NULL
+"""
+
+DAILY_PAID_REVENUE_SQL = """
+SELECT shop, CAST(processed_at AS DATE) AS date,
+       CAST(COALESCE(SUM(total_price), 0) AS DECIMAL(18,2)) AS revenue
+FROM shop_orders WHERE financial_status = 'paid' AND processed_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TOTAL_PAID_REVENUE_SQL = """
+WITH r AS (
+  SELECT shop, CAST(COALESCE(SUM(total_price), 0) AS DECIMAL(18,2)) AS revenue
+  FROM shop_orders WHERE financial_status = 'paid' AND processed_at IS NOT NULL GROUP BY 1)
+SELECT shop, revenue,
+       CASE WHEN SUM(revenue) OVER () <> 0 THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER () AS DOUBLE) END AS share
+FROM r
+"""
+
+SIX_SHOP_DAILY_REVENUE_SQL = """
+WITH d AS (""" + DAILY_PAID_REVENUE_SQL + """)
+SELECT date,
+""" + ",\n".join(
+    f"  CAST(COALESCE(SUM(CASE WHEN shop = '{s}' THEN revenue END), 0) AS DECIMAL(18,2)) AS \"{s}\""
+    for s in ("KT", "MW", "OB", "RS", "ZA", "PL")
+) + """
+FROM d WHERE shop IN ('KT', 'MW', 'OB', 'RS', 'ZA', 'PL') GROUP BY date
+"""
+
+COMMON_DATE_REVENUE_SQL = """
+WITH d AS (""" + DAILY_PAID_REVENUE_SQL + """)
+SELECT date,
+""" + ",\n".join(
+    f"  CAST(SUM(CASE WHEN shop = '{s}' THEN revenue END) AS DECIMAL(18,2)) AS \"{s}\""
+    for s in ("KT", "MW", "OB")
+) + """
+FROM d WHERE shop IN ('KT', 'MW', 'OB') GROUP BY date
+HAVING COUNT(DISTINCT shop) = 3
+"""
+
+DAILY_ORDER_COUNTS_SQL = """
+SELECT shop, CAST(created_at AS DATE) AS date, COUNT(*) AS orders
+FROM shop_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""

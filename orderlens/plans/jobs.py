@@ -479,3 +479,28 @@ def upsert_order_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     if result is None:
         return spark.createDataFrame([], orders.select(*VERSIONED_ORDER_COLUMNS).schema)
     return result
+
+
+# Reference SQL (DuckDB) over the stored tables, one statement per result.
+
+SHOP_KT_STORED_REVENUE_SQL = "SELECT date, revenue FROM revenue_history WHERE shop = 'KT' ORDER BY date"
+
+MERGED_DAILY_REVENUE_SQL = """
+WITH incoming AS (
+  SELECT shop, CAST(processed_at AS DATE) AS date, CAST(SUM(total_price) AS DECIMAL(18,2)) AS revenue
+  FROM shop_orders WHERE financial_status = 'paid' AND processed_at IS NOT NULL AND total_price IS NOT NULL
+  GROUP BY 1, 2),
+stored AS (SELECT DISTINCT shop, date, revenue FROM revenue_history)
+SELECT COALESCE(i.shop, s.shop) AS shop, COALESCE(i.date, s.date) AS date, COALESCE(i.revenue, s.revenue) AS revenue
+FROM incoming i FULL OUTER JOIN stored s ON i.shop = s.shop AND i.date = s.date
+"""
+
+LATEST_ORDER_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT shop, id, order_number, created_at, processed_at, financial_status, total_price, current_total_price,
+         current_total_discounts, tags, referring_site, customer, shipping_address, line_items, discount_codes,
+         discount_applications, updated_at,
+         row_number() OVER (PARTITION BY shop, id ORDER BY updated_at DESC) AS rn
+  FROM shop_orders WHERE id IS NOT NULL AND updated_at IS NOT NULL)
+WHERE rn = 1
+"""

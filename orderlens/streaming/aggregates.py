@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.channels import sales_channel
 from orderlens.operators.prepare import eligible_discount_orders
-from orderlens.operators.revenue import ZERO
+from orderlens.operators.revenue import zero_money
 from orderlens.schema import MONEY
 from orderlens.scopes import with_all_scope
 from orderlens.sources.sinks import merge_into_versioned
@@ -50,7 +50,7 @@ def start_daily_revenue(spark: SparkSession, source_path: str, table_root: str,
     orders = _order_stream(spark, source_path, max_files_per_trigger)
     paid = orders.where((F.col("financial_status") == "paid") & F.col("processed_at").isNotNull())
     agg = paid.groupBy("shop", F.to_date("processed_at").alias("date")).agg(
-        F.coalesce(F.sum("total_price"), ZERO).cast(MONEY).alias("revenue")
+        F.coalesce(F.sum("total_price"), zero_money()).cast(MONEY).alias("revenue")
     )
     return _start(agg, ["shop", "date"], table_root, checkpoint, available_now)
 
