@@ -2,10 +2,15 @@
 
 Text exports store nested order fields the way Python prints them: single or
 double quoted strings with ``\\x``, ``\\u`` and ``\\U`` escapes, and ``None``,
-``True`` and ``False``. The cell is split into quoted and unquoted tokens with
-one regular expression; keywords are renamed only outside quotes, escapes
-JSON lacks are rewritten inside quotes, and the result is strict JSON that
+``True`` and ``False``. A cell is split into quoted and unquoted tokens with
+one regular expression; keywords are renamed only outside quotes and quote
+characters are escaped inside single-quoted strings. Escapes JSON lacks are
+then rewritten once over the whole text. The result is strict JSON that
 ``from_json`` and ``try_parse_json`` read in the JVM. Nothing is evaluated.
+
+The steps are separate functions so that a caller can project each one as
+its own column; Catalyst then plans small expressions instead of one tree
+that repeats the cell many times.
 """
 
 from __future__ import annotations
@@ -21,6 +26,33 @@ _UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 _MARK = "\u0001"
 
 
+def literal_tokens(cell: Column) -> Column:
+    """Quoted and unquoted tokens of a cell, in order."""
+    return F.regexp_extract_all(cell, F.lit(TOKEN_PATTERN), 0)
+
+
+def _token_to_json(tok: Column) -> Column:
+    first = F.left(tok, F.lit(1))
+    inner = F.substr(tok, F.lit(2), F.length(tok) - F.lit(2))
+    quoted = F.regexp_replace(inner, _UNESCAPED + '"', r'$1\\"')
+    controls = F.translate(quoted, "\n\r\t", "\u0002\u0003\u0004")
+    bare = F.regexp_replace(tok, r"\bNone\b", "null")
+    bare = F.regexp_replace(bare, r"\bTrue\b", "true")
+    bare = F.regexp_replace(bare, r"\bFalse\b", "false")
+    return F.when(first == "'", F.concat(F.lit('"'), controls, F.lit('"'))).when(
+        first == '"', F.translate(tok, "\n\r\t", "\u0002\u0003\u0004")).otherwise(bare)
+
+
+def tokens_to_json(tokens: Column, cell: Column) -> Column:
+    """Join converted tokens; null when the tokens do not cover the whole cell.
+
+    An unterminated quote leaves a gap between tokens, so such cells are
+    reported as undecodable (null).
+    """
+    covered = F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.length(t))
+    return F.when(covered == F.length(cell), F.array_join(F.transform(tokens, _token_to_json), ""))
+
+
 def _code_point_escape(hex8: Column) -> Column:
     """JSON escape text for an 8-digit code point (a surrogate pair above U+FFFF)."""
     cp = F.conv(hex8, 16, 10).cast("long")
@@ -34,51 +66,41 @@ def _code_point_escape(hex8: Column) -> Column:
     )
 
 
-def _string_body_to_json(body: Column) -> Column:
-    """Rewrite the inside of a Python string literal as the inside of a JSON string."""
-    s = F.regexp_replace(body, _UNESCAPED + r"\\U([0-9a-fA-F]{8})", "$1" + _MARK + "$2")
-    s = F.regexp_replace(s, _UNESCAPED + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+def finish_json(text: Column) -> Column:
+    """Rewrite Python-only escapes (``\\x``, ``\\'``, ``\\U``, raw control characters) as JSON."""
+    s = F.regexp_replace(text, _UNESCAPED + r"\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     s = F.regexp_replace(s, _UNESCAPED + r"\\'", "$1'")
-    s = F.regexp_replace(s, _UNESCAPED + '"', r'$1\\"')
-    s = F.regexp_replace(s, "\n", r"\\n")
-    s = F.regexp_replace(s, "\r", r"\\r")
-    s = F.regexp_replace(s, "\t", r"\\t")
-    pieces = F.split(s, _MARK + "[0-9a-fA-F]{8}")
-    codes = F.regexp_extract_all(s, F.lit(_MARK + "([0-9a-fA-F]{8})"), 1)
+    s = F.regexp_replace(s, _UNESCAPED + r"\\U([0-9a-fA-F]{8})", "$1" + _MARK + "$2")
+    s = F.replace(F.replace(F.replace(s, F.lit("\u0002"), F.lit("\\n")), F.lit("\u0003"), F.lit("\\r")),
+                  F.lit("\u0004"), F.lit("\\t"))
+    return s
+
+
+def expand_code_points(text: Column) -> Column:
+    """Replace the marked 8-digit escapes left by ``finish_json`` with JSON escapes."""
+    pieces = F.split(text, _MARK + "[0-9a-fA-F]{8}")
+    codes = F.regexp_extract_all(text, F.lit(_MARK + "([0-9a-fA-F]{8})"), 1)
     expanded = F.aggregate(
         F.sequence(F.lit(1), F.size(codes)),
         F.get(pieces, 0),
         lambda acc, i: F.concat(acc, _code_point_escape(F.element_at(codes, i)), F.element_at(pieces, i + 1)),
     )
-    return F.when(F.instr(s, _MARK) > 0, expanded).otherwise(s)
-
-
-def _token_to_json(tok: Column) -> Column:
-    first = F.left(tok, F.lit(1))
-    body = F.substr(tok, F.lit(2), F.length(tok) - F.lit(2))
-    bare = F.regexp_replace(tok, r"\bNone\b", "null")
-    bare = F.regexp_replace(bare, r"\bTrue\b", "true")
-    bare = F.regexp_replace(bare, r"\bFalse\b", "false")
-    return F.when((first == "'") | (first == '"'), F.concat(F.lit('"'), _string_body_to_json(body), F.lit('"'))).otherwise(bare)
+    return F.when(F.instr(text, _MARK) > 0, expanded).otherwise(text)
 
 
 def python_literal_to_json(cell: Column) -> Column:
-    """JSON text for a Python-literal cell, or null when it cannot be tokenized.
-
-    Tokenizing must consume the whole cell: an unterminated quote leaves a gap
-    between tokens, and such cells are reported as undecodable (null).
-    """
-    tokens = F.regexp_extract_all(cell, F.lit(TOKEN_PATTERN), 0)
-    covered = F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.length(t))
-    json_text = F.array_join(F.transform(tokens, _token_to_json), "")
-    return F.when(covered == F.length(cell), json_text)
+    """JSON text for a Python-literal cell in one expression (for small inputs and tests)."""
+    return expand_code_points(finish_json(tokens_to_json(literal_tokens(cell), cell)))
 
 
-def is_python_literal(cell: Column, kind: str) -> Column:
-    """True when ``cell`` is one complete literal of ``kind`` ('dict' or 'list')."""
+def json_is_kind(json_text: Column, kind: str) -> Column:
+    """True when ``json_text`` is one complete JSON object ('dict') or array ('list')."""
     opener = "{" if kind == "dict" else "["
-    json_text = python_literal_to_json(cell)
     return F.coalesce(
-        F.startswith(F.ltrim(json_text), F.lit(opener)) & F.try_parse_json(json_text).isNotNull(),
-        F.lit(False),
+        F.startswith(F.ltrim(json_text), F.lit(opener)) & F.try_parse_json(json_text).isNotNull(), F.lit(False)
     )
+
+
+def is_python_literal(cell: Column, kind: str) -> Column:
+    """True when ``cell`` is one complete literal of ``kind`` ('dict' or 'list')."""
+    return json_is_kind(python_literal_to_json(cell), kind)

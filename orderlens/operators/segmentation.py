@@ -48,19 +48,37 @@ def _start_centres(weighted: DataFrame) -> dict[tuple[str, str], list[float]]:
     return {key: sorted({float(v) for v in values}) for key, values in picked.items()}
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _centre_table_sql(centres: dict[tuple[str, str], list[float]]) -> str:
+    """A SQL map literal from 'scope|feature' to its sorted centres (at most four per key)."""
+    entries = [
+        f"{_sql_text(shop + '|' + feature)}, array({', '.join(repr(float(c)) + 'D' for c in cs)})"
+        for (shop, feature), cs in sorted(centres.items())
+    ]
+    return f"map({', '.join(entries)})" if entries else "map()"
+
+
+def _nearest_sql(centres_sql: str, value_sql: str) -> str:
+    """Index of the nearest centre; the first (lower) one wins a tie."""
+    dists = f"transform({centres_sql}, c -> abs(CAST({value_sql} AS DOUBLE) - c))"
+    return f"array_position({dists}, array_min({dists})) - 1"
+
+
 def _assign(weighted: DataFrame, centres: dict[tuple[str, str], list[float]]) -> DataFrame:
-    """Add ``centres`` (sorted) and ``cluster``: the index of the nearest centre, ties to the lower."""
-    # At most four centres per (scope, feature), inlined as a literal map keyed by scope and feature.
-    pairs = []
-    for (shop, feature), cs in sorted(centres.items()):
-        pairs += [F.lit(f"{shop}\u0000{feature}"), F.array(*[F.lit(float(c)) for c in cs])]
-    table = F.create_map(*pairs)
-    with_centres = weighted.withColumn(
-        "centres", F.element_at(table, F.concat(F.col("shop"), F.lit("\u0000"), F.col("feature")))
-    )
-    v = F.col("value").cast("double")
-    dists = F.transform("centres", lambda c: F.abs(v - c))
-    return with_centres.withColumn("cluster", F.array_position(dists, F.array_min(dists)).cast("int") - 1)
+    """Add ``cluster``: the index of the nearest centre of the row's (shop, feature)."""
+    lookup = f"element_at({_centre_table_sql(centres)}, concat(shop, '|', feature))"
+    return weighted.withColumn("cluster", F.expr(f"CAST({_nearest_sql(lookup, 'value')} AS INT)"))
+
+
+def band_rank(centres: dict[tuple[str, str], list[float]], feature: str, value_col: str, scope_col: str = "shop"):
+    """Rank of the nearest centre for ``feature``: 0 is worst, higher is better."""
+    lookup = f"element_at({_centre_table_sql(centres)}, concat({scope_col}, '|', {_sql_text(feature)}))"
+    nearest = _nearest_sql(lookup, value_col)
+    rank = f"size({lookup}) - 1 - ({nearest})" if feature in DESCENDING_FEATURES else nearest
+    return F.expr(f"CAST({rank} AS INT)")
 
 
 def kmeans_centres(weighted: DataFrame, max_iterations: int = MAX_ITERATIONS) -> dict[tuple[str, str], list[float]]:
@@ -81,20 +99,25 @@ def kmeans_centres(weighted: DataFrame, max_iterations: int = MAX_ITERATIONS) ->
     return centres
 
 
-def cluster_feature(rfm: DataFrame) -> DataFrame:
-    """Up to four ordered value bands per scope and feature, ranked so higher is better."""
-    values = feature_values(rfm)
-    weighted = values.groupBy("shop", "feature", "value").agg(F.count(F.lit(1)).alias("weight")).persist()
+def feature_centres(rfm: DataFrame) -> dict[tuple[str, str], list[float]]:
+    """Converged centres for every scope and feature of an RFM table."""
+    weighted = feature_values(rfm).groupBy("shop", "feature", "value").agg(
+        F.count(F.lit(1)).alias("weight")).persist()
     try:
-        centres = kmeans_centres(weighted)
+        return kmeans_centres(weighted)
     finally:
         weighted.unpersist()
-    assigned = _assign(values, centres)
-    k = F.size("centres")
-    rank = F.when(F.col("feature").isin(*DESCENDING_FEATURES), k - 1 - F.col("cluster")).otherwise(F.col("cluster"))
-    return assigned.select(
+
+
+def cluster_feature(rfm: DataFrame) -> DataFrame:
+    """Up to four ordered value bands per scope and feature, ranked so higher is better."""
+    rfm = rfm.persist()
+    centres = feature_centres(rfm)
+    values = feature_values(rfm)
+    ranks = F.coalesce(*[F.when(F.col("feature") == f, band_rank(centres, f, "value")) for f in FEATURES])
+    return values.select(
         "shop", "feature", "customer_id", F.col("value").cast("double").alias("value"),
-        rank.cast("int").alias("cluster_rank"),
+        ranks.alias("cluster_rank"),
     )
 
 
@@ -106,20 +129,22 @@ def segment_label(score):
 
 
 def rfm_segments_from(summary: DataFrame) -> DataFrame:
-    """Cluster ranks, score and value segment per scope and customer."""
-    rfm = summary.select("shop", "customer_id", "recency", "frequency", "revenue")
-    ranks = cluster_feature(rfm).groupBy("shop", "customer_id").pivot("feature", list(FEATURES)).agg(
-        F.first("cluster_rank")
-    )
-    joined = rfm.join(
-        ranks.select("shop", "customer_id", F.col("recency").alias("r_rank"),
-                     F.col("frequency").alias("f_rank"), F.col("revenue").alias("m_rank")),
-        ["shop", "customer_id"],
+    """Cluster ranks, score and value segment per scope and customer.
+
+    The centres are computed once; each customer is then scored on its own
+    row from a literal table of centres, with no join or pivot.
+    """
+    rfm = summary.select("shop", "customer_id", "recency", "frequency", "revenue").persist()
+    centres = feature_centres(rfm)
+    ranked = rfm.select(
+        "*",
+        band_rank(centres, "recency", "recency").alias("r_rank"),
+        band_rank(centres, "frequency", "frequency").alias("f_rank"),
+        band_rank(centres, "revenue", "revenue").alias("m_rank"),
     )
     score = (F.col("r_rank") + F.col("f_rank") + F.col("m_rank")).cast("int")
-    return joined.select(
-        "shop", "customer_id", "recency", "frequency", "revenue",
-        F.col("r_rank").cast("int"), F.col("f_rank").cast("int"), F.col("m_rank").cast("int"),
+    return ranked.select(
+        "shop", "customer_id", "recency", "frequency", "revenue", "r_rank", "f_rank", "m_rank",
         score.alias("score"), segment_label(score).alias("segment"),
     )
 

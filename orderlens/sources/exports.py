@@ -21,7 +21,13 @@ from orderlens.functions.parsing import (
     parse_integer,
     parse_money,
 )
-from orderlens.functions.pyliteral import is_python_literal, python_literal_to_json
+from orderlens.functions.pyliteral import (
+    expand_code_points,
+    finish_json,
+    json_is_kind,
+    literal_tokens,
+    tokens_to_json,
+)
 from orderlens.functions.text import trim_whitespace
 from orderlens.schema import MONEY_COLUMNS, NESTED_TYPES, ORDER_COLUMNS
 from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_value
@@ -34,15 +40,27 @@ def _kind(column: str) -> str:
     return "dict" if column in DICT_CELLS else "list"
 
 
-def _cell(column: str):
-    """Trimmed nested cell, with ``nan`` (an empty cell in the export) as null."""
-    t = trim_whitespace(F.col(column))
-    return F.when(t != "nan", t)
-
-
-def _bad_cell(column: str):
-    cell = _cell(column)
-    return cell.isNotNull() & ~is_python_literal(cell, _kind(column))
+def with_decoded_cells(exports: DataFrame) -> DataFrame:
+    """Add ``_json_<cell>`` (JSON text or null) and ``_bad_<cell>`` for every nested cell.
+
+    Each step is its own projection, so every heavy expression is planned
+    once per cell and later steps refer to it by column.
+    """
+    names = list(NESTED_TYPES)
+    # A trimmed cell; 'nan' is how the export writes an empty one.
+    df = exports.select("*", *[
+        F.when(trim_whitespace(F.col(n)) != "nan", trim_whitespace(F.col(n))).alias(f"_cell_{n}") for n in names
+    ])
+    df = df.select("*", *[literal_tokens(F.col(f"_cell_{n}")).alias(f"_tok_{n}") for n in names])
+    df = df.select("*", *[tokens_to_json(F.col(f"_tok_{n}"), F.col(f"_cell_{n}")).alias(f"_raw_{n}") for n in names])
+    df = df.select("*", *[finish_json(F.col(f"_raw_{n}")).alias(f"_fin_{n}") for n in names])
+    df = df.select("*", *[expand_code_points(F.col(f"_fin_{n}")).alias(f"_json_{n}") for n in names])
+    df = df.select("*", *[
+        (F.col(f"_cell_{n}").isNotNull() & ~json_is_kind(F.col(f"_json_{n}"), _kind(n))).alias(f"_bad_{n}")
+        for n in names
+    ])
+    helpers = [f"_{step}_{n}" for step in ("tok", "raw", "fin") for n in names]
+    return df.drop(*helpers)
 
 
 def _with_offsets(exports: DataFrame, shops: DataFrame) -> DataFrame:
@@ -52,14 +70,13 @@ def _with_offsets(exports: DataFrame, shops: DataFrame) -> DataFrame:
 
 def decode_order_exports(exports: DataFrame, shops: DataFrame) -> DataFrame:
     """Typed orders, one per export row, plus ``export_row``."""
-    rows = _with_offsets(exports, shops)
+    rows = with_decoded_cells(_with_offsets(exports, shops))
+    parsed = rows.select("*", *[
+        F.when(~F.col(f"_bad_{n}"), F.from_json(F.col(f"_json_{n}"), TEXT_NESTED_TYPES[n])).alias(f"_parsed_{n}")
+        for n in NESTED_TYPES
+    ])
     off = F.col("utc_offset_minutes")
-    nested = []
-    for name, dtype in NESTED_TYPES.items():
-        cell = _cell(name)
-        parsed = F.from_json(python_literal_to_json(cell), TEXT_NESTED_TYPES[name])
-        nested.append(F.when(~_bad_cell(name), typed_value(parsed, dtype)).alias(name))
-    out = rows.select(
+    out = parsed.select(
         "shop",
         parse_integer(F.col("id")).alias("id"),
         parse_integer(F.col("order_number")).alias("order_number"),
@@ -67,27 +84,31 @@ def decode_order_exports(exports: DataFrame, shops: DataFrame) -> DataFrame:
         local_timestamp(F.col("processed_at"), off).alias("processed_at"),
         trim_whitespace(F.col("financial_status")).alias("financial_status"),
         *[parse_money(F.col(c)).alias(c) for c in MONEY_COLUMNS],
-        "tags", "referring_site", *nested, "export_row",
+        "tags", "referring_site",
+        *[typed_value(F.col(f"_parsed_{n}"), t).alias(n) for n, t in NESTED_TYPES.items()],
+        "export_row",
     )
     return out.select(*ORDER_COLUMNS, "export_row")
 
 
 def export_quarantine(exports: DataFrame) -> DataFrame:
     """(shop, export_row, column) for every non-null nested cell that cannot be decoded."""
-    flags = F.array(*[F.when(_bad_cell(name), F.lit(name)) for name in NESTED_TYPES])
-    return exports.select("shop", "export_row", F.explode(F.filter(flags, lambda c: c.isNotNull())).alias("column"))
+    rows = with_decoded_cells(exports)
+    flags = F.array(*[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n in NESTED_TYPES])
+    return rows.select("shop", "export_row", F.explode(F.filter(flags, lambda c: c.isNotNull())).alias("column"))
 
 
 def validate_order_exports(exports: DataFrame) -> DataFrame:
     """One row per export row and failed check on its key fields and nested cells."""
+    rows = with_decoded_cells(exports)
     checks = [
         ("id", ~is_integer_text(F.col("id"))),
         ("created_at", ~is_timestamp_text(F.col("created_at"))),
         ("total_price", ~is_decimal_text(F.col("total_price"))),
-        *[(name, _bad_cell(name)) for name in NESTED_TYPES],
+        *[(n, F.col(f"_bad_{n}")) for n in NESTED_TYPES],
     ]
     flags = F.array(*[F.when(failed, F.lit(name)) for name, failed in checks])
-    return exports.select("shop", "export_row", F.explode(F.filter(flags, lambda c: c.isNotNull())).alias("check"))
+    return rows.select("shop", "export_row", F.explode(F.filter(flags, lambda c: c.isNotNull())).alias("check"))
 
 
 def parse_order_calendar(exports: DataFrame, shops: DataFrame) -> DataFrame:
