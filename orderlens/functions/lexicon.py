@@ -33,9 +33,12 @@ def _keyword_array(keywords: Sequence[str]) -> Column:
 
 
 def first_match(text: Column, keywords: Sequence[str], default: str = OTHERS) -> Column:
-    """First keyword, in lexicon order, that is a substring of ``text``."""
-    hits = F.filter(_keyword_array(keywords), lambda k: F.coalesce(F.instr(text, k) > 0, F.lit(False)))
-    return F.coalesce(F.get(hits, 0), F.lit(default))
+    """First keyword, in lexicon order, that is a substring of ``text`` (a CASE chain)."""
+    expr = None
+    for k in keywords:
+        cond = F.coalesce(F.instr(text, F.lit(k)) > 0, F.lit(False))
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
 def all_matches(text: Column, keywords: Sequence[str]) -> Column:

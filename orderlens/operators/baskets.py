@@ -53,12 +53,13 @@ def product_title_baskets(orders: DataFrame) -> DataFrame:
 
 
 def _unit_items(line_items: Column) -> Column:
-    """Items with a positive quantity, normalized names, test and live-sale listings removed."""
-    named = F.transform(line_items, lambda x: F.struct(
-        normalize_title(x["name"]).alias("name"),
-        F.coalesce(x["quantity"], F.lit(0)).alias("quantity"),
-    ))
-    return F.filter(named, lambda x: (x["quantity"] > 0) & F.coalesce(_no_phrase(x["name"], UNIT_EXCLUDED), F.lit(True)))
+    """Items with a positive quantity: normalized name (and its lower case), test and live-sale listings removed."""
+    positive = F.filter(line_items, lambda x: F.coalesce(x["quantity"], F.lit(0)) > 0)
+    named = F.transform(positive, lambda x: F.struct(
+        normalize_title(x["name"]).alias("name"), x["quantity"].alias("quantity")))
+    kept = F.filter(named, lambda x: F.coalesce(_no_phrase(x["name"], UNIT_EXCLUDED), F.lit(True)))
+    return F.transform(kept, lambda x: F.struct(x["name"].alias("name"), F.lower(x["name"]).alias("lname"),
+                                                  x["quantity"].alias("quantity")))
 
 
 def unit_baskets(orders: DataFrame, categories: Sequence[str], materials: Sequence[str]) -> DataFrame:
@@ -66,8 +67,8 @@ def unit_baskets(orders: DataFrame, categories: Sequence[str], materials: Sequen
     rows = orders.where(F.col("id").isNotNull() & F.col("line_items").isNotNull())
     labelled = F.transform(_unit_items(F.col("line_items")), lambda x: F.array_repeat(F.struct(
         x["name"].alias("name"),
-        first_match(F.lower(x["name"]), categories).alias("category"),
-        first_match(F.lower(x["name"]), materials).alias("material"),
+        first_match(x["lname"], categories).alias("category"),
+        first_match(x["lname"], materials).alias("material"),
     ), x["quantity"]))
     units = F.flatten(labelled)
     return rows.select("shop", "id", units.alias("u")).select(
@@ -81,7 +82,7 @@ def unit_baskets(orders: DataFrame, categories: Sequence[str], materials: Sequen
 def material_baskets(orders: DataFrame, materials: Sequence[str]) -> DataFrame:
     """Orders as sets of materials; baskets with any unmatched item, or none, are dropped."""
     rows = orders.where(F.col("id").isNotNull() & F.col("line_items").isNotNull())
-    labels = F.transform(_unit_items(F.col("line_items")), lambda x: first_match(F.lower(x["name"]), materials))
+    labels = F.transform(_unit_items(F.col("line_items")), lambda x: first_match(x["lname"], materials))
     out = rows.select("shop", "id", labels.alias("labels"))
     out = out.where((F.size("labels") > 0) & ~F.array_contains("labels", OTHERS))
     return out.select("shop", "id", _sorted_set(F.col("labels")).alias("items"))

@@ -38,7 +38,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """All itemsets with support >= ``min_support`` per scope, of any size.
 
     ``baskets`` has ``shop`` (the scope) and ``items`` (distinct items).
-    Returns (shop, items sorted, freq, support). The result is checkpointed
+    Returns (shop, items sorted, freq, support, baskets), where ``baskets``
+    is the scope's basket count N. The result is checkpointed
     to the shared checkpoint folder: it is small, reused by rules and
     rankings, and its lineage includes one FP-growth fit per scope.
     """
@@ -57,10 +58,11 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
             found = fp.fit(scoped).freqItemsets.where(F.col("freq") >= need)
             parts.append(found.select(
                 F.lit(scope).alias("shop"), F.array_sort("items").alias("items"), F.col("freq").cast("long"),
-                (F.col("freq") / F.lit(float(n))).alias("support"),
+                (F.col("freq") / F.lit(float(n))).alias("support"), F.lit(n).cast("long").alias("baskets"),
             ))
         if not parts:
-            return spark.createDataFrame([], "shop string, items array<string>, freq bigint, support double")
+            return spark.createDataFrame(
+                [], "shop string, items array<string>, freq bigint, support double, baskets bigint")
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -80,26 +82,25 @@ def itemsets_of_size(itemsets: DataFrame, n: int) -> DataFrame:
     return itemsets.where(F.size("items") == n).withColumn("size", F.size("items").cast("int"))
 
 
-def association_rules(itemsets: DataFrame, baskets_per_scope: DataFrame) -> DataFrame:
+def association_rules(itemsets: DataFrame) -> DataFrame:
     """Every rule A -> B from a frequent itemset S = A + B with both sides non-empty.
 
     Returns support, confidence, lift, leverage and conviction, plus the
     three counts for exact threshold tests.
     """
-    multi = itemsets.where(F.size("items") >= 2).select("shop", "items", F.col("freq").alias("c_s"))
+    multi = itemsets.where(F.size("items") >= 2).select(
+        "shop", "items", F.col("freq").alias("c_s"), F.col("baskets").alias("n"))
     # Bit masks 1 .. 2^n - 2 pick every proper, non-empty antecedent of an n-itemset.
     masks = multi.withColumn("mask", F.explode(F.expr("sequence(1L, (1L << size(items)) - 2L)")))
     split = masks.select(
-        "shop", "c_s",
+        "shop", "c_s", "n",
         F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 1)").alias("antecedent"),
         F.expr("filter(items, (x, i) -> ((mask >> i) & 1) = 0)").alias("consequent"),
     )
     counts = itemsets.select("shop", "items", "freq")
     a = counts.select("shop", F.col("items").alias("antecedent"), F.col("freq").alias("c_a"))
     b = counts.select("shop", F.col("items").alias("consequent"), F.col("freq").alias("c_b"))
-    rules = split.join(a, ["shop", "antecedent"]).join(b, ["shop", "consequent"]).join(
-        F.broadcast(baskets_per_scope.select("shop", F.col("baskets").alias("n"))), "shop"
-    )
+    rules = split.join(a, ["shop", "antecedent"]).join(b, ["shop", "consequent"])
     n = F.col("n").cast("double")
     support = F.col("c_s") / n
     confidence = F.col("c_s") / F.col("c_a")

@@ -55,10 +55,9 @@ def values_at_positions(df: DataFrame, group_cols: Sequence[str], value_col: str
                 seen += cnt
         if not wanted:
             return {}
-        cond = F.lit(False)
-        for part, local in sorted(wanted):
-            cond = cond | ((F.col("_part") == part) & (F.col("_local") == local))
-        picked = tagged.where(cond).select(*group_cols, value_col).collect()
+        # One SQL predicate string: a handful of (partition, offset) pairs per group.
+        cond = " OR ".join(f"(_part = {int(part)} AND _local = {int(local)})" for part, local in sorted(wanted))
+        picked = tagged.where(F.expr(cond)).select(*group_cols, value_col).collect()
     finally:
         tagged.unpersist()
     out: dict[tuple, list] = {}

@@ -333,74 +333,73 @@ def _all_scope(df: DataFrame) -> DataFrame:
     return df.withColumn("shop", F.lit(ALL_SCOPE))
 
 
-def _material_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> tuple[DataFrame, DataFrame]:
+def _material_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> DataFrame:
     b = with_all_scope(material_baskets(spark, base_dir))
-    return itemsets.frequent_itemsets(b, min_support), itemsets.basket_counts(b)
+    return itemsets.frequent_itemsets(b, min_support)
 
 
 def frequent_itemsets(spark: SparkSession, base_dir: str, min_support: float = MATERIAL_SUPPORT) -> DataFrame:
     """Frequent material itemsets per shop and across shops."""
-    found, _ = _material_itemsets(spark, base_dir, min_support)
-    return found
+    return _material_itemsets(spark, base_dir, min_support).select("shop", "items", "freq", "support")
 
 
 def material_top_itemsets(spark: SparkSession, base_dir: str, min_support: float = MATERIAL_SUPPORT,
                           k: int = 10) -> DataFrame:
-    found, _ = _material_itemsets(spark, base_dir, min_support)
+    found = _material_itemsets(spark, base_dir, min_support)
     return itemsets.top_itemsets(found, k)
 
 
 def material_rules(spark: SparkSession, base_dir: str, min_support: float = MATERIAL_SUPPORT) -> DataFrame:
-    found, counts = _material_itemsets(spark, base_dir, min_support)
-    return itemsets.association_rules(found, counts).select("shop", "antecedent", "consequent", "lift")
+    found = _material_itemsets(spark, base_dir, min_support)
+    return itemsets.association_rules(found).select("shop", "antecedent", "consequent", "lift")
 
 
 def association_rules(spark: SparkSession, base_dir: str, min_support: float = MATERIAL_SUPPORT,
                       min_lift: float = 1.0) -> DataFrame:
-    found, counts = _material_itemsets(spark, base_dir, min_support)
-    rules = itemsets.lift_at_least(itemsets.association_rules(found, counts), min_lift)
+    found = _material_itemsets(spark, base_dir, min_support)
+    rules = itemsets.lift_at_least(itemsets.association_rules(found), min_lift)
     return rules.select("shop", "antecedent", "consequent", "support", "confidence", "lift", "leverage", "conviction")
 
 
-def _category_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> tuple[DataFrame, DataFrame]:
+def _category_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> DataFrame:
     b = _all_scope(category_baskets(spark, base_dir))
-    return itemsets.frequent_itemsets(b, min_support), itemsets.basket_counts(b)
+    return itemsets.frequent_itemsets(b, min_support)
 
 
 def category_top_itemsets(spark: SparkSession, base_dir: str, min_support: float = CATEGORY_SUPPORT,
                           k: int = 10) -> DataFrame:
-    found, _ = _category_itemsets(spark, base_dir, min_support)
+    found = _category_itemsets(spark, base_dir, min_support)
     return itemsets.top_itemsets(found, k).select("rank", "items", "support")
 
 
 def category_rules(spark: SparkSession, base_dir: str, min_support: float = CATEGORY_SUPPORT,
                    min_lift: float = 1.0) -> DataFrame:
-    found, counts = _category_itemsets(spark, base_dir, min_support)
-    rules = itemsets.lift_at_least(itemsets.association_rules(found, counts), min_lift)
+    found = _category_itemsets(spark, base_dir, min_support)
+    rules = itemsets.lift_at_least(itemsets.association_rules(found), min_lift)
     return rules.select("antecedent", "consequent", "support", "confidence", "lift")
 
 
-def _product_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> tuple[DataFrame, DataFrame]:
+def _product_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> DataFrame:
     b = _all_scope(baskets.product_title_baskets(read_orders(spark, base_dir)))
-    return itemsets.frequent_itemsets(b, min_support), itemsets.basket_counts(b)
+    return itemsets.frequent_itemsets(b, min_support)
 
 
 def product_itemsets(spark: SparkSession, base_dir: str, min_support: float = PRODUCT_SUPPORT) -> DataFrame:
-    found, _ = _product_itemsets(spark, base_dir, min_support)
+    found = _product_itemsets(spark, base_dir, min_support)
     return found.select("items", "freq", "support")
 
 
 def product_rules_by_confidence(spark: SparkSession, base_dir: str, min_support: float = PRODUCT_SUPPORT,
                                 min_confidence: float = PRODUCT_RULE_THRESHOLD) -> DataFrame:
-    found, counts = _product_itemsets(spark, base_dir, min_support)
-    rules = itemsets.confidence_at_least(itemsets.association_rules(found, counts), min_confidence)
+    found = _product_itemsets(spark, base_dir, min_support)
+    rules = itemsets.confidence_at_least(itemsets.association_rules(found), min_confidence)
     return rules.select("antecedent", "consequent", "support", "confidence", "lift")
 
 
 def product_rules_by_lift(spark: SparkSession, base_dir: str, min_support: float = PRODUCT_SUPPORT,
                           min_lift: float = PRODUCT_RULE_THRESHOLD) -> DataFrame:
-    found, counts = _product_itemsets(spark, base_dir, min_support)
-    rules = itemsets.lift_at_least(itemsets.association_rules(found, counts), min_lift)
+    found = _product_itemsets(spark, base_dir, min_support)
+    rules = itemsets.lift_at_least(itemsets.association_rules(found), min_lift)
     return rules.select("antecedent", "consequent", "support", "confidence", "lift")
 
 

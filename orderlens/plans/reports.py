@@ -172,11 +172,11 @@ def refresh_all_results(spark: SparkSession, base_dir: str, as_of: str = jobs.RE
     try:
         mat = with_all_scope(baskets.material_baskets(orders, jobs.keywords(spark, base_dir, "material")))
         mat_sets = itemsets.frequent_itemsets(mat, jobs.MATERIAL_SUPPORT)
-        mat_rules = itemsets.association_rules(mat_sets, itemsets.basket_counts(mat))
+        mat_rules = itemsets.association_rules(mat_sets)
         cat = baskets.category_baskets(orders, jobs.keywords(spark, base_dir, "multi")).withColumn(
             "shop", F.lit(ALL_SCOPE))
         cat_sets = itemsets.frequent_itemsets(cat, jobs.CATEGORY_SUPPORT)
-        cat_rules = itemsets.lift_at_least(itemsets.association_rules(cat_sets, itemsets.basket_counts(cat)), 1.0)
+        cat_rules = itemsets.lift_at_least(itemsets.association_rules(cat_sets), 1.0)
         replaced = {
             **_product_tables(orders, as_of),
             "sourceOrders": marketing.orders_by_channel(orders),

@@ -29,7 +29,7 @@ def test_rules_with_multi_item_sides(spark):
     df = baskets_df(spark, b)
     found = itemsets.frequent_itemsets(df, 0.4)
     assert found.count() == 7
-    rules = itemsets.association_rules(found, itemsets.basket_counts(df)).collect()
+    rules = itemsets.association_rules(found).collect()
     assert len(rules) == 12
     ab = [r for r in rules if r["antecedent"] == ["a"] and r["consequent"] == ["b"]][0]
     assert ab["support"] == pytest.approx(0.6) and ab["confidence"] == pytest.approx(1.0)
@@ -53,7 +53,7 @@ def test_matches_brute_force_per_scope(spark):
     for shop, bs in data.items():
         got = {tuple(r["items"]): r["freq"] for r in found if r["shop"] == shop}
         assert got == brute_force(bs, 0.1)
-    rules = itemsets.association_rules(itemsets.frequent_itemsets(df, 0.1), itemsets.basket_counts(df))
+    rules = itemsets.association_rules(itemsets.frequent_itemsets(df, 0.1))
     kept = itemsets.lift_at_least(rules, 1.0).collect()
     for r in kept:
         assert r["c_s"] * r["n"] >= r["c_a"] * r["c_b"]
