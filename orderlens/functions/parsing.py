@@ -66,3 +66,38 @@ def local_timestamp(text: Column, shop_offset_minutes: Column) -> Column:
     shift = shop_offset_minutes - offset_minutes(offset)
     shifted = F.timestamp_add("MINUTE", shift, local)
     return F.when(matched & (offset == ""), local).when(matched, shifted)
+
+
+# The same parsers as SQL text, for building large nested conversions with one
+# JVM-side parse instead of many small expression objects.
+
+def _raw(pattern: str) -> str:
+    return "r'" + pattern.replace("'", "\\'") + "'"
+
+
+def trim_whitespace_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, {_raw(r'(?U)\A\s+|\s+\z')}, '')"
+
+
+def parse_integer_sql(expr: str) -> str:
+    t = trim_whitespace_sql(expr)
+    return (f"CASE WHEN {t} RLIKE {_raw(INTEGER_PATTERN)} "
+            f"THEN try_cast(regexp_extract({t}, {_raw(INTEGER_PATTERN)}, 1) AS BIGINT) END")
+
+
+def parse_money_sql(expr: str) -> str:
+    t = trim_whitespace_sql(expr)
+    return f"CASE WHEN {t} RLIKE {_raw(DECIMAL_PATTERN)} THEN try_cast({t} AS DECIMAL(18,2)) END"
+
+
+def local_timestamp_sql(expr: str, shop_offset: str) -> str:
+    """SQL text of ``local_timestamp``."""
+    t = trim_whitespace_sql(expr)
+    pat = _raw(TIMESTAMP_PATTERN)
+    local = f"try_cast(regexp_extract({t}, {pat}, 1) AS TIMESTAMP_NTZ)"
+    offset = f"regexp_extract({t}, {pat}, 2)"
+    digits = f"replace({offset}, ':', '')"
+    minutes = (f"CASE WHEN {offset} = 'Z' THEN 0 ELSE (CASE WHEN left({digits}, 1) = '-' THEN -1 ELSE 1 END) * "
+               f"(CAST(substr({digits}, 2, 2) AS INT) * 60 + CAST(substr({digits}, 4, 2) AS INT)) END")
+    return (f"CASE WHEN {t} RLIKE {pat} AND {offset} = '' THEN {local} "
+            f"WHEN {t} RLIKE {pat} THEN timestampadd(MINUTE, {shop_offset} - ({minutes}), {local}) END")

@@ -18,8 +18,10 @@ from orderlens.functions.parsing import (
     is_integer_text,
     is_timestamp_text,
     local_timestamp,
-    parse_integer,
-    parse_money,
+    local_timestamp_sql,
+    parse_money_sql,
+    parse_integer_sql,
+    trim_whitespace_sql,
 )
 from orderlens.functions.pyliteral import (
     expand_code_points,
@@ -30,7 +32,7 @@ from orderlens.functions.pyliteral import (
 )
 from orderlens.functions.text import trim_whitespace
 from orderlens.schema import MONEY_COLUMNS, NESTED_TYPES, ORDER_COLUMNS
-from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_value
+from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_column
 
 DICT_CELLS = ("customer", "shipping_address")
 LIST_CELLS = ("line_items", "discount_codes", "discount_applications")
@@ -75,17 +77,17 @@ def decode_order_exports(exports: DataFrame, shops: DataFrame) -> DataFrame:
         F.when(~F.col(f"_bad_{n}"), F.from_json(F.col(f"_json_{n}"), TEXT_NESTED_TYPES[n])).alias(f"_parsed_{n}")
         for n in NESTED_TYPES
     ])
-    off = F.col("utc_offset_minutes")
+    off = "utc_offset_minutes"
     out = parsed.select(
         "shop",
-        parse_integer(F.col("id")).alias("id"),
-        parse_integer(F.col("order_number")).alias("order_number"),
-        local_timestamp(F.col("created_at"), off).alias("created_at"),
-        local_timestamp(F.col("processed_at"), off).alias("processed_at"),
-        trim_whitespace(F.col("financial_status")).alias("financial_status"),
-        *[parse_money(F.col(c)).alias(c) for c in MONEY_COLUMNS],
+        F.expr(parse_integer_sql("id")).alias("id"),
+        F.expr(parse_integer_sql("order_number")).alias("order_number"),
+        F.expr(local_timestamp_sql("created_at", off)).alias("created_at"),
+        F.expr(local_timestamp_sql("processed_at", off)).alias("processed_at"),
+        F.expr(trim_whitespace_sql("financial_status")).alias("financial_status"),
+        *[F.expr(parse_money_sql(c)).alias(c) for c in MONEY_COLUMNS],
         "tags", "referring_site",
-        *[typed_value(F.col(f"_parsed_{n}"), t).alias(n) for n, t in NESTED_TYPES.items()],
+        *[typed_column(f"_parsed_{n}", t).alias(n) for n, t in NESTED_TYPES.items()],
         "export_row",
     )
     return out.select(*ORDER_COLUMNS, "export_row")

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.parsing import local_timestamp, parse_integer, parse_money
+from orderlens.functions.parsing import local_timestamp_sql, parse_integer_sql, parse_money_sql
 from orderlens.schema import MONEY_COLUMNS, NESTED_TYPES, ORDER_COLUMNS
-from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_value
+from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_value_sql
 
 SCALAR_TEXT_FIELDS = ("id", "order_number", "created_at", "processed_at", "updated_at", "financial_status",
                       *MONEY_COLUMNS, "tags", "referring_site")
@@ -53,19 +53,18 @@ def page_orders(pages: DataFrame, shops: DataFrame) -> DataFrame:
         "shop", "page_id", "fetched_at", "utc_offset_minutes",
         F.posexplode(F.from_json("body", PAGE_TEXT_SCHEMA)["orders"]).alias("pos", "o"),
     )
-    off = F.col("utc_offset_minutes")
-    o = F.col("o")
+    off = "utc_offset_minutes"
     typed = parsed.select(
         "shop", "page_id", "fetched_at", "pos",
-        parse_integer(o["id"]).alias("id"),
-        parse_integer(o["order_number"]).alias("order_number"),
-        local_timestamp(o["created_at"], off).alias("created_at"),
-        local_timestamp(o["processed_at"], off).alias("processed_at"),
-        o["financial_status"].alias("financial_status"),
-        *[parse_money(o[c]).alias(c) for c in MONEY_COLUMNS],
-        o["tags"].alias("tags"), o["referring_site"].alias("referring_site"),
-        *[typed_value(o[n], t).alias(n) for n, t in NESTED_TYPES.items()],
-        local_timestamp(o["updated_at"], off).alias("updated_at"),
+        F.expr(parse_integer_sql("o.id")).alias("id"),
+        F.expr(parse_integer_sql("o.order_number")).alias("order_number"),
+        F.expr(local_timestamp_sql("o.created_at", off)).alias("created_at"),
+        F.expr(local_timestamp_sql("o.processed_at", off)).alias("processed_at"),
+        F.col("o.financial_status").alias("financial_status"),
+        *[F.expr(parse_money_sql(f"o.{c}")).alias(c) for c in MONEY_COLUMNS],
+        F.col("o.tags").alias("tags"), F.col("o.referring_site").alias("referring_site"),
+        *[F.expr(typed_value_sql(f"o.{n}", t)).alias(n) for n, t in NESTED_TYPES.items()],
+        F.expr(local_timestamp_sql("o.updated_at", off)).alias("updated_at"),
     )
     return typed.where(F.col("id").isNotNull())
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.parsing import parse_integer, parse_money
+from orderlens.functions.parsing import parse_integer, parse_integer_sql, parse_money, parse_money_sql
 from orderlens.schema import NESTED_TYPES
 
 
@@ -45,3 +45,26 @@ def typed_value(text: Column, dtype: T.DataType) -> Column:
         return F.transform(text, lambda x: typed_value(x, dtype.elementType))
     return _leaf(text, dtype)
 
+
+
+def typed_value_sql(text: str, dtype: T.DataType, depth: int = 0) -> str:
+    """SQL text converting the text-leaved value ``text`` to ``dtype`` (nulls stay null)."""
+    if isinstance(dtype, T.StructType):
+        fields = ", ".join(f"'{f.name}', {typed_value_sql(f'{text}.{f.name}', f.dataType, depth)}"
+                           for f in dtype.fields)
+        return f"CASE WHEN {text} IS NULL THEN NULL ELSE named_struct({fields}) END"
+    if isinstance(dtype, T.ArrayType):
+        var = f"e{depth}"
+        return f"transform({text}, {var} -> {typed_value_sql(var, dtype.elementType, depth + 1)})"
+    if isinstance(dtype, T.LongType):
+        return parse_integer_sql(text)
+    if isinstance(dtype, T.IntegerType):
+        return f"try_cast({parse_integer_sql(text)} AS INT)"
+    if isinstance(dtype, T.DecimalType):
+        return parse_money_sql(text)
+    return text
+
+
+def typed_column(column: str, dtype: T.DataType) -> Column:
+    """``typed_value`` of a named column, built as one SQL expression."""
+    return F.expr(typed_value_sql(f"`{column}`", dtype))
