@@ -444,9 +444,9 @@ def ingest_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def decode_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed orders from the text export; undecodable cells are quarantined alongside."""
     raw = read_table(spark, base_dir, "order_exports")
-    shops = read_table(spark, base_dir, "shops")
-    exports.export_quarantine(raw).write.parquet(f"{new_work_path(spark, 'export-quarantine')}")
-    return exports.decode_order_exports(raw, shops)
+    rows = exports.decoded_export_rows(raw, read_table(spark, base_dir, "shops")).persist()
+    exports.quarantined_cells(rows).write.parquet(new_work_path(spark, "export-quarantine"))
+    return exports.typed_exports(rows)
 
 
 def validate_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,9 +70,18 @@ def _with_offsets(exports: DataFrame, shops: DataFrame) -> DataFrame:
     return exports.join(F.broadcast(shops.select("shop", "utc_offset_minutes")), "shop", "left")
 
 
+def decoded_export_rows(exports: DataFrame, shops: DataFrame) -> DataFrame:
+    """Export rows with their shop's UTC offset and every nested cell decoded once."""
+    return with_decoded_cells(_with_offsets(exports, shops))
+
+
 def decode_order_exports(exports: DataFrame, shops: DataFrame) -> DataFrame:
     """Typed orders, one per export row, plus ``export_row``."""
-    rows = with_decoded_cells(_with_offsets(exports, shops))
+    return typed_exports(decoded_export_rows(exports, shops))
+
+
+def typed_exports(rows: DataFrame) -> DataFrame:
+    """Typed orders from rows of ``decoded_export_rows``."""
     parsed = rows.select("*", *[
         F.when(~F.col(f"_bad_{n}"), F.from_json(F.col(f"_json_{n}"), TEXT_NESTED_TYPES[n])).alias(f"_parsed_{n}")
         for n in NESTED_TYPES
@@ -95,7 +104,11 @@ def decode_order_exports(exports: DataFrame, shops: DataFrame) -> DataFrame:
 
 def export_quarantine(exports: DataFrame) -> DataFrame:
     """(shop, export_row, column) for every non-null nested cell that cannot be decoded."""
-    rows = with_decoded_cells(exports)
+    return quarantined_cells(with_decoded_cells(exports))
+
+
+def quarantined_cells(rows: DataFrame) -> DataFrame:
+    """(shop, export_row, column) of the undecodable cells of already decoded rows."""
     flags = F.array(*[F.when(F.col(f"_bad_{n}"), F.lit(n)) for n in NESTED_TYPES])
     return rows.select("shop", "export_row", F.explode(F.filter(flags, lambda c: c.isNotNull())).alias("column"))
 
