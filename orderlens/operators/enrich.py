@@ -14,6 +14,14 @@ from orderlens.operators.prepare import explode_line_items
 from orderlens.operators.sqltext import LINE_ITEMS_CTE, normalized
 
 
+def order_calendar(orders: DataFrame) -> DataFrame:
+    """Shop-local order date, processed date and order month of typed orders."""
+    return orders.select(
+        "shop", "id", F.to_date("created_at").alias("order_date"), F.to_date("processed_at").alias("processed_date"),
+        F.trunc(F.to_date("created_at"), "month").alias("order_month"),
+    )
+
+
 def classify_channel(orders: DataFrame) -> DataFrame:
     """Sales channel from the free-text tags."""
     return orders.select("shop", "id", "tags", sales_channel(F.col("tags")).alias("channel"))
@@ -61,6 +69,12 @@ def tag_title_keywords(orders: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
 # Reference SQL (DuckDB) over the stored tables, one statement per result.
 
+ORDER_CALENDAR_SQL = """
+SELECT shop, id, CAST(created_at AS DATE) AS order_date, CAST(processed_at AS DATE) AS processed_date,
+       CAST(date_trunc('month', created_at) AS DATE) AS order_month
+FROM shop_orders
+"""
+
 PRODUCT_NAMES_SQL = "WITH " + LINE_ITEMS_CTE + f"SELECT shop, id, pos, title, {normalized('title')} AS product FROM items"
 
 NAMES_WITHOUT_SUFFIX_SQL = "WITH " + LINE_ITEMS_CTE + """

@@ -73,19 +73,29 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+def collect_series(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """One row per key with aligned lists of ``columns``, in ``order`` ascending.
+
+    Meant for chart payloads whose length is bounded (days, ranks), never
+    for lists that grow with the number of orders.
+    """
+    packed = df.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(order, *columns))).alias("_s"))
+    return packed.select(*keys, *[F.transform("_s", _field(c)).alias(c) for c in [order, *columns]])
+
+
+def _field(name: str):
+    return lambda x: x[name]
+
+
 def revenue_chart_series(orders: DataFrame) -> DataFrame:
     """Each shop's daily paid revenue as aligned date-text and value lists.
 
     A shop's series has one entry per selling day, so each list is bounded by
     the calendar, not by the number of orders.
     """
-    daily = daily_revenue(orders)
-    packed = daily.groupBy("shop").agg(F.sort_array(F.collect_list(F.struct("date", "revenue"))).alias("s"))
-    return packed.select(
-        "shop",
-        F.transform("s", lambda x: F.date_format(x["date"], "yyyy-MM-dd")).alias("dates"),
-        F.transform("s", lambda x: x["revenue"]).alias("revenues"),
-    )
+    daily = daily_revenue(orders).withColumn("day", F.date_format("date", "yyyy-MM-dd"))
+    series = collect_series(daily, ["shop"], "date", ["day", "revenue"])
+    return series.select("shop", F.col("day").alias("dates"), F.col("revenue").alias("revenues"))
 
 
 # Reference SQL (DuckDB) over the stored tables, one statement per result.
@@ -136,3 +146,9 @@ DAILY_ORDER_COUNTS_SQL = """
 SELECT shop, CAST(created_at AS DATE) AS date, COUNT(*) AS orders
 FROM shop_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
+
+REVENUE_CHART_SERIES_SQL = """
+WITH d AS (""" + DAILY_PAID_REVENUE_SQL + """)
+SELECT shop, list(strftime(date, '%Y-%m-%d') ORDER BY date) AS dates, list(revenue ORDER BY date) AS revenues
+FROM d GROUP BY shop
+"""

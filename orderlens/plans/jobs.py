@@ -105,6 +105,11 @@ def strip_title_suffix(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.strip_title_suffix(read_orders(spark, base_dir))
 
 
+def order_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order date, processed date and order month of every stored order."""
+    return enrich.order_calendar(read_orders(spark, base_dir))
+
+
 def classify_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.classify_channel(read_orders(spark, base_dir))
 

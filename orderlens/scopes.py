@@ -12,7 +12,7 @@ Two ways to build the ``all`` scope are used:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,17 @@ def scoped_agg(df: DataFrame, keys: Sequence[str], *aggs: Column, scope_col: str
 def with_all_scope(df: DataFrame, scope_col: str = "shop") -> DataFrame:
     """Repeat every row once under its own shop and once under ``all``."""
     return df.withColumn(scope_col, F.explode(F.array(F.col(scope_col), F.lit(ALL_SCOPE))))
+
+
+def union_shops(frames: Mapping[str, DataFrame], scope_col: str = "shop") -> DataFrame:
+    """Concatenate per-shop order frames, tagging each row with its shop; duplicates stay.
+
+    Columns are matched by name and a column missing from one frame is null there.
+    """
+    tagged = [df.withColumn(scope_col, F.lit(shop)) for shop, df in frames.items()]
+    if not tagged:
+        raise ValueError("no shop frames given")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

@@ -13,10 +13,12 @@ PAIRS = [
     (jobs.revenue_by_shop, revenue.SIX_SHOP_DAILY_REVENUE_SQL),
     (jobs.revenue_common_dates, revenue.COMMON_DATE_REVENUE_SQL),
     (jobs.daily_order_counts, revenue.DAILY_ORDER_COUNTS_SQL),
+    (jobs.revenue_chart_series, revenue.REVENUE_CHART_SERIES_SQL),
     (jobs.label_referrers, marketing.SITE_LABELS_SQL),
     (jobs.referral_performance, marketing.REFERRAL_BY_SHOP_SQL),
     (jobs.referral_rollup, marketing.REFERRAL_WITH_ALL_SQL),
     (jobs.classify_channel, marketing.CHANNEL_LABELS_SQL),
+    (jobs.order_calendar, enrich.ORDER_CALENDAR_SQL),
     (jobs.orders_by_channel, marketing.ORDERS_BY_CHANNEL_SQL),
     (jobs.discount_order_split, marketing.DISCOUNT_SPLIT_SQL),
     (jobs.discount_vs_revenue, marketing.DISCOUNTS_AGAINST_REVENUE_SQL),

@@ -153,3 +153,40 @@ def test_csv_export_has_headers_per_folder(spark, scratch_dir):
     files = glob.glob(f"{scratch_dir}/out/lifecycle=Active/shop=all/*.csv")
     with open(files[0], newline="") as fh:
         assert next(csv.reader(fh)) == ["Name", "Customer ID"]
+
+
+def test_csv_export_round_trip(spark, scratch_dir):
+    import pandas as pd
+    # Made-up export rows: an unnamed index column, nested cells as Python literals, a quoted newline.
+    frame_ = pd.DataFrame({
+        "id": ["4500000139895.0", "12"], "order_number": ["1", "2"],
+        "created_at": ["2022-02-28T16:30:00Z", "2022-03-01T00:30:00+08:00"], "processed_at": [None, None],
+        "financial_status": ["paid", "pending"], "total_price": ["103.9", "5"], "current_total_price": ["1", "2"],
+        "current_total_discounts": ["0", "0"], "tags": ['say "hi"', "a,\nb"], "referring_site": [None, None],
+        "customer": ["{'id': 5, 'first_name': \"O'Neil\"}", None], "shipping_address": [None, None],
+        "line_items": ["[]", "[{'title': 'x, y'}]"], "discount_codes": ["[]", "[]"],
+        "discount_applications": ["[]", "[]"],
+    })
+    path = f"{scratch_dir}/export.csv"
+    frame_.to_csv(path)
+    got = exports.read_order_csv(spark, path, "KT").orderBy("export_row").collect()
+    assert [r["export_row"] for r in got] == ["0", "1"]
+    assert got[0]["tags"] == 'say "hi"' and got[1]["tags"] == "a,\nb"
+    assert got[0]["customer"] == "{'id': 5, 'first_name': \"O'Neil\"}"
+    decoded = exports.decode_order_exports(exports.read_order_csv(spark, path, "KT"), shops(spark)).collect()
+    assert sorted(r["id"] for r in decoded) == [12, 4500000139895]
+
+
+def test_union_shops_tags_rows(spark):
+    from orderlens.scopes import union_shops
+    a = spark.createDataFrame([(1, "x")], "id bigint, tags string")
+    b = spark.createDataFrame([(1,)], "id bigint")
+    got = sorted(tuple(r) for r in union_shops({"A": a, "B": b}).select("shop", "id", "tags").collect())
+    assert got == [("A", 1, "x"), ("B", 1, None)]
+
+
+def test_collect_series_aligns_lists(spark):
+    from orderlens.operators.revenue import collect_series
+    df = spark.createDataFrame([("A", 2, "b"), ("A", 1, "a"), ("B", 1, "c")], "shop string, n int, v string")
+    got = {r["shop"]: (r["n"], r["v"]) for r in collect_series(df, ["shop"], "n", ["v"]).collect()}
+    assert got == {"A": ([1, 2], ["a", "b"]), "B": ([1], ["c"])}
