@@ -115,7 +115,7 @@ def basket_vocabulary(baskets: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 _TITLE_ITEMS = """list_sort(list_distinct(list_filter(
     list_transform(CASE WHEN line_items IS NULL THEN [] ELSE line_items END, lambda x: lower(x.title)),

@@ -231,7 +231,7 @@ def approx_cohort_counts(orders: DataFrame, relative_sd: float = 0.01) -> DataFr
     )
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 CUSTOMER_SPEND_RANKING_SQL = """
 SELECT shop, customer.id AS customer_id, MAX(customer.first_name) AS name,

@@ -67,7 +67,7 @@ def tag_title_keywords(orders: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return items.select("shop", "id", "pos", "title", labels.alias("labels"))
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 ORDER_CALENDAR_SQL = """
 SELECT shop, id, CAST(created_at AS DATE) AS order_date, CAST(processed_at AS DATE) AS processed_date,

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import top_k
+from orderlens.session import ensure_checkpoint_dir
 
 
 def required_count(min_support: float, baskets: int) -> int:
@@ -66,6 +67,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        ensure_checkpoint_dir(spark)
         return out.checkpoint(eager=True)
     finally:
         baskets.unpersist()

@@ -101,7 +101,7 @@ def top_customer_discount_mix(orders: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("shop", F.col("rank").cast("int"), "customer_id", "discounted", "undiscounted")
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 _STOP_LABELS = "'www', 'm', 'l', 'com', 'org', 'r', 'sg', 'lm', 'live', 'ee', 'mail', 'captcha', 'search', 'com/'"
 

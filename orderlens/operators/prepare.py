@@ -124,7 +124,7 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return customer_orders(orders).select("shop", "customer_id", "id", "created_at").distinct()
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 _ORDER_COLUMN_LIST = ", ".join(VERSIONED_ORDER_COLUMNS)
 

@@ -62,7 +62,7 @@ def top_products_trailing(orders: DataFrame, as_of: str, horizons: Sequence[int]
     return ranked.select("shop", F.col("past_days").cast("int"), F.col("rank").cast("int"), "product", "quantity")
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 _PRODUCT_ITEMS_CTE = LINE_ITEMS_CTE + f""", products AS (
   SELECT shop, processed_at, {normalized('title')} AS product, quantity FROM items

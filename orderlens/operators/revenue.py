@@ -98,7 +98,7 @@ def revenue_chart_series(orders: DataFrame) -> DataFrame:
     return series.select("shop", F.col("day").alias("dates"), F.col("revenue").alias("revenues"))
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 PAID_ORDERS_SQL = """
 SELECT shop, id, CAST(processed_at AS DATE) AS processed_date, total_price

@@ -1,6 +1,6 @@
-"""Shared SQL fragments for the reference statements (DuckDB dialect).
+"""Shared SQL fragments for the check statements (DuckDB dialect).
 
-The reference statements restate each result directly over the stored
+The check statements restate each result directly over the stored
 tables so that a second engine can check the Spark jobs.
 """
 

@@ -485,7 +485,7 @@ def upsert_order_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB) over the stored tables, one statement per result.
+# Check statements for DuckDB: each restates one result over the stored tables.
 
 SHOP_KT_STORED_REVENUE_SQL = "SELECT date, revenue FROM revenue_history WHERE shop = 'KT' ORDER BY date"
 

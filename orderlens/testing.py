@@ -1,4 +1,4 @@
-"""Helpers for checking jobs against reference SQL run by DuckDB."""
+"""Helpers for checking jobs against SQL statements run by DuckDB."""
 
 from __future__ import annotations
 

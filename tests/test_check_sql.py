@@ -1,4 +1,4 @@
-"""Every job with a reference statement agrees with DuckDB on the same tables."""
+"""Every job with a check statement agrees with DuckDB on the same tables."""
 
 import pytest
 
@@ -84,7 +84,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_check_sql(spark, folder, job, sql):
     path, con = folder
     ok, msg = compare(job(spark, path), con, sql)
     assert ok, msg
