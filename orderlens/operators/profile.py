@@ -55,3 +55,22 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10000) -> Da
         "shop", "orders",
         *[F.get(F.col("q"), i).cast("double").alias(name) for i, name in enumerate(("p25", "p50", "p75"))],
     )
+
+
+# Check statements for DuckDB: each restates one result over the stored tables.
+
+_ORDER_TABLE_COLUMNS = ("shop", "id", "order_number", "created_at", "processed_at", "updated_at", "financial_status",
+                        "total_price", "current_total_price", "current_total_discounts", "tags", "referring_site",
+                        "customer", "shipping_address", "line_items", "discount_codes", "discount_applications")
+
+ORDER_PROFILE_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS \"column\", 'nulls' AS statistic, CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) AS value "
+     f"FROM shop_orders" for c in _ORDER_TABLE_COLUMNS]
+    + [f"SELECT '{c}', '{name}', CAST({expr} AS DOUBLE) FROM shop_orders"
+       for c in MONEY_COLUMNS
+       for name, expr in (("count", f"COUNT({c})"), ("mean", f"AVG(CAST({c} AS DOUBLE))"),
+                          ("std", f"STDDEV_SAMP(CAST({c} AS DOUBLE))"), ("min", f"MIN({c})"),
+                          ("p25", f"quantile_cont(CAST({c} AS DOUBLE), 0.25)"),
+                          ("p50", f"quantile_cont(CAST({c} AS DOUBLE), 0.5)"),
+                          ("p75", f"quantile_cont(CAST({c} AS DOUBLE), 0.75)"), ("max", f"MAX({c})"))]
+)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderlens.operators import baskets, customers, enrich, marketing, prepare, products, revenue
+from orderlens.operators import baskets, customers, enrich, marketing, prepare, products, profile, revenue
 from orderlens.plans import jobs, reports
 from orderlens.testing import compare, duckdb_over
 
@@ -14,6 +14,7 @@ PAIRS = [
     (jobs.revenue_common_dates, revenue.COMMON_DATE_REVENUE_SQL),
     (jobs.daily_order_counts, revenue.DAILY_ORDER_COUNTS_SQL),
     (jobs.revenue_chart_series, revenue.REVENUE_CHART_SERIES_SQL),
+    (jobs.profile_orders, profile.ORDER_PROFILE_SQL),
     (jobs.label_referrers, marketing.SITE_LABELS_SQL),
     (jobs.referral_performance, marketing.REFERRAL_BY_SHOP_SQL),
     (jobs.referral_rollup, marketing.REFERRAL_WITH_ALL_SQL),
