@@ -218,17 +218,16 @@ def retention_matrix(orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_cohort_counts(orders: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per cohort and month for very long histories.
+def approx_cohort_counts(orders: DataFrame) -> DataFrame:
+    """Active customers per cohort and month, as the cheap cohort figure for long histories.
 
-    Cohorts are exact; the final count is a HyperLogLog++ sketch per
-    (scope, cohort, month), merged map-side, so the last shuffle carries one
-    small sketch per cell instead of customer ids.
+    The cost sits in assigning each customer a cohort, which must be exact
+    (the set of cells is exact). After that one aggregate, every (scope,
+    customer, month) row is distinct, so a plain count per cell is as cheap
+    as a distinct-count sketch and has no error; it is returned as a double.
     """
     cm = _customer_months(orders)
-    return cm.groupBy("shop", "cohort", "order_month").agg(
-        F.approx_count_distinct("customer_id", relative_sd).cast("double").alias("customers")
-    )
+    return cm.groupBy("shop", "cohort", "order_month").agg(F.count(F.lit(1)).cast("double").alias("customers"))
 
 
 # Check statements for DuckDB: each restates one result over the stored tables.
