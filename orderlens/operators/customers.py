@@ -110,6 +110,29 @@ def customer_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_profile(orders: DataFrame) -> DataFrame:
+    """``customer_summary`` plus the latest order's id, name and email, in one aggregate."""
+    rows = customer_orders(orders).select(
+        "shop", "customer_id", "created_at", "id", "total_price",
+        F.col("shipping_address.first_name").alias("name"), F.col("customer.email").alias("email"),
+    )
+    summary = scoped_agg(
+        rows, ["customer_id"],
+        F.min("created_at").alias("first_order_at"),
+        F.max(F.struct("created_at", "id", "name", "email")).alias("last"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.sum("total_price").cast(MONEY).alias("revenue"),
+    ).select(
+        "shop", "customer_id", "first_order_at", F.col("last.created_at").alias("last_order_at"),
+        F.col("last.id").alias("last_order_id"), F.col("last.name").alias("name"),
+        F.col("last.email").alias("email"), "frequency", "revenue",
+    )
+    scope_last = summary.groupBy("shop").agg(F.max("last_order_at").alias("scope_last_at"))
+    return summary.join(F.broadcast(scope_last), "shop").withColumn(
+        "recency", F.timestamp_diff("DAY", F.col("last_order_at"), F.col("scope_last_at"))
+    )
+
+
 def customer_contacts(orders: DataFrame) -> DataFrame:
     """Per scope and customer: id, time, name and email of the latest order (ties to the higher id).
 
@@ -145,8 +168,7 @@ def lifecycle_label(recency, bounds: Sequence[int] = LIFECYCLE_BOUNDS):
 
 def lifecycle_segments(orders: DataFrame, bounds: Sequence[int] = LIFECYCLE_BOUNDS) -> DataFrame:
     """Active, Dormant or Extinct per customer, with the contact details of the last order."""
-    s = customer_summary(orders).select("shop", "customer_id", "recency", "frequency")
-    s = s.join(customer_contacts(orders), ["shop", "customer_id"])
+    s = customer_profile(orders)
     return s.select(
         "shop", lifecycle_label(F.col("recency"), bounds).alias("lifecycle"), "customer_id", "name", "email",
         "last_order_id", "last_order_at", "recency", "frequency",

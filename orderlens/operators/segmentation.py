@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.customers import customer_contacts, customer_summary
+from orderlens.operators.customers import customer_profile, customer_summary
 from orderlens.operators.ranking import values_at_positions
 
 FEATURES = ("recency", "frequency", "revenue")
@@ -255,12 +255,12 @@ def segment_points(segments: DataFrame, revenue_cap: float = 50000, frequency_ca
 
 def customer_value_report(orders: DataFrame) -> DataFrame:
     """Value segments with the name and email of each customer's latest order."""
-    segments = rfm_segments_from(customer_summary(orders))
-    contacts = customer_contacts(orders).select(
+    profile = customer_profile(orders).persist()
+    contacts = profile.select(
         "shop", "customer_id",
         F.coalesce(F.col("name"), F.lit("-")).alias("name"),
         F.coalesce(F.col("email"), F.lit("No Email")).alias("email"),
     )
-    return segments.join(contacts, ["shop", "customer_id"]).select(
+    return rfm_segments_from(profile).join(contacts, ["shop", "customer_id"]).select(
         "shop", "customer_id", "name", "email", "segment", "recency", "frequency", "revenue"
     )

@@ -133,9 +133,10 @@ def segmentation_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = read_orders(spark, base_dir).persist()
     root = new_work_path(spark, "segmentation")
     try:
-        segments = segmentation.rfm_segments(orders).persist()
+        profile = customers.customer_profile(orders).persist()
+        segments = segmentation.rfm_segments_from(profile).persist()
         lists = lifecycle_lists(orders)
-        contacts = customers.customer_contacts(orders).select(
+        contacts = profile.select(
             "shop", "customer_id",
             F.coalesce(F.col("name"), F.lit("-")).alias("name"),
             F.coalesce(F.col("email"), F.lit("No Email")).alias("email"),
