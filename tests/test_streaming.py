@@ -48,3 +48,23 @@ def test_page_stream_matches_batch_ingest(spark, data_root, scratch_dir):
     a = streamed.select("shop", "id", F.col("total_price").alias("updated_total"))
     b = batch.select("shop", "id", F.col("total_price").alias("updated_total"))
     assert _batch_rows(a.select(*key)) == _batch_rows(b.select(*key))
+
+
+def test_page_stream_restart_neither_loses_nor_duplicates(spark, data_root, scratch_dir):
+    from orderlens.sources import pages
+    base = f"{data_root}/sf0.001"
+    shops = spark.read.parquet(f"{base}/shops.parquet")
+    all_pages = spark.read.parquet(f"{base}/order_pages.parquet")
+    source = f"{scratch_dir}/pages"
+    cut = all_pages.agg(F.percentile_approx("page_id", 0.5)).first()[0]
+    all_pages.where(F.col("page_id") <= cut).write.parquet(f"{source}/part=1")
+    out, ckpt = f"{scratch_dir}/o", f"{scratch_dir}/c"
+    ingest.start_page_ingest(spark, source, shops, out, ckpt).awaitTermination()
+    all_pages.where(F.col("page_id") > cut).write.parquet(f"{source}/part=2")
+    ingest.start_page_ingest(spark, source, shops, out, ckpt).awaitTermination()
+    ingest.start_page_ingest(spark, source, shops, out, ckpt).awaitTermination()
+    streamed = ingest.read_ingested_orders(spark, out)
+    batch = pages.ingest_order_pages(all_pages, shops)
+    assert streamed.count() == batch.count()
+    assert _batch_rows(streamed.select("shop", "id", "financial_status")) == _batch_rows(
+        batch.select("shop", "id", "financial_status"))
