@@ -20,15 +20,18 @@ TOTAL_REVENUE = "Total revenue"
 
 
 def _with_site(orders: DataFrame) -> DataFrame:
+    # Rows without a site are dropped after aggregating (a filter on the group
+    # key), so the label is computed once per row rather than once for a
+    # pushed-down filter and again for the projection.
     site = capitalize_first(referrer_site(F.col("referring_site")))
-    return orders.select("shop", "total_price", site.alias("site")).where(F.col("site").isNotNull())
+    return orders.select("shop", "total_price", site.alias("site"))
 
 
 def referral_performance(orders: DataFrame) -> DataFrame:
     """Order count and order value per referring site and shop."""
     return _with_site(orders).groupBy("shop", "site").agg(
         money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    )
+    ).where(F.col("site").isNotNull())
 
 
 def referral_rollup(orders: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def referral_rollup(orders: DataFrame) -> DataFrame:
     return scoped_agg(
         _with_site(orders), ["site"],
         money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders"),
-    ).select("shop", "site", "revenue", "orders")
+    ).where(F.col("site").isNotNull()).select("shop", "site", "revenue", "orders")
 
 
 def orders_by_channel(orders: DataFrame) -> DataFrame:

@@ -18,9 +18,15 @@ DEFAULT_HORIZONS = (7, 30, 365)
 
 
 def _product_items(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Line items with their normalized product name; test listings are dropped after aggregating."""
     items = explode_line_items(orders, carry).where(F.col("title").isNotNull())
-    items = items.withColumn("product", normalize_title(F.col("title")))
-    return items.where(~F.col("product").contains(TEST_LISTING))
+    return items.withColumn("product", normalize_title(F.col("title")))
+
+
+def _listed(df: DataFrame) -> DataFrame:
+    # A filter on the group key, applied after aggregating so that the name is
+    # normalized once per item instead of again for a pushed-down filter.
+    return df.where(~F.col("product").contains(TEST_LISTING))
 
 
 def _units():
@@ -29,9 +35,8 @@ def _units():
 
 def product_quantities(orders: DataFrame) -> DataFrame:
     """Units sold per normalized product in each shop and across shops."""
-    return scoped_agg(_product_items(orders).select("shop", "product", "quantity"), ["product"], _units()).select(
-        "shop", "product", "quantity"
-    )
+    sums = scoped_agg(_product_items(orders).select("shop", "product", "quantity"), ["product"], _units())
+    return _listed(sums).select("shop", "product", "quantity")
 
 
 def top_products(orders: DataFrame, k: int = 20) -> DataFrame:
@@ -57,7 +62,7 @@ def top_products_trailing(orders: DataFrame, as_of: str, horizons: Sequence[int]
         F.explode(F.filter(F.array(*[F.lit(int(h)) for h in horizons]), lambda h: F.col("age") <= h)),
     )
     items = _product_items(recent, carry=["past_days"]).select("shop", "past_days", "product", "quantity")
-    sums = scoped_agg(items, ["past_days", "product"], _units())
+    sums = _listed(scoped_agg(items, ["past_days", "product"], _units()))
     ranked = top_k(sums, ["shop", "past_days"], [F.desc("quantity"), F.asc("product")], k)
     return ranked.select("shop", F.col("past_days").cast("int"), F.col("rank").cast("int"), "product", "quantity")
 
