@@ -5,33 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranking import weighted_values_at_ranks
 from orderlens.schema import MONEY_COLUMNS
 from orderlens.scopes import scoped_agg
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def exact_quantiles(orders: DataFrame, columns, quantiles=QUARTILES) -> dict[tuple[str, float], float]:
+    """Exact quantiles with linear interpolation between the closest ranks.
+
+    Values are reduced to (column, amount, count) rows and the needed ranks
+    are found with a distributed rank, so no task holds all amounts of a
+    column. Returns {(column, q): value}; columns without values are absent.
+    """
+    stacked = orders.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
+    ])).alias("cv")).select("cv.column", "cv.value").where(F.col("value").isNotNull())
+    hist = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("weight"))
+    sizes = {r["column"]: r["n"] for r in hist.groupBy("column").agg(F.sum("weight").alias("n")).collect()}
+    spots = {c: {q: (n - 1) * q for q in quantiles} for c, n in sizes.items()}
+    targets = {(c,): sorted({int(h // 1) for h in hs.values()} | {int(-(-h // 1)) for h in hs.values()})
+               for c, hs in spots.items()}
+    picked = weighted_values_at_ranks(hist, ["column"], "value", "weight", targets)
+    out = {}
+    for c, hs in spots.items():
+        for q, h in hs.items():
+            lo, hi = int(h // 1), int(-(-h // 1))
+            a, b = picked[(c,)][lo], picked[(c,)][hi]
+            out[(c, q)] = a + (h - lo) * (b - a)
+    return out
+
+
 def profile_orders(orders: DataFrame, numeric_columns=MONEY_COLUMNS) -> DataFrame:
     """Null counts for every column and summary statistics of the money columns.
 
-    One aggregate computes everything; exact quartiles interpolate linearly
-    between the closest ranks. Their buffers hold one entry per distinct
-    amount, which the cent grid of prices bounds.
+    One aggregate computes the counts, means, deviations and extremes; the
+    exact quartiles come from ``exact_quantiles`` and join the result as
+    literals (nine numbers).
     """
+    quart = exact_quantiles(orders, numeric_columns)
     stats = []
     for c in orders.columns:
         stats.append((c, "nulls", F.count_if(F.col(c).isNull()).cast("double")))
     for c in numeric_columns:
         x = F.col(c).cast("double")
-        q = F.percentile(F.col(c), list(QUARTILES))
         stats += [
             (c, "count", F.count(c).cast("double")),
             (c, "mean", F.avg(x)),
             (c, "std", F.stddev_samp(x)),
             (c, "min", F.min(c).cast("double")),
-            (c, "p25", F.get(q, 0)),
-            (c, "p50", F.get(q, 1)),
-            (c, "p75", F.get(q, 2)),
+            *[(c, name, F.lit(quart.get((c, q))).cast("double")) for name, q in zip(("p25", "p50", "p75"), QUARTILES)],
             (c, "max", F.max(c).cast("double")),
         ]
     row = orders.agg(*[expr.alias(f"s{i}") for i, (_, _, expr) in enumerate(stats)])

@@ -64,3 +64,64 @@ def values_at_positions(df: DataFrame, group_cols: Sequence[str], value_col: str
     for r in picked:
         out.setdefault(tuple(r[c] for c in group_cols), []).append(r[value_col])
     return out
+
+
+def weighted_values_at_ranks(hist: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str,
+                             targets: dict[tuple, Sequence[int]]) -> dict[tuple, dict[int, object]]:
+    """Values at 0-based ranks of each group's sorted multiset, given as (value, weight) rows.
+
+    ``hist`` holds distinct (group, value) rows with a positive ``weight``.
+    Rows are range-partitioned on (group, value); the per-partition block
+    weights (one row per partition and group) locate the block holding each
+    rank, and only those blocks are read back to finish the count. A block
+    is at most one partition of the distinct values.
+    """
+    group_cols = list(group_cols)
+    spark = hist.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = hist.repartitionByRange(parts, *group_cols, value_col).select(
+        *group_cols, value_col, weight_col, F.spark_partition_id().alias("_part")
+    ).persist()
+    try:
+        blocks = tagged.groupBy("_part", *group_cols).agg(F.sum(weight_col).alias("w")).collect()
+        by_group: dict[tuple, list] = {}
+        for b in blocks:
+            by_group.setdefault(tuple(b[c] for c in group_cols), []).append((b["_part"], b["w"]))
+        wanted: dict[tuple, dict[int, tuple[int, int]]] = {}
+        for key, ranks in targets.items():
+            before = 0
+            for part, w in sorted(by_group.get(key, [])):
+                for r in ranks:
+                    if before <= r < before + w:
+                        wanted.setdefault(key, {})[r] = (part, r - before)
+                before += w
+        pairs = {(key, part) for key, hits in wanted.items() for part, _ in hits.values()}
+        if not pairs:
+            return {}
+        cond = " OR ".join(
+            "(_part = {} AND {})".format(int(part), " AND ".join(
+                f"`{c}` = {_sql_literal(v)}" for c, v in zip(group_cols, key)))
+            for key, part in sorted(pairs, key=str)
+        )
+        rows = tagged.where(F.expr(cond)).select("_part", *group_cols, value_col, weight_col).collect()
+    finally:
+        tagged.unpersist()
+    block_rows: dict[tuple, list] = {}
+    for r in rows:
+        block_rows.setdefault((tuple(r[c] for c in group_cols), r["_part"]), []).append((r[value_col], r[weight_col]))
+    out: dict[tuple, dict[int, object]] = {}
+    for key, hits in wanted.items():
+        for rank, (part, offset) in hits.items():
+            seen = 0
+            for value, weight in sorted(block_rows[(key, part)]):
+                if offset < seen + weight:
+                    out.setdefault(key, {})[rank] = value
+                    break
+                seen += weight
+    return out
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)

@@ -114,3 +114,19 @@ def test_rules_from_itemsets_keep_exact_confidence(spark):
             for r in itemsets.confidence_at_least(rules, 0.06).collect()}
     assert kept == {(("a",), ("b",)): 3 / 50, (("b",), ("a",)): 1.0}
     assert itemsets.confidence_at_least(rules, 0.0601).count() == 1
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import random
+
+    import numpy as np
+    rng = random.Random(9)
+    a = [float(rng.choice([1, 2, 2, 3, 5, 8, 13])) for _ in range(500)] + [None] * 7
+    rows = [(x, 4.0, None) for x in a]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    got = profile.exact_quantiles(df, ["a", "b", "c"])
+    present = [x for x in a if x is not None]
+    for q in (0.25, 0.5, 0.75):
+        assert abs(got[("a", q)] - float(np.percentile(present, q * 100))) < 1e-9
+        assert got[("b", q)] == 4.0
+        assert ("c", q) not in got
