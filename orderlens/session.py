@@ -25,6 +25,10 @@ def build_session(master: str | None = None, app_name: str = "orderlens",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Input splits and post-shuffle partitions of about 128 MB keep tasks
+        # well inside executor memory; adaptive execution merges small ones.
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
