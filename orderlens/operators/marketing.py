@@ -28,10 +28,15 @@ def _with_site(orders: DataFrame) -> DataFrame:
 
 
 def referral_performance(orders: DataFrame) -> DataFrame:
-    """Order count and order value per referring site and shop."""
-    return _with_site(orders).groupBy("shop", "site").agg(
+    """Order count and order value per referring site and shop.
+
+    A single grouping set plans as a one-projection ``Expand``, which keeps
+    the site filter above the projection that computes the label.
+    """
+    grouped = _with_site(orders).groupingSets([["shop", "site"]], "shop", "site")
+    return grouped.agg(
         money_sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("orders")
-    ).where(F.col("site").isNotNull())
+    ).where(F.col("site").isNotNull()).select("shop", "site", "revenue", "orders")
 
 
 def referral_rollup(orders: DataFrame) -> DataFrame:
