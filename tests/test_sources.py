@@ -190,3 +190,13 @@ def test_collect_series_aligns_lists(spark):
     df = spark.createDataFrame([("A", 2, "b"), ("A", 1, "a"), ("B", 1, "c")], "shop string, n int, v string")
     got = {r["shop"]: (r["n"], r["v"]) for r in collect_series(df, ["shop"], "n", ["v"]).collect()}
     assert got == {"A": ([1, 2], ["a", "b"]), "B": ([1], ["c"])}
+
+
+def test_refresh_all_results_stores_every_table(spark, data_root):
+    from orderlens.plans import reports
+    summary = {r["table"]: r["rows"] for r in reports.refresh_all_results(spark, f"{data_root}/sf0.001").collect()}
+    expected = {"revenue", "discounts", "topCustomers", "referrals", "lifetimeProducts", "filteredProducts",
+                "sourceOrders", "discountsRevenue", "mbaCategory1", "mbaCategory2", "mbaCrystal1", "mbaCrystal2",
+                "retention", "valueSegments"}
+    assert expected <= set(summary)
+    assert all(summary[t] > 0 for t in ("revenue", "topCustomers", "lifetimeProducts", "sourceOrders", "mbaCrystal1"))
