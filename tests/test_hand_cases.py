@@ -62,3 +62,21 @@ def test_latest_order_ties_go_to_the_higher_id(spark):
                        order("A", 2, 9, "2021-01-01 00:00:00", email="new")])
     got = customers.latest_orders(df).collect()
     assert [(r["id"], r["email"]) for r in got] == [(2, "new")]
+
+
+def test_ranking_by_first_name(spark):
+    from tests.orders import frame, order
+    df = frame(spark, [
+        order("A", 1, 5, "2021-01-01 00:00:00", first_name="Ana", spent="10.00", tags="shopee"),
+        order("A", 2, 6, "2021-01-02 00:00:00", first_name="Ana", spent="30.00", phone=None),
+        order("A", 3, None, "2021-01-03 00:00:00", first_name="Bo"),
+        order("A", 4, 7, "2021-01-04 00:00:00", first_name=None),
+        order("A", 5, 8, "2021-01-05 00:00:00", first_name="Cy", address=False),
+    ])
+    got = {r["name"]: (r["customer_id"], r["channel"], r["total_spent"], r["orders"])
+           for r in customers.customer_ranking_by_name(df).collect()}
+    assert got == {
+        "Ana": (6, "shopee", Decimal("30.00"), 1),
+        "": (0, "shopify", Decimal("0.00"), 1),
+        "Cy": (8, "shopify", None, 1),
+    }
