@@ -76,3 +76,16 @@ def test_top_itemsets_break_ties_by_items(spark):
     b = [["b"], ["a"], ["a", "b"], ["c"]]
     top = itemsets.top_itemsets(itemsets.frequent_itemsets(baskets_df(spark, b), 0.25), 3).collect()
     assert [tuple(r["items"]) for r in top] == [("a",), ("b",), ("a", "b")]
+
+
+def test_scopes_of_different_sizes_and_odd_names(spark):
+    rng = random.Random(21)
+    vocab = list("abcdef")
+    sizes = {"small shop": 20, "it's big": 400, "mid|size": 90}
+    data = {s: [rng.sample(vocab, rng.randint(1, 4)) for _ in range(n)] for s, n in sizes.items()}
+    rows = [(s, sorted(set(b))) for s, bs in data.items() for b in bs]
+    found = itemsets.frequent_itemsets(spark.createDataFrame(rows, "shop string, items array<string>"), 0.05).collect()
+    for s, bs in data.items():
+        got = {tuple(r["items"]): r["freq"] for r in found if r["shop"] == s}
+        assert got == brute_force(bs, 0.05)
+        assert all(r["baskets"] == sizes[s] for r in found if r["shop"] == s)
