@@ -1,6 +1,6 @@
 """Scoring documents with a byte model trained on the corpus itself.
 
-The corpus is read in chunks of a few dozen megabytes. Each chunk lists its
+The corpus is read in chunks of a few megabytes. Each chunk lists its
 distinct byte grams and words with their training counts; the lists are cut into
 slices by the last two context bytes, so that one task holds the whole part of the
 trie below these two bytes for all chunks. It prices every gram once, and each
@@ -23,10 +23,11 @@ from orderlens.llm.ppm import ORDER, build_contexts, byte_grams, find, gram_cost
 from orderlens.llm.storing import stored
 from orderlens.llm.textbytes import WordBlock, as_bytes, mix64, text_blocks
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 GRAMS, WORDS = 0, 1
 
 _PAD = b"\n" * ORDER
+_NO_KEYS, _NO_COUNTS = np.zeros(0, np.uint64), np.zeros(0, np.int64)
 _CHUNK_SCHEMA = ("chunk long, doc_ids array<long>, trained array<boolean>, sizes array<long>, text binary, "
                  "tokens long, documents long, pairs array<int>, pair_counts array<long>, "
                  "slice int, kind int, keys binary, counts binary")
@@ -76,7 +77,7 @@ def corpus_chunks(docs: DataFrame, slices: int) -> DataFrame:
                         ("slice", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 
     def rows(chunk: int, ids: list[int], trained: list[bool], texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        counted, tokens = {GRAMS: [], WORDS: []}, 0
+        counted, tokens = {GRAMS: (_NO_KEYS, _NO_COUNTS), WORDS: (_NO_KEYS, _NO_COUNTS)}, 0
         for first, last in text_blocks(texts):
             for learn in (True, False):
                 block = [t for t, own in zip(texts[first:last], trained[first:last]) if own == learn]
@@ -85,13 +86,13 @@ def corpus_chunks(docs: DataFrame, slices: int) -> DataFrame:
                     tokens += len(words) * learn
                     for kind, keys in ((GRAMS, text_grams(block)), (WORDS, words)):
                         keys, n = np.unique(keys, return_counts=True)
-                        counted[kind].append((keys, n * learn))
-        grams, n = _counted(counted[GRAMS])
+                        counted[kind] = _counted([counted[kind], (keys, n * learn)])
+        grams, n = counted[GRAMS]
         pairs, pair_counts = summed(shorten(grams, ORDER, 1), n)
         record = {"chunk": chunk, "doc_ids": ids, "trained": trained, "sizes": [len(t) for t in texts], "text": b"".join(texts),
                   "tokens": tokens + sum(trained), "documents": sum(trained), "pairs": pairs, "pair_counts": pair_counts}
         yield pa.RecordBatch.from_pylist([record], schema)
-        for kind, (keys, n) in ((GRAMS, (grams, n)), (WORDS, _counted(counted[WORDS]))):
+        for kind, (keys, n) in ((GRAMS, (grams, n)), (WORDS, counted[WORDS])):
             where = _slice_of(keys, kind, slices)
             order = np.argsort(where, kind="stable")
             bounds = np.searchsorted(where[order], np.arange(slices + 1))
