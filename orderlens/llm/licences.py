@@ -86,7 +86,7 @@ LICENCE_RULES = (
 )
 
 #: Every known sentence has one of these, so texts without any need no further look.
-HINTS = r"(?i)licen[cs]e|permi(ssion|tted)|redistribut|unencumbered"
+HINTS = r"(?i)licen[cs]e|permi(ssion|tted)|redistribut|unencumbered|(released|distributed|available)\W+under"
 
 _SENTENCE = re.compile(r"(?:[^.!?;:\n]|[.:](?=\S)|\n(?!\s*(?:\n|[A-Z0-9*(-])))+")
 _MARKS = re.compile(r"[\W_]+")

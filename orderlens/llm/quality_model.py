@@ -74,19 +74,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1), -500, 500)))
 
 
-def train_quality_model(texts: list[bytes], good: np.ndarray, dims: int = 16, epochs: int = 4,
+def train_quality_model(texts: list[bytes], good: np.ndarray, dims: int = 16, least_steps: int = 12_000,
                         rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Fit the table and the softmax layer on texts and their labels (1: good) by gradient descent."""
     rng = np.random.default_rng(seed)
     table = rng.uniform(-1 / dims, 1 / dims, (BUCKETS, dims)).astype(np.float32)
     layer = np.zeros((dims, 2), np.float32)
     examples: list[tuple[np.ndarray, np.ndarray]] = []
-    for first, last in text_blocks(texts):
+    for first, last in text_blocks(texts, 1 << 18):  # the features of a block are several times its size
         kinds = list(text_features(texts[first:last]))
         for i in range(last - first):
             buckets = np.concatenate([b[s[i]:s[i + 1]] for b, s in kinds])
             ids, counts = np.unique(buckets, return_counts=True)
-            examples.append((ids, (counts / max(1, counts.sum())).astype(np.float32)))
+            examples.append((ids.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
+    epochs = -(-least_steps // max(1, len(examples)))
     steps = epochs * len(examples)
     for epoch in range(epochs):
         for n, i in enumerate(rng.permutation(len(examples))):
