@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.prepare import customer_orders
 from orderlens.schema import MONEY
 from orderlens.operators.sqltext import CUSTOMER_ELIGIBLE_CTE, elapsed_days
-from orderlens.scopes import scoped_agg
+from orderlens.scopes import scoped_agg, with_all_scope
+from orderlens.session import ensure_checkpoint_dir
 
 LIFECYCLE_BOUNDS = (180, 365)
 ACTIVE, DORMANT, EXTINCT = "Active", "Dormant", "Extinct"
@@ -62,15 +63,33 @@ def customer_ranking_by_name(orders: DataFrame) -> DataFrame:
 def order_frequency(orders: DataFrame) -> DataFrame:
     """Every eligible order with its customer's order count in the shop.
 
-    The counts are an aggregate joined back on (shop, customer_id); adaptive
-    execution broadcasts the count table when it is small and splits the hot
-    customer's partition otherwise.
+    The counts are written before they are joined back: adaptive execution can
+    split the hot customer's partition only if both sides of the join are
+    shuffled for the join alone.
     """
     rows = customer_orders(orders).select("shop", "id", "customer_id")
-    counts = rows.groupBy("shop", "customer_id").agg(F.count(F.lit(1)).alias("frequency"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    counts = rows.groupBy("shop", "customer_id").agg(F.count(F.lit(1)).alias("frequency")).checkpoint()
     return rows.join(counts, ["shop", "customer_id"]).select("shop", "id", "customer_id", "frequency")
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """How many intervals between a customer's consecutive orders last how many whole days.
+
+    Orders are compared within each month first, and the months of a customer
+    by their first and last order, so no task holds all orders of one customer.
+    """
+    placed = customer_orders(orders).groupBy("shop", "customer_id", "id").agg(F.min("created_at").alias("at"))
+    month = ["shop", "customer_id", "month"]
+    rows = with_all_scope(placed).withColumn("month", F.trunc(F.to_date("at"), "month"))
+    within = rows.select("shop", F.lag("at").over(Window.partitionBy(*month).orderBy("at")).alias("before"), "at")
+    months = rows.groupBy(*month).agg(F.min("at").alias("at"), F.max("at").alias("last"))
+    between = months.select("shop", F.lag("last").over(Window.partitionBy("shop", "customer_id").orderBy("month")).alias("before"), "at")
+    return (within.union(between).where(F.col("before").isNotNull())
+            .groupBy("shop", F.timestamp_diff("DAY", F.col("before"), F.col("at")).alias("days"))
+            .agg(F.count(F.lit(1)).alias("intervals")))
+
+
 def customer_cohorts(orders: DataFrame) -> DataFrame:
     """Each customer's first order time and cohort month, per shop and across shops."""
     rows = customer_orders(orders).select("shop", "customer_id", "created_at")
@@ -104,7 +123,7 @@ def customer_summary(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_price").cast(MONEY).alias("revenue"),
     )
-    scope_last = summary.groupBy("shop").agg(F.max("last_order_at").alias("scope_last_at"))
+    scope_last = scoped_agg(rows, [], F.max("created_at").alias("scope_last_at"))
     return summary.join(F.broadcast(scope_last), "shop").withColumn(
         "recency", F.timestamp_diff("DAY", F.col("last_order_at"), F.col("scope_last_at"))
     )
@@ -127,7 +146,7 @@ def customer_profile(orders: DataFrame) -> DataFrame:
         F.col("last.id").alias("last_order_id"), F.col("last.name").alias("name"),
         F.col("last.email").alias("email"), "frequency", "revenue",
     )
-    scope_last = summary.groupBy("shop").agg(F.max("last_order_at").alias("scope_last_at"))
+    scope_last = scoped_agg(rows, [], F.max("created_at").alias("scope_last_at"))
     return summary.join(F.broadcast(scope_last), "shop").withColumn(
         "recency", F.timestamp_diff("DAY", F.col("last_order_at"), F.col("scope_last_at"))
     )

@@ -13,6 +13,7 @@ multi-item consequents, and look both sides up in the itemset table.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
@@ -35,19 +36,8 @@ def basket_counts(baskets: DataFrame) -> DataFrame:
     )
 
 
-# Scopes whose needed basket counts are within this factor are mined in one fit.
-THRESHOLD_RATIO = 4
-_SCOPE_MARK = "\u0001"
-
-
-def _threshold_groups(needs: dict[str, int], ratio: int = THRESHOLD_RATIO) -> list[list[str]]:
-    groups: list[list[str]] = []
-    for scope in sorted(needs, key=lambda k: (needs[k], k)):
-        if groups and needs[scope] <= ratio * needs[groups[-1][0]]:
-            groups[-1].append(scope)
-        else:
-            groups.append([scope])
-    return groups
+# Fits submitted at once, so that many shops do not queue behind each other.
+PARALLEL_FITS = 4
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
@@ -57,10 +47,8 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     Returns (shop, items sorted, freq, support, baskets), where ``baskets``
     is the scope's basket count N.
 
-    Scopes whose needed counts are close are mined in one FP-growth fit: each
-    item is prefixed with its scope, so an itemset never mixes scopes and its
-    count is its count within the scope. The fit uses the group's smallest
-    needed count, and every scope's own exact threshold is applied after.
+    Every scope is mined in an FP-growth fit of its own with its own exact
+    threshold; a few fits run at the same time.
     The result is checkpointed to the shared checkpoint folder: it is small,
     reused by rules and rankings, and its lineage includes the fits.
     """
@@ -70,28 +58,17 @@ def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
         totals = {r["shop"]: (r["baskets"], r["non_empty"]) for r in basket_counts(baskets).collect()}
         needs = {scope: required_count(min_support, n) for scope, (n, fed) in totals.items()
                  if fed > 0 and required_count(min_support, n) <= fed}
-        parts = []
-        for group in _threshold_groups(needs):
-            scoped = baskets.where(F.col("shop").isin(group) & (F.size("items") > 0)).select(
-                F.transform("items", lambda x: F.concat(F.col("shop"), F.lit(_SCOPE_MARK), x)).alias("items")
-            )
-            fed = sum(totals[g][1] for g in group)
-            least = min(needs[g] for g in group)
-            fp = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / fed), minConfidence=1.0)
-            found = fp.fit(scoped).freqItemsets.where(F.col("freq") >= least)
-            found = found.select(
-                F.substring_index(F.get(F.col("items"), 0), _SCOPE_MARK, 1).alias("shop"),
-                F.array_sort(F.transform("items", lambda x: F.substring_index(x, _SCOPE_MARK, -1))).alias("items"),
-                F.col("freq").cast("long").alias("freq"),
-            )
-            info = spark.createDataFrame([(g, needs[g], totals[g][0]) for g in group],
-                                         "shop string, need bigint, baskets bigint")
-            # One row per scope of the group: a table bounded by the scope count.
-            found = found.join(F.broadcast(info), "shop").where(F.col("freq") >= F.col("need"))
-            parts.append(found.select(
-                "shop", "items", "freq", (F.col("freq") / F.col("baskets").cast("double")).alias("support"),
-                "baskets",
-            ))
+
+        def mine(scope: str) -> DataFrame:
+            total, fed = totals[scope]
+            own = baskets.where((F.col("shop") == scope) & (F.size("items") > 0)).select("items")
+            fp = FPGrowth(itemsCol="items", minSupport=min(1.0, (needs[scope] - 0.5) / fed), minConfidence=1.0)
+            return fp.fit(own).freqItemsets.where(F.col("freq") >= needs[scope]).select(
+                F.lit(scope).alias("shop"), F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"),
+                (F.col("freq") / F.lit(float(total))).alias("support"), F.lit(total).cast("long").alias("baskets"))
+
+        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+            parts = list(pool.map(mine, sorted(needs)))
         if not parts:
             return spark.createDataFrame(
                 [], "shop string, items array<string>, freq bigint, support double, baskets bigint")

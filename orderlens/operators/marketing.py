@@ -95,6 +95,27 @@ def top_discount_codes(orders: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("shop", F.col("rank").cast("int"), "code", "orders")
 
 
+def _paid(orders: DataFrame) -> DataFrame:
+    return orders.where((F.col("financial_status") == "paid") & F.col("processed_at").isNotNull())
+
+
+def discount_code_revenue(orders: DataFrame) -> DataFrame:
+    """Paid orders, revenue and mean order value per first discount code; codes compare exactly."""
+    rows = _paid(orders).select("shop", F.get(F.col("discount_codes"), 0)["code"].alias("code"), "total_price")
+    sums = scoped_agg(rows.where(F.col("code").isNotNull()), ["code"], F.count(F.lit(1)).alias("orders"),
+                      money_sum("total_price").alias("revenue"), F.count("total_price").alias("priced"))
+    mean = F.try_divide(F.col("revenue").cast("double"), F.col("priced"))
+    return sums.select("shop", "code", "orders", "revenue", mean.alias("average_order_value"))
+
+
+def channel_monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Paid revenue per sales channel and calendar month of processing."""
+    rows = _paid(orders).select("shop", sales_channel(F.col("tags")).alias("channel"),
+                                F.trunc(F.to_date("processed_at"), "month").alias("month"), "total_price")
+    return scoped_agg(rows, ["channel", "month"], money_sum("total_price").alias("revenue")).select(
+        "shop", "channel", "month", "revenue")
+
+
 def top_customer_discount_mix(orders: DataFrame, k: int = 10) -> DataFrame:
     """For the k most frequent customers per scope, orders with and without a code."""
     rows = eligible_discount_orders(orders).select(

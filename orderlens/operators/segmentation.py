@@ -8,17 +8,13 @@ values at the 1/8, 3/8, 5/8 and 7/8 discrete percentiles, found with a
 distributed rank; equal starts merge, so fewer distinct values give fewer
 clusters. Lloyd iterations assign each value to the nearest centre (ties to
 the lower one) and move centres to their members' exact mean until nothing
-changes. Only the centres travel to the driver, except that a group whose
-histogram of distinct values is small (a size-checked, bounded summary) is
-iterated on the driver with the same arithmetic.
+changes. Only the centres and their members' sums travel to the driver.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-import numpy as np
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +26,6 @@ START_EIGHTHS = (1, 3, 5, 7)
 # Features where a lower value is better and the ranks run the other way.
 DESCENDING_FEATURES = ("recency",)
 SEGMENT_BANDS = ((2, "Low-Value"), (5, "Mid-Value"), (9, "High-Value"))
-MAX_ITERATIONS = 500
-# Groups with at most this many distinct values are iterated on the driver.
-DRIVER_HISTOGRAM_LIMIT = 50_000
 VALUE_TYPE = "decimal(20,2)"
 
 
@@ -58,43 +51,6 @@ def _start_centres(weighted: DataFrame, sizes: dict[tuple[str, str], int]) -> di
     return {key: sorted({float(v) for v in values}) for key, values in picked.items()}
 
 
-def lloyd_on_histogram(histogram: list[tuple], max_iterations: int = MAX_ITERATIONS) -> list[float]:
-    """Converged centres of one group from its sorted (value, weight) pairs.
-
-    Same steps and arithmetic as the distributed iterations: double
-    distances, the first (lower) centre wins a tie, exact member means.
-    Members of a cluster are a contiguous run of the sorted values, so the
-    exact sums come from prefix sums computed once.
-    """
-    n = len(histogram)
-    centres = sorted({float(histogram[i][0]) for i in _start_positions(n)})
-    xs = np.array([float(v) for v, _ in histogram], dtype=np.float64)
-    prefix_total, prefix_members = [Fraction(0)], [0]
-    for v, w in histogram:
-        prefix_total.append(prefix_total[-1] + Fraction(v) * w)
-        prefix_members.append(prefix_members[-1] + w)
-    for _ in range(max_iterations):
-        assign = np.abs(xs[:, None] - np.array(centres)[None, :]).argmin(axis=1)
-        moved = []
-        if np.all(np.diff(assign) >= 0):
-            bounds = np.searchsorted(assign, np.arange(len(centres) + 1), side="left")
-            for j, c in enumerate(centres):
-                lo, hi = int(bounds[j]), int(bounds[j + 1])
-                members = prefix_members[hi] - prefix_members[lo]
-                moved.append(float((prefix_total[hi] - prefix_total[lo]) / members) if members else c)
-        else:
-            for j, c in enumerate(centres):
-                idx = np.nonzero(assign == j)[0]
-                members = sum(histogram[i][1] for i in idx)
-                total = sum((Fraction(histogram[i][0]) * histogram[i][1] for i in idx), Fraction(0))
-                moved.append(float(total / members) if members else c)
-        moved = sorted(moved)
-        if moved == centres:
-            break
-        centres = moved
-    return centres
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -128,44 +84,33 @@ def band_rank(centres: dict[tuple[str, str], list[float]], feature: str, value_c
     return F.expr(f"CAST({rank} AS INT)")
 
 
-def kmeans_centres(weighted: DataFrame, max_iterations: int = MAX_ITERATIONS,
-                   driver_limit: int = DRIVER_HISTOGRAM_LIMIT) -> dict[tuple[str, str], list[float]]:
+def kmeans_centres(weighted: DataFrame) -> dict[tuple[str, str], list[float]]:
     """Converged centres per (shop, feature) from (shop, feature, value, weight) rows.
 
-    A group whose histogram has at most ``driver_limit`` distinct values is
-    collected (a bounded summary) and iterated on the driver; larger groups
-    iterate on the cluster, one aggregate per Lloyd step.
+    Each step is one aggregate over the distinct values of all groups. Steps end
+    when no centre moves; centres that come back to an earlier state without
+    settling raise an error, so there is no limit on the number of steps.
     """
     sizes = {(r["shop"], r["feature"]): r["n"]
              for r in weighted.groupBy("shop", "feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    small = {k for k, n in sizes.items() if n <= driver_limit}
-    centres: dict[tuple[str, str], list[float]] = {}
-    if small:
-        keys = " OR ".join(f"(shop = {_sql_text(shop)} AND feature = {_sql_text(feature)})" for shop, feature in small)
-        histograms: dict[tuple[str, str], list] = {}
-        for r in weighted.where(F.expr(keys)).collect():
-            histograms.setdefault((r["shop"], r["feature"]), []).append((r["value"], r["weight"]))
-        for key, hist in histograms.items():
-            centres[key] = lloyd_on_histogram(sorted(hist), max_iterations)
-    large = {k: n for k, n in sizes.items() if k not in small}
-    if large:
-        keys = " OR ".join(f"(shop = {_sql_text(shop)} AND feature = {_sql_text(feature)})" for shop, feature in large)
-        rest = weighted.where(F.expr(keys))
-        current = _start_centres(rest, large)
-        for _ in range(max_iterations):
-            sums = _assign(rest, current).groupBy("shop", "feature", "cluster").agg(
-                F.sum(F.col("value") * F.col("weight")).alias("total"), F.sum("weight").alias("members")
-            ).collect()
-            moved = {k: list(v) for k, v in current.items()}
-            for r in sums:
-                key = (r["shop"], r["feature"])
-                moved[key][r["cluster"]] = float(Fraction(r["total"]) / r["members"])
-            moved = {k: sorted(v) for k, v in moved.items()}
-            if moved == current:
-                break
-            current = moved
-        centres.update(current)
-    return centres
+    current = _start_centres(weighted, sizes) if sizes else {}
+    seen: set[int] = set()
+    while current:
+        sums = _assign(weighted, current).groupBy("shop", "feature", "cluster").agg(
+            F.sum(F.col("value") * F.col("weight")).alias("total"), F.sum("weight").alias("members")
+        ).collect()
+        moved = {k: list(v) for k, v in current.items()}
+        for r in sums:
+            moved[r["shop"], r["feature"]][r["cluster"]] = float(Fraction(r["total"]) / r["members"])
+        moved = {k: sorted(v) for k, v in moved.items()}
+        if moved == current:
+            break
+        state = hash(tuple(sorted((k, tuple(v)) for k, v in moved.items())))
+        if state in seen:
+            raise RuntimeError("k-means centres repeat without settling")
+        seen.add(state)
+        current = moved
+    return current
 
 
 def feature_centres(rfm: DataFrame) -> dict[tuple[str, str], list[float]]:

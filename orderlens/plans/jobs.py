@@ -32,7 +32,7 @@ from orderlens.schema import VERSIONED_ORDER_COLUMNS
 from orderlens.scopes import ALL_SCOPE, with_all_scope
 from orderlens.session import new_work_path
 from orderlens.sources import exports, pages, snapshot, sinks
-from orderlens.sources.tables import read_orders, read_table
+from orderlens.sources.tables import read_by_shop, read_orders, read_table
 
 # The report date of the order history: trailing windows end here.
 REPORT_AS_OF = "2023-02-28"
@@ -424,6 +424,18 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     return profile.approx_order_value_quantiles(read_orders(spark, base_dir))
 
 
+def discount_code_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marketing.discount_code_revenue(read_orders(spark, base_dir))
+
+
+def channel_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marketing.channel_monthly_revenue(read_orders(spark, base_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.repeat_purchase_interval(read_orders(spark, base_dir))
+
+
 # ---- raw forms and stored snapshots -------------------------------------------
 
 def validate_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -441,7 +453,7 @@ def ingest_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages.validate_order_pages(raw).write.parquet(f"{root}/quarantine")
     orders = pages.ingest_order_pages(raw, shops)
     path = sinks.write_new_version(orders, f"{root}/orders", partition_by=["shop"])
-    stored = spark.read.parquet(path)
+    stored = read_by_shop(spark, path)
     pages.resume_cursors(stored).write.parquet(f"{root}/cursors")
     return stored.select(*pages.ORDER_COLUMNS)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.schema import VERSIONED_ORDER_COLUMNS
 from orderlens.session import new_work_path
 from orderlens.sources.sinks import path_exists
+from orderlens.sources.tables import read_by_shop
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def _write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*VERSIONED_ORDER_COLUMNS)
+    return read_by_shop(spark, path).select(*VERSIONED_ORDER_COLUMNS)
 
 
 def snapshot_orders(orders: DataFrame, path: str, refresh: bool = False,

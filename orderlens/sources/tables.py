@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 ORDERS_TABLE = "shop_orders"
 
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def read_by_shop(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by shop, with shop codes as text (``01`` and ``1`` are two shops)."""
+    fields = [StructField(f.name, StringType()) if f.name == "shop" else f for f in spark.read.parquet(path).schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def read_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed orders, one row per fetched order version."""
     return read_table(spark, base_dir, ORDERS_TABLE)

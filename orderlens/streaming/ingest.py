@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.pages import latest_fetch, page_orders, validate_order_pages
 from orderlens.sources.sinks import path_exists
-from orderlens.sources.tables import stream_source
+from orderlens.sources.tables import read_by_shop, stream_source
 
 BATCH_COLUMN = "batch"
 
@@ -52,7 +52,7 @@ def read_ingested_orders(spark: SparkSession, table_root: str) -> DataFrame:
     path = f"{table_root}/orders"
     if not path_exists(spark, path):
         return spark.createDataFrame([], ORDER_SCHEMA)
-    rows = spark.read.parquet(path).drop(BATCH_COLUMN)
+    rows = read_by_shop(spark, path).drop(BATCH_COLUMN)
     return latest_fetch(rows).select(*ORDER_COLUMNS)
 
 

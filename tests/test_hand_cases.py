@@ -4,7 +4,8 @@ import datetime as dt
 from decimal import Decimal
 
 from orderlens.operators import customers, marketing, revenue
-from tests.orders import six_orders
+from orderlens.sources import snapshot
+from tests.orders import frame, order, six_orders
 
 
 def rows(df, *cols):
@@ -80,3 +81,28 @@ def test_ranking_by_first_name(spark):
         "": (0, "shopify", Decimal("0.00"), 1),
         "Cy": (8, "shopify", None, 1),
     }
+
+
+def test_revenue_per_code_and_channel(spark):
+    orders = six_orders(spark)
+    codes = {(r.shop, r.code): (r.orders, str(r.revenue), round(r.average_order_value, 4)) for r in marketing.discount_code_revenue(orders).collect()}
+    assert codes == {("A", "X"): (3, "35.75", 11.9167), ("B", "Y"): (1, "7.00", 7.0),
+                     ("all", "X"): (3, "35.75", 11.9167), ("all", "Y"): (1, "7.00", 7.0)}
+    months = {(r.shop, r.channel, str(r.month)): str(r.revenue) for r in marketing.channel_monthly_revenue(orders).collect()}
+    assert months["A", "Shopee", "2021-01-01"] == "10.50" and months["all", "Shopify", "2021-09-01"] == "7.00"
+    assert len(months) == 8
+
+
+def test_days_between_orders_across_months(spark):
+    rows = [order("A", i, 1, t, items=[("t", "n", 1)]) for i, t in enumerate(
+        ["2021-01-30 23:00:00", "2021-02-01 01:00:00", "2021-02-01 01:00:00", "2021-06-01 00:00:00"])]
+    rows += [order("B", 9, 1, "2021-02-03 01:00:00", items=[("t", "n", 1)]), rows[1]]
+    found = {(r.shop, r.days): r.intervals for r in customers.repeat_purchase_interval(frame(spark, rows)).collect()}
+    assert found == {("A", 1): 1, ("A", 0): 1, ("A", 119): 1, ("all", 1): 1, ("all", 0): 1, ("all", 2): 1, ("all", 117): 1}
+
+
+def test_shop_codes_keep_leading_zeros(spark, scratch_dir):
+    rows = frame(spark, [order(shop, 1, 1, "2021-01-01 00:00:00") for shop in ("01", "1")])
+    path = f"{scratch_dir}/snapshot"
+    snapshot.snapshot_orders(rows, path)
+    assert sorted(r.shop for r in snapshot.upsert_order_snapshot(rows, path).collect()) == ["01", "1"]

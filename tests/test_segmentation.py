@@ -72,11 +72,10 @@ def test_segments_from_scores(spark):
         assert r["score"] == r["r_rank"] + r["f_rank"] + r["m_rank"]
 
 
-def test_driver_and_cluster_iterations_agree(spark):
+def test_centres_of_every_feature_match_a_plain_loop(spark):
     rng = random.Random(5)
     rows = [("A", i, rng.randint(0, 500), rng.randint(1, 30), round(rng.uniform(1, 900), 2)) for i in range(300)]
     weighted = segmentation.feature_values(rfm_frame(spark, rows)).groupBy("shop", "feature", "value").agg(
         F.count(F.lit(1)).alias("weight"))
-    on_driver = segmentation.kmeans_centres(weighted)
-    on_cluster = segmentation.kmeans_centres(weighted, driver_limit=0)
-    assert on_driver == on_cluster
+    assert segmentation.kmeans_centres(weighted) == {
+        ("A", name): lloyd([r[2 + n] for r in rows]) for n, name in enumerate(segmentation.FEATURES)}
