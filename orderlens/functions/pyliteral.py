@@ -6,7 +6,8 @@ double quoted strings with ``\\x``, ``\\u`` and ``\\U`` escapes, and ``None``,
 one regular expression; keywords are renamed only outside quotes and quote
 characters are escaped inside single-quoted strings. Escapes JSON lacks are
 then rewritten once over the whole text. The result is strict JSON that
-``from_json`` and ``try_parse_json`` read in the JVM. Nothing is evaluated.
+``from_json`` reads in the JVM. Nothing is evaluated. Tuples become lists and a
+comma before a closing bracket is dropped.
 
 The steps are separate functions so that a caller can project each one as
 its own column; Catalyst then plans small expressions instead of one tree
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.functions.strictjson import one_json_value
+
 # Quoted strings (either quote, backslash escapes) or a run of unquoted text.
 TOKEN_PATTERN = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++"""
 
@@ -25,6 +28,9 @@ TOKEN_PATTERN = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++"""
 _UNESCAPED = r"(?<!\\)((?:\\\\)*+)"
 _MARK = "\u0001"
 
+# A comma after an element and before a closing bracket.
+_LAST_COMMA = r"(?<![\[{(,\s])\s*,(\s*[\]})])"
+
 
 def literal_tokens(cell: Column) -> Column:
     """Quoted and unquoted tokens of a cell, in order."""
@@ -39,6 +45,7 @@ def _token_to_json(tok: Column) -> Column:
     bare = F.regexp_replace(tok, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
     bare = F.regexp_replace(bare, r"\bFalse\b", "false")
+    bare = F.translate(F.regexp_replace(bare, _LAST_COMMA, "$1"), "()", "[]")
     return F.when(first == "'", F.concat(F.lit('"'), controls, F.lit('"'))).when(
         first == '"', F.translate(tok, "\n\r\t", "\u0002\u0003\u0004")).otherwise(bare)
 
@@ -47,10 +54,10 @@ def tokens_to_json(tokens: Column, cell: Column) -> Column:
     """Join converted tokens; null when the tokens do not cover the whole cell.
 
     An unterminated quote leaves a gap between tokens, so such cells are
-    reported as undecodable (null).
+    reported as undecodable (null). So are cells that are tuples themselves.
     """
     covered = F.aggregate(tokens, F.lit(0), lambda acc, t: acc + F.length(t))
-    return F.when(covered == F.length(cell), F.array_join(F.transform(tokens, _token_to_json), ""))
+    return F.when((covered == F.length(cell)) & ~F.startswith(cell, F.lit("(")), F.array_join(F.transform(tokens, _token_to_json), ""))
 
 
 def _code_point_escape(hex8: Column) -> Column:
@@ -97,7 +104,7 @@ def json_is_kind(json_text: Column, kind: str) -> Column:
     """True when ``json_text`` is one complete JSON object ('dict') or array ('list')."""
     opener = "{" if kind == "dict" else "["
     return F.coalesce(
-        F.startswith(F.ltrim(json_text), F.lit(opener)) & F.try_parse_json(json_text).isNotNull(), F.lit(False)
+        F.startswith(F.ltrim(json_text), F.lit(opener)) & one_json_value(json_text), F.lit(False)
     )
 
 

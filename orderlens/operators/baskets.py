@@ -83,7 +83,8 @@ def material_baskets(orders: DataFrame, materials: Sequence[str]) -> DataFrame:
     """Orders as sets of materials; baskets with any unmatched item, or none, are dropped."""
     rows = orders.where(F.col("id").isNotNull() & F.col("line_items").isNotNull())
     labels = F.transform(_unit_items(F.col("line_items")), lambda x: first_match(x["lname"], materials))
-    out = rows.select("shop", "id", labels.alias("labels"))
+    # Spark moves a filter below a projection and would label twice, but not below an explode.
+    out = rows.select("shop", "id", F.explode(F.array(labels)).alias("labels"))
     out = out.where((F.size("labels") > 0) & ~F.array_contains("labels", OTHERS))
     return out.select("shop", "id", _sorted_set(F.col("labels")).alias("items"))
 
@@ -95,7 +96,8 @@ def category_baskets(orders: DataFrame, keywords: Sequence[str]) -> DataFrame:
     they are made distinct, so one title matching two keywords qualifies.
     """
     hits = F.transform(title_items(F.col("line_items")), lambda t: all_matches(t, keywords))
-    out = orders.select("shop", "id", hits.alias("hits"))
+    # As above, the explode keeps the filter from repeating the labels.
+    out = orders.select("shop", "id", F.explode(F.array(hits)).alias("hits"))
     out = out.where(F.aggregate("hits", F.lit(0), lambda acc, h: acc + F.size(h)) > 1)
     return out.select("shop", "id", _sorted_set(F.flatten("hits")).alias("items"))
 

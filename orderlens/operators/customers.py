@@ -246,17 +246,74 @@ def retention_matrix(orders: DataFrame) -> DataFrame:
 
     The grid is cohorts x periods 0..P per scope, a calendar-sized table.
     """
-    counts = cohort_counts(orders)
-    sizes = counts.where(F.col("period") == 0).select("shop", "cohort", F.col("customers").alias("cohort_size"))
-    max_period = counts.groupBy("shop").agg(F.max("period").alias("max_period"))
-    grid = sizes.join(max_period, "shop").select(
-        "shop", "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.col("max_period"))).alias("period")
-    )
-    cells = grid.join(counts.select("shop", "cohort", "period", "customers"), ["shop", "cohort", "period"], "left")
-    return cells.select(
-        "shop", "cohort", F.col("period").cast("int"), "cohort_size",
-        (F.col("customers").cast("double") / F.col("cohort_size").cast("double")).alias("retention"),
-    )
+    customers = F.map_from_entries(F.collect_list(F.struct("period", "customers")))
+    cohorts = cohort_counts(orders).groupBy("shop", "cohort").agg(
+        customers.alias("customers"), F.max("period").alias("last_period"))
+    # One row per cohort month, so a scope's window spans a calendar.
+    last = F.max("last_period").over(Window.partitionBy("shop"))
+    cells = cohorts.withColumn("last_period", last).select(
+        "shop", "cohort", "customers", F.explode(F.sequence(F.lit(0), F.col("last_period"))).alias("period"))
+    size = F.col("customers")[0]
+    return cells.select("shop", "cohort", "period", size.alias("cohort_size"),
+                        (F.col("customers")[F.col("period")].cast("double") / size).alias("retention"))
+
+
+def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Revenue of each first-order cohort by months since the first order, with its running value per customer.
+
+    Orders are summed per customer and month first; what is kept per customer is
+    bounded by the calendar.
+    """
+    rows = customer_orders(orders).select(
+        "shop", "customer_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "total_price")
+    monthly = scoped_agg(rows, ["customer_id", "month"], F.sum("total_price").alias("revenue"))
+    per_customer = monthly.groupBy("shop", "customer_id").agg(
+        F.min("month").alias("cohort"), F.collect_list(F.struct("month", "revenue")).alias("months"))
+    cells = per_customer.select("shop", "cohort", F.inline("months")).groupBy(
+        "shop", "cohort", F.months_between("month", "cohort").cast("int").alias("period")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").cast(MONEY).alias("revenue"))
+    so_far = Window.partitionBy("shop", "cohort").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    out = cells.select(
+        "shop", "cohort", "period", F.first("customers").over(so_far).alias("cohort_size"), "revenue",
+        F.sum("revenue").over(so_far).cast(MONEY).alias("cumulative_revenue"))
+    return out.withColumn("value_per_customer", F.col("cumulative_revenue").cast("double") / F.col("cohort_size"))
+
+
+def lifecycle_transitions(orders: DataFrame, bounds: Sequence[int] = LIFECYCLE_BOUNDS) -> DataFrame:
+    """How many customers changed from one lifecycle state to another in each month, per scope.
+
+    A customer's state at the end of a month follows from the days since their last
+    order. It can only change in a month with an order, or in the months in which the
+    days since an order pass one of the ``bounds``, so only these months are looked at.
+    """
+    rows = customer_orders(orders).select("shop", "customer_id", "created_at").withColumn(
+        "month", F.trunc(F.to_date("created_at"), "month"))
+    monthly = scoped_agg(rows, ["customer_id", "month"], F.max("created_at").alias("last_at"))
+    of_customer = Window.partitionBy("shop", "customer_id").orderBy("month")  # one row per month
+    spells = monthly.select("shop", "month", "last_at", F.lag("last_at").over(of_customer).alias("before_at"),
+                            F.lead("month").over(of_customer).alias("next_month"))
+
+    def passed_in(days: int):
+        """The month by whose end so many days have passed since the last order."""
+        return F.trunc(F.to_date(F.col("last_at") + F.expr(f"INTERVAL {days} DAYS - INTERVAL 1 MICROSECOND")), "month")
+
+    def change(month, before, after):
+        return F.struct(month.alias("month"), before.alias("from_state"), F.lit(after).alias("to_state"))
+
+    active, dormant = bounds
+    days_before = F.timestamp_diff("DAY", F.col("before_at"), F.col("month").cast("timestamp_ntz"))
+    state_before = F.when(F.col("before_at").isNull(), F.lit("New")).otherwise(lifecycle_label(days_before, bounds))
+    changes = F.array(change(F.col("month"), state_before, ACTIVE),
+                      change(passed_in(active), F.lit(ACTIVE), DORMANT),
+                      change(passed_in(dormant), F.lit(DORMANT), EXTINCT))
+    happened = F.filter(changes, lambda c: (c["to_state"] == ACTIVE) | F.col("next_month").isNull()
+                        | (c["month"] < F.col("next_month")))
+    counts = spells.select("shop", F.inline(happened)).groupBy("shop", "month", "from_state", "to_state").agg(
+        F.count(F.lit(1)).alias("customers"))
+    # Customers who stay active still show which month has the scope's last order.
+    last = F.max(F.when(F.col("to_state") == ACTIVE, F.col("month"))).over(Window.partitionBy("shop"))
+    return counts.withColumn("last", last).where(
+        (F.col("month") <= F.col("last")) & (F.col("from_state") != F.col("to_state"))).drop("last")
 
 
 def approx_cohort_counts(orders: DataFrame) -> DataFrame:
@@ -367,3 +424,33 @@ SELECT shop, CASE WHEN recency < 180 THEN 'Active' WHEN recency < 365 THEN 'Dorm
        customer_id, name, email, last_order_id, last_order_at, recency, frequency
 FROM f
 """
+
+COHORT_LIFETIME_VALUE_SQL = "WITH " + _SCOPED_CTE + """, c AS (
+  SELECT shop, total_price, customer_id, CAST(date_trunc('month', created_at) AS DATE) AS month,
+         CAST(date_trunc('month', MIN(created_at) OVER (PARTITION BY shop, customer_id)) AS DATE) AS cohort FROM scoped),
+sizes AS (SELECT shop, cohort, COUNT(DISTINCT customer_id) AS cohort_size FROM c GROUP BY 1, 2),
+cells AS (SELECT shop, cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS period,
+                 SUM(total_price) AS revenue FROM c GROUP BY 1, 2, 3),
+run AS (SELECT *, SUM(revenue) OVER (PARTITION BY shop, cohort ORDER BY period) AS total FROM cells)
+SELECT shop, cohort, period, cohort_size, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CAST(total AS DECIMAL(18,2)) AS cumulative_revenue, CAST(total AS DOUBLE) / cohort_size AS value_per_customer
+FROM run JOIN sizes USING (shop, cohort)
+"""
+
+LIFECYCLE_TRANSITIONS_SQL = "WITH " + _SCOPED_CTE + """, span AS (
+  SELECT shop, unnest(generate_series(date_trunc('month', MIN(created_at)), MAX(created_at), INTERVAL 1 MONTH)) AS month
+  FROM scoped GROUP BY 1),
+ends AS (
+  SELECT s.shop, m.month, s.customer_id,
+         MAX(s.created_at) FILTER (WHERE s.created_at < m.month + INTERVAL 1 MONTH) AS last_at
+  FROM scoped s JOIN span m USING (shop) GROUP BY 1, 2, 3),
+states AS (
+  SELECT *, CASE WHEN last_at IS NULL THEN 'New'
+                 WHEN last_at + INTERVAL 180 DAY > month + INTERVAL 1 MONTH THEN 'Active'
+                 WHEN last_at + INTERVAL 365 DAY > month + INTERVAL 1 MONTH THEN 'Dormant' ELSE 'Extinct' END AS state
+  FROM ends),
+steps AS (
+  SELECT *, COALESCE(lag(state) OVER (PARTITION BY shop, customer_id ORDER BY month), 'New') AS before FROM states)
+SELECT shop, CAST(month AS DATE) AS month, before AS from_state, state AS to_state, COUNT(*) AS customers
+FROM steps WHERE before <> state GROUP BY 1, 2, 3, 4
+"""

@@ -30,6 +30,28 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
+def net_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue per shop and processed day after refunds, every order counted once at its latest version.
+
+    Versions with the same update time are told apart by their amounts, time and
+    status, lowest first and nulls last.
+    """
+    def nulls_last(name: str):
+        return F.struct(F.col(name).isNull(), F.col(name).alias("value")).alias(name)
+
+    ties = ("current_total_price", "total_price", "processed_at", "financial_status")
+    age = F.timestamp_diff("MICROSECOND", F.col("updated_at"), F.lit("2000-01-01").cast("timestamp_ntz"))
+    latest = orders.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull()).groupBy("shop", "id").agg(
+        F.min(F.struct(age.alias("age"), *map(nulls_last, ties))).alias("o"))
+    sold = latest.select("shop", *[F.col(f"o.{c}.value").alias(c) for c in ties]).where(
+        F.col("financial_status").isin("paid", "partially_refunded", "refunded")).dropna(
+        subset=["processed_at", "total_price", "current_total_price"])
+    days = sold.groupBy("shop", F.to_date("processed_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("gross"), F.sum("current_total_price").alias("net"))
+    return days.select("shop", "date", "orders", F.col("gross").cast(MONEY), (F.col("gross") - F.col("net")).cast(MONEY).alias("refunded"),
+                       F.col("net").cast(MONEY))
+
+
 def total_revenue(orders: DataFrame) -> DataFrame:
     """Lifetime paid revenue per shop and its share of all shops' paid revenue."""
     per_shop = paid_orders(orders).groupBy("shop").agg(money_sum("total_price").alias("revenue"))
@@ -152,3 +174,16 @@ WITH d AS (""" + DAILY_PAID_REVENUE_SQL + """)
 SELECT shop, list(strftime(date, '%Y-%m-%d') ORDER BY date) AS dates, list(revenue ORDER BY date) AS revenues
 FROM d GROUP BY shop
 """
+
+NET_REVENUE_SQL = """
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY shop, id ORDER BY updated_at DESC, current_total_price NULLS LAST,
+                               total_price NULLS LAST, processed_at NULLS LAST, financial_status NULLS LAST) AS n
+  FROM shop_orders WHERE id IS NOT NULL AND updated_at IS NOT NULL)
+SELECT shop, CAST(processed_at AS DATE) AS date, COUNT(*) AS orders, CAST(SUM(total_price) AS DECIMAL(18,2)) AS gross,
+       CAST(SUM(total_price) - SUM(current_total_price) AS DECIMAL(18,2)) AS refunded,
+       CAST(SUM(current_total_price) AS DECIMAL(18,2)) AS net
+FROM v WHERE n = 1 AND financial_status IN ('paid', 'partially_refunded', 'refunded') AND processed_at IS NOT NULL
+  AND total_price IS NOT NULL AND current_total_price IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -31,7 +31,7 @@ from orderlens.operators import (
 from orderlens.schema import VERSIONED_ORDER_COLUMNS
 from orderlens.scopes import ALL_SCOPE, with_all_scope
 from orderlens.session import new_work_path
-from orderlens.sources import exports, pages, snapshot, sinks
+from orderlens.sources import exports, pages, resume, sinks, snapshot
 from orderlens.sources.tables import read_by_shop, read_orders, read_table
 
 # The report date of the order history: trailing windows end here.
@@ -424,6 +424,18 @@ def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     return profile.approx_order_value_quantiles(read_orders(spark, base_dir))
 
 
+def net_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue.net_revenue(read_orders(spark, base_dir))
+
+
+def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.cohort_lifetime_value(read_orders(spark, base_dir))
+
+
+def lifecycle_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.lifecycle_transitions(read_orders(spark, base_dir))
+
+
 def discount_code_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return marketing.discount_code_revenue(read_orders(spark, base_dir))
 
@@ -458,10 +470,16 @@ def ingest_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*pages.ORDER_COLUMNS)
 
 
+def resume_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order table after all fetched refresh runs, each resumed from the stored cursors."""
+    fetched = read_table(spark, base_dir, "order_page_runs").withColumnRenamed("fetch_id", "page_id")
+    return resume.ingest_runs(fetched, read_table(spark, base_dir, "shops"), new_work_path(spark, "order-store"))
+
+
 def decode_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed orders from the text export; undecodable cells are quarantined alongside."""
     raw = read_table(spark, base_dir, "order_exports")
-    rows = exports.decoded_export_rows(raw, read_table(spark, base_dir, "shops")).persist()
+    rows = exports.decoded_export_rows(raw, read_table(spark, base_dir, "shops"))
     exports.quarantined_cells(rows).write.parquet(new_work_path(spark, "export-quarantine"))
     return exports.typed_exports(rows)
 

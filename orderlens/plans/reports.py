@@ -28,6 +28,13 @@ def _summary(spark: SparkSession, written: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 
+def stored_result(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that several uses compute it once."""
+    path = new_work_path(df.sparkSession, name)
+    sinks.overwrite_result(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---- streaming --------------------------------------------------------------
 
 def stream_ingest_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,20 +94,22 @@ def _write_all(spark: SparkSession, root: str, tables: dict[str, DataFrame]) ->
 
 def discount_report_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel counts, discount split, top codes, customer mix and discount totals, stored together."""
-    orders = read_orders(spark, base_dir).persist()
-    try:
-        return _summary(spark, _write_all(spark, new_work_path(spark, "discount-report"), _discount_tables(orders)))
-    finally:
-        orders.unpersist()
+    orders = read_orders(spark, base_dir)
+    return _summary(spark, _write_all(spark, new_work_path(spark, "discount-report"), _discount_tables(orders)))
 
 
 def product_sales_tables(spark: SparkSession, base_dir: str, as_of: str = jobs.REPORT_AS_OF) -> DataFrame:
     """Lifetime and trailing best-seller tables for every scope, stored in one refresh."""
-    orders = read_orders(spark, base_dir).persist()
-    try:
-        return _summary(spark, _write_all(spark, new_work_path(spark, "product-sales"), _product_tables(orders, as_of)))
-    finally:
-        orders.unpersist()
+    orders = read_orders(spark, base_dir)
+    return _summary(spark, _write_all(spark, new_work_path(spark, "product-sales"), _product_tables(orders, as_of)))
+
+
+def read_trailing_products(spark: SparkSession, base_dir: str, shop: str = "KT", past_days: int = 30,
+                           as_of: str = jobs.REPORT_AS_OF) -> DataFrame:
+    """The trailing best sellers of one scope and horizon, read from the stored table of all of them."""
+    path = f"{new_work_path(spark, 'trailing-products')}/filteredProducts"
+    sinks.overwrite_result(products.top_products_trailing(read_orders(spark, base_dir), as_of), path)
+    return sinks.read_result(spark, path, shop, past_days)
 
 
 def lifecycle_lists(orders: DataFrame) -> DataFrame:
@@ -116,49 +125,46 @@ def lifecycle_lists(orders: DataFrame) -> DataFrame:
 
 def export_lifecycle_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headed customer CSVs, one folder per lifecycle and scope; returns the listed rows."""
-    lists = lifecycle_lists(read_orders(spark, base_dir)).persist()
+    lists = stored_result(lifecycle_lists(read_orders(spark, base_dir)), "lifecycle-rows")
     sinks.export_csv(lists, new_work_path(spark, "lifecycle-lists"), LIFECYCLE_HEADERS, ["lifecycle", "shop"])
     return lists
 
 
 def export_value_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headed value-report CSVs, one folder per scope; returns the reported rows."""
-    report = segmentation.customer_value_report(read_orders(spark, base_dir)).persist()
+    report = stored_result(segmentation.customer_value_report(read_orders(spark, base_dir)), "value-rows")
     sinks.export_csv(report, new_work_path(spark, "value-report"), VALUE_REPORT_HEADERS, ["shop"])
     return report
 
 
 def segmentation_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifecycle lists, value segments, scatter data and CSV exports for every scope."""
-    orders = read_orders(spark, base_dir).persist()
+    orders = read_orders(spark, base_dir)
     root = new_work_path(spark, "segmentation")
-    try:
-        profile = customers.customer_profile(orders).persist()
-        segments = segmentation.rfm_segments_from(profile).persist()
-        lists = lifecycle_lists(orders)
-        contacts = profile.select(
-            "shop", "customer_id",
-            F.coalesce(F.col("name"), F.lit("-")).alias("name"),
-            F.coalesce(F.col("email"), F.lit("No Email")).alias("email"),
-        )
-        report = segments.join(contacts, ["shop", "customer_id"]).select(
-            "shop", "customer_id", "name", "email", "segment", "recency", "frequency", "revenue"
-        )
-        tables = {
-            "lifecycleSegments": lists,
-            "valueSegments": segments,
-            "scoreProfile": segmentation.rfm_score_profile(segments),
-            "segmentPoints": segmentation.segment_points(segments),
-            "valueReport": report,
-        }
-        written = _write_all(spark, root, tables)
-        sinks.export_csv(spark.read.parquet(written["lifecycleSegments"]), f"{root}/csv/lifecycle",
-                         LIFECYCLE_HEADERS, ["lifecycle", "shop"])
-        sinks.export_csv(spark.read.parquet(written["valueReport"]), f"{root}/csv/value",
-                         VALUE_REPORT_HEADERS, ["shop"])
-        return _summary(spark, written)
-    finally:
-        orders.unpersist()
+    profile = stored_result(customers.customer_profile(orders), "customer-profile")
+    segments = stored_result(segmentation.rfm_segments_from(profile), "value-segments")
+    lists = lifecycle_lists(orders)
+    contacts = profile.select(
+        "shop", "customer_id",
+        F.coalesce(F.col("name"), F.lit("-")).alias("name"),
+        F.coalesce(F.col("email"), F.lit("No Email")).alias("email"),
+    )
+    report = segments.join(contacts, ["shop", "customer_id"]).select(
+        "shop", "customer_id", "name", "email", "segment", "recency", "frequency", "revenue"
+    )
+    tables = {
+        "lifecycleSegments": lists,
+        "valueSegments": segments,
+        "scoreProfile": segmentation.rfm_score_profile(segments),
+        "segmentPoints": segmentation.segment_points(segments),
+        "valueReport": report,
+    }
+    written = _write_all(spark, root, tables)
+    sinks.export_csv(spark.read.parquet(written["lifecycleSegments"]), f"{root}/csv/lifecycle",
+                     LIFECYCLE_HEADERS, ["lifecycle", "shop"])
+    sinks.export_csv(spark.read.parquet(written["valueReport"]), f"{root}/csv/value",
+                     VALUE_REPORT_HEADERS, ["shop"])
+    return _summary(spark, written)
 
 
 def refresh_all_results(spark: SparkSession, base_dir: str, as_of: str = jobs.REPORT_AS_OF) -> DataFrame:
@@ -166,38 +172,35 @@ def refresh_all_results(spark: SparkSession, base_dir: str, as_of: str = jobs.RE
 
     Revenue, top discount codes, customers and referrals are merged into the
     stored tables by key (a new version each time); the other tables are
-    replaced. The orders are read once and kept cached for all results.
+    replaced. Each result reads only the order columns it needs.
     """
-    orders = read_orders(spark, base_dir).persist()
+    orders = read_orders(spark, base_dir)
     root = new_work_path(spark, "results")
-    try:
-        mat = with_all_scope(baskets.material_baskets(orders, jobs.keywords(spark, base_dir, "material")))
-        mat_sets = itemsets.frequent_itemsets(mat, jobs.MATERIAL_SUPPORT)
-        mat_rules = itemsets.association_rules(mat_sets)
-        cat = baskets.category_baskets(orders, jobs.keywords(spark, base_dir, "multi")).withColumn(
-            "shop", F.lit(ALL_SCOPE))
-        cat_sets = itemsets.frequent_itemsets(cat, jobs.CATEGORY_SUPPORT)
-        cat_rules = itemsets.lift_at_least(itemsets.association_rules(cat_sets), 1.0)
-        replaced = {
-            **_product_tables(orders, as_of),
-            "sourceOrders": marketing.orders_by_channel(orders),
-            "discountsRevenue": marketing.discount_vs_revenue(orders),
-            "mbaCategory1": itemsets.top_itemsets(cat_sets).select("rank", "items", "support"),
-            "mbaCategory2": cat_rules.select("antecedent", "consequent", "lift"),
-            "mbaCrystal1": itemsets.top_itemsets(mat_sets).select("shop", "rank", "items", "support"),
-            "mbaCrystal2": mat_rules.select("shop", "antecedent", "consequent", "lift"),
-            "retention": customers.retention_matrix(orders),
-            "valueSegments": segmentation.rfm_segments(orders),
-        }
-        written = _write_all(spark, root, replaced)
-        merged = {
-            "revenue": (revenue.daily_revenue(orders), ["shop", "date"]),
-            "discounts": (marketing.top_discount_codes(orders), ["shop", "code"]),
-            "topCustomers": (customers.customer_ranking(orders), ["shop", "customer_id"]),
-            "referrals": (marketing.referral_rollup(orders), ["shop", "site"]),
-        }
-        for name, (df, keys) in merged.items():
-            written[name] = sinks.merge_into_versioned(spark, f"{root}/{name}", df, keys)
-        return _summary(spark, written)
-    finally:
-        orders.unpersist()
+    mat = with_all_scope(baskets.material_baskets(orders, jobs.keywords(spark, base_dir, "material")))
+    mat_sets = itemsets.frequent_itemsets(mat, jobs.MATERIAL_SUPPORT)
+    mat_rules = itemsets.association_rules(mat_sets)
+    cat = baskets.category_baskets(orders, jobs.keywords(spark, base_dir, "multi")).withColumn(
+        "shop", F.lit(ALL_SCOPE))
+    cat_sets = itemsets.frequent_itemsets(cat, jobs.CATEGORY_SUPPORT)
+    cat_rules = itemsets.lift_at_least(itemsets.association_rules(cat_sets), 1.0)
+    replaced = {
+        **_product_tables(orders, as_of),
+        "sourceOrders": marketing.orders_by_channel(orders),
+        "discountsRevenue": marketing.discount_vs_revenue(orders),
+        "mbaCategory1": itemsets.top_itemsets(cat_sets).select("rank", "items", "support"),
+        "mbaCategory2": cat_rules.select("antecedent", "consequent", "lift"),
+        "mbaCrystal1": itemsets.top_itemsets(mat_sets).select("shop", "rank", "items", "support"),
+        "mbaCrystal2": mat_rules.select("shop", "antecedent", "consequent", "lift"),
+        "retention": customers.retention_matrix(orders),
+        "valueSegments": segmentation.rfm_segments(orders),
+    }
+    written = _write_all(spark, root, replaced)
+    merged = {
+        "revenue": (revenue.daily_revenue(orders), ["shop", "date"]),
+        "discounts": (marketing.top_discount_codes(orders), ["shop", "code"]),
+        "topCustomers": (customers.customer_ranking(orders), ["shop", "customer_id"]),
+        "referrals": (marketing.referral_rollup(orders), ["shop", "site"]),
+    }
+    for name, (df, keys) in merged.items():
+        written[name] = sinks.merge_into_versioned(spark, f"{root}/{name}", df, keys)
+    return _summary(spark, written)

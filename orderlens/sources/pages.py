@@ -1,11 +1,12 @@
 """Stored API page bodies: validation and ingest into typed orders.
 
 A page body is ``{"orders": [...]}`` with string money, offset timestamps,
-nested objects and members the order schema does not know. Usable pages are
-parsed with ``from_json`` against a schema of string leaves (unknown members
-are skipped by the parser) and typed with Spark expressions; the strict
-JSON check is ``try_parse_json``. An order fetched several times is taken
-from its latest fetch, picked with a ``max_by`` aggregate per (shop, id).
+nested objects and members the order schema does not know. The orders of a
+usable page are taken apart as texts first, so that one odd element costs none of
+the others; each is then parsed with ``from_json`` against a schema of string
+leaves (unknown members are skipped by the parser) and typed with Spark
+expressions. An order fetched several times is taken from its latest fetch,
+picked with a ``max_by`` aggregate per (shop, id).
 """
 
 from __future__ import annotations
@@ -15,25 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.parsing import local_timestamp_sql, parse_integer_sql, parse_money_sql
+from orderlens.functions.strictjson import STRICT, one_json_value
 from orderlens.schema import MONEY_COLUMNS, NESTED_TYPES, ORDER_COLUMNS
 from orderlens.sources.typed import TEXT_NESTED_TYPES, typed_value_sql
 
 SCALAR_TEXT_FIELDS = ("id", "order_number", "created_at", "processed_at", "updated_at", "financial_status",
                       *MONEY_COLUMNS, "tags", "referring_site")
-PAGE_TEXT_SCHEMA = T.StructType([T.StructField("orders", T.ArrayType(T.StructType(
+ORDER_TEXT_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType()) for n in SCALAR_TEXT_FIELDS]
     + [T.StructField(n, t) for n, t in TEXT_NESTED_TYPES.items()]
-)))])
+)
+
+
+def order_texts(body: Column) -> Column:
+    """The elements of the body's ``orders`` array as JSON texts; null without such an array."""
+    return F.when(F.rlike(body, F.lit(r"^\s*\{")), F.from_json(body, "orders array<string>", STRICT)["orders"])
 
 
 def page_problem(pages: DataFrame) -> Column:
     """First reason a page cannot be ingested, or null for a usable page."""
-    parsed = F.try_parse_json(F.col("body"))
-    has_orders = F.try_variant_get(parsed, "$.orders", "array<variant>").isNotNull()
     return (
         F.when(F.col("http_status") != 200, F.lit("status"))
-        .when(parsed.isNull(), F.lit("not_json"))
-        .when(~F.coalesce(has_orders, F.lit(False)), F.lit("no_orders"))
+        .when(~one_json_value(F.col("body")), F.lit("not_json"))
+        .when(order_texts(F.col("body")).isNull(), F.lit("no_orders"))
     )
 
 
@@ -47,12 +52,11 @@ def validate_order_pages(pages: DataFrame) -> DataFrame:
 def page_orders(pages: DataFrame, shops: DataFrame) -> DataFrame:
     """Every order of every usable page, typed, with its fetch time (no de-duplication)."""
     usable = pages.where(page_problem(pages).isNull())
-    # The shops table has one row per shop; it is broadcast to every task.
-    offsets = F.broadcast(shops.select("shop", "utc_offset_minutes"))
+    offsets = shops.select("shop", "utc_offset_minutes")
     parsed = usable.join(offsets, "shop", "left").select(
         "shop", "page_id", "fetched_at", "utc_offset_minutes",
-        F.posexplode(F.from_json("body", PAGE_TEXT_SCHEMA)["orders"]).alias("pos", "o"),
-    )
+        F.posexplode(order_texts(F.col("body"))).alias("pos", "text"),
+    ).where(F.startswith("text", F.lit("{"))).withColumn("o", F.from_json("text", ORDER_TEXT_SCHEMA, STRICT))
     off = "utc_offset_minutes"
     typed = parsed.select(
         "shop", "page_id", "fetched_at", "pos",
@@ -86,4 +90,3 @@ def ingest_order_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
 def resume_cursors(orders: DataFrame) -> DataFrame:
     """Highest order id per shop: where the next paged fetch resumes."""
     return orders.groupBy("shop").agg(F.max("id").alias("since_id"))
-

@@ -70,6 +70,9 @@ PAIRS = [
     (jobs.category_rules, baskets.CATEGORY_RULES_LIFT_AT_LEAST_ONE_SQL),
     (jobs.read_shop_revenue, jobs.SHOP_KT_STORED_REVENUE_SQL),
     (jobs.merge_daily_revenue, jobs.MERGED_DAILY_REVENUE_SQL),
+    (jobs.net_revenue, revenue.NET_REVENUE_SQL),
+    (jobs.cohort_lifetime_value, customers.COHORT_LIFETIME_VALUE_SQL),
+    (jobs.lifecycle_transitions, customers.LIFECYCLE_TRANSITIONS_SQL),
     (reports.streaming_daily_revenue, revenue.DAILY_PAID_REVENUE_SQL),
     (reports.streaming_orders_by_channel, marketing.ORDERS_BY_CHANNEL_SQL),
 ]

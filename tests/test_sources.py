@@ -8,7 +8,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from orderlens.sources import exports, pages, sinks, snapshot
+from orderlens.functions.pyliteral import is_python_literal
+from orderlens.sources import exports, pages, resume, sinks, snapshot
 from tests.orders import frame, order
 
 SHOPS_SCHEMA = "shop string, shop_name string, utc_offset_minutes int, currency string, api_host string, opened_on date"
@@ -200,3 +201,58 @@ def test_refresh_all_results_stores_every_table(spark, data_root):
                 "retention", "valueSegments"}
     assert expected <= set(summary)
     assert all(summary[t] > 0 for t in ("revenue", "topCustomers", "lifetimeProducts", "sourceOrders", "mbaCrystal1"))
+
+
+def test_only_complete_page_bodies_count(spark):
+    one = json.dumps(api_order(1))
+    # Made-up bodies, some of them deliberately damaged.
+    bodies = {
+        1: '{"orders": []} junk', 2: '{"orders": []}] junk', 3: "{'orders': []}", 4: "", 5: '{"orders": []', 6: "[1]",
+        7: "7", 8: '{"orders": {"id": 1}}', 9: '[{"orders": []}]', 10: '{"orders": null}',
+        11: '{"orders": [1, null, "x", [], ' + one + "]}", 12: '{"next": 1, "next": 2, "orders": [' + one + "]}",
+        13: ' \n{"orders": []} ',
+    }
+    df = spark.createDataFrame([page(n, b, "2023-01-01 00:00:00") for n, b in bodies.items()], PAGES_SCHEMA)
+    problems = {r["page_id"]: r["reason"] for r in pages.validate_order_pages(df).collect()}
+    assert problems == dict.fromkeys(range(1, 6), "not_json") | dict.fromkeys(range(6, 11), "no_orders")
+    found = pages.page_orders(df, shops(spark)).collect()
+    assert sorted((r["page_id"], r["id"]) for r in found) == [(11, 1), (12, 1)]
+    assert all(r["total_price"] == Decimal("45.00") and r["customer"]["id"] == 77 for r in found)
+
+
+def test_python_literals_are_read_whole(spark):
+    # Made-up cells, some of them deliberately damaged.
+    good = ["[]", "[1, 2,]", "['a', ]", "[(1, 'b'), (2,)]", "[{'a': 1, 'a': 2}]", "['(x, ]', ',)']"]
+    bad = ["[] x", "[]]", "[,]", "[ , ]", "(1, 2)", "[1", "['a]", "{'a': 1}"]
+    df = spark.createDataFrame([(c,) for c in good + bad], "cell string")
+    found = {r["cell"]: r["ok"] for r in df.select("cell", is_python_literal(F.col("cell"), "list").alias("ok")).collect()}
+    assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+
+
+def test_runs_resume_from_the_stored_order(spark, tmp_path):
+    def body(*orders):
+        return json.dumps({"orders": list(orders)})
+
+    rows = [
+        (*page(1, body(api_order(1), api_order(2)), "2023-01-01 00:00:00"), 1),
+        (*page(2, body(api_order(2, status="refunded"), api_order(3)), "2023-01-02 00:00:00"), 2),
+        (*page(3, body(api_order(3, total="9.00")), "2023-01-02 01:00:00"), 2),
+        (*page(4, body(api_order(4))[:50], "2023-01-03 00:00:00"), 3),
+        (*page(5, body(api_order(4)), "2023-01-04 00:00:00"), 4),
+    ]
+    fetched = spark.createDataFrame(rows, PAGES_SCHEMA + ", run_no int")
+    store = f"{tmp_path}/store"
+
+    def stored(runs):
+        got = resume.ingest_runs(fetched.where(F.col("run_no") <= runs), shops(spark), store).collect()
+        return sorted((r["id"], r["run_no"], r["financial_status"], str(r["total_price"])) for r in got)
+
+    first = [(1, 1, "paid", "45.00"), (2, 1, "paid", "45.00")]
+    assert stored(1) == first
+    # A run that stopped before its cursors were written: its orders are not counted and found again.
+    sinks.write_new_version(spark.createDataFrame([("KT", 99, 2)], "shop string, id long, run_no int"),
+                            f"{store}/run-00000002/orders")
+    expected = [*first, (3, 2, "paid", "9.00"), (4, 4, "paid", "45.00")]
+    assert stored(4) == expected
+    assert stored(4) == expected
+    assert resume.read_cursors(spark, store, 3).collect() == [("KT", 3)]
