@@ -170,8 +170,7 @@ def segmentation_report_run(spark: SparkSession, base_dir: str) -> DataFrame:
 def refresh_all_results(spark: SparkSession, base_dir: str, as_of: str = jobs.REPORT_AS_OF) -> DataFrame:
     """Recompute every stored analysis from one order snapshot in one batch.
 
-    Revenue, top discount codes, customers and referrals are merged into the
-    stored tables by key (a new version each time); the other tables are
+    Daily revenue is merged into the stored revenue history; the other tables are
     replaced. Each result reads only the order columns it needs.
     """
     orders = read_orders(spark, base_dir)
@@ -191,16 +190,14 @@ def refresh_all_results(spark: SparkSession, base_dir: str, as_of: str = jobs.RE
         "mbaCategory2": cat_rules.select("antecedent", "consequent", "lift"),
         "mbaCrystal1": itemsets.top_itemsets(mat_sets).select("shop", "rank", "items", "support"),
         "mbaCrystal2": mat_rules.select("shop", "antecedent", "consequent", "lift"),
+        "discounts": marketing.top_discount_codes(orders),
+        "topCustomers": customers.customer_ranking(orders),
+        "referrals": marketing.referral_rollup(orders),
         "retention": customers.retention_matrix(orders),
         "valueSegments": segmentation.rfm_segments(orders),
     }
     written = _write_all(spark, root, replaced)
-    merged = {
-        "revenue": (revenue.daily_revenue(orders), ["shop", "date"]),
-        "discounts": (marketing.top_discount_codes(orders), ["shop", "code"]),
-        "topCustomers": (customers.customer_ranking(orders), ["shop", "customer_id"]),
-        "referrals": (marketing.referral_rollup(orders), ["shop", "site"]),
-    }
-    for name, (df, keys) in merged.items():
-        written[name] = sinks.merge_into_versioned(spark, f"{root}/{name}", df, keys)
+    stored_revenue = read_table(spark, base_dir, "revenue_history").select("shop", "date", "revenue").distinct()
+    written["revenue"] = sinks.merge_into_versioned(
+        spark, f"{root}/revenue", revenue.daily_revenue(orders), ["shop", "date"], initial=stored_revenue)
     return _summary(spark, written)
