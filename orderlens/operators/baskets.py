@@ -89,16 +89,17 @@ def material_baskets(orders: DataFrame, materials: Sequence[str]) -> DataFrame:
     return out.select("shop", "id", _sorted_set(F.col("labels")).alias("items"))
 
 
-def category_baskets(orders: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def category_baskets(orders: DataFrame, keywords: Sequence[str], min_items: int = 0) -> DataFrame:
     """Orders touching more than one category keyword, as sorted keyword sets.
 
     Hits are counted with repeats over the basket's distinct titles before
     they are made distinct, so one title matching two keywords qualifies.
+    Baskets of fewer than ``min_items`` distinct titles are dropped.
     """
     hits = F.transform(title_items(F.col("line_items")), lambda t: all_matches(t, keywords))
     # As above, the explode keeps the filter from repeating the labels.
     out = orders.select("shop", "id", F.explode(F.array(hits)).alias("hits"))
-    out = out.where(F.aggregate("hits", F.lit(0), lambda acc, h: acc + F.size(h)) > 1)
+    out = out.where((F.size("hits") >= min_items) & (F.aggregate("hits", F.lit(0), lambda acc, h: acc + F.size(h)) > 1))
     return out.select("shop", "id", _sorted_set(F.flatten("hits")).alias("items"))
 
 

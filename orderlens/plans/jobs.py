@@ -384,6 +384,15 @@ def category_rules(spark: SparkSession, base_dir: str, min_support: float = CATE
     return rules.select("antecedent", "consequent", "support", "confidence", "lift")
 
 
+def multi_item_category_rules(spark: SparkSession, base_dir: str, min_items: int = 2, min_support: float = 0.05,
+                              min_confidence: float = 0.1) -> DataFrame:
+    """Category rules across all shops from orders of several different products, by confidence."""
+    found = baskets.category_baskets(read_orders(spark, base_dir), keywords(spark, base_dir, "multi"), min_items)
+    rules = itemsets.association_rules(itemsets.frequent_itemsets(_all_scope(found), min_support))
+    return itemsets.confidence_at_least(rules, min_confidence).select(
+        "antecedent", "consequent", "support", "confidence", "lift", "leverage", "conviction")
+
+
 def _product_itemsets(spark: SparkSession, base_dir: str, min_support: float) -> DataFrame:
     b = _all_scope(baskets.product_title_baskets(read_orders(spark, base_dir)))
     return itemsets.frequent_itemsets(b, min_support)

@@ -7,6 +7,9 @@ from fractions import Fraction
 import pytest
 
 from orderlens.operators import itemsets
+from orderlens.operators.prepare import LISTING_PHRASES
+from orderlens.plans import jobs
+from orderlens.sources.tables import read_orders
 
 
 def baskets_df(spark, baskets, shop="all"):
@@ -89,3 +92,23 @@ def test_scopes_of_different_sizes_and_odd_names(spark):
         got = {tuple(r["items"]): r["freq"] for r in found if r["shop"] == s}
         assert got == brute_force(bs, 0.05)
         assert all(r["baskets"] == sizes[s] for r in found if r["shop"] == s)
+
+
+def test_multi_item_category_rules_match_counts(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    words = jobs.keywords(spark, folder, "multi")
+    sets = []
+    for row in read_orders(spark, folder).select("line_items").collect():
+        titles = {i["title"].lower() for i in row["line_items"] or [] if i and i["title"] is not None}
+        titles = {t for t in titles if not any(p in t for p in LISTING_PHRASES)}
+        hits = [w for t in titles for w in words if w in t]
+        if len(titles) >= 2 and len(hits) > 1:
+            sets.append(frozenset(hits))
+    rules = jobs.multi_item_category_rules(spark, folder).collect()
+    assert rules
+    for r in rules:
+        a, b = set(r["antecedent"]), set(r["consequent"])
+        both, only_a, only_b = (sum(part <= s for s in sets) for part in (a | b, a, b))
+        assert both >= 0.05 * len(sets) and both >= 0.1 * only_a
+        assert abs(r["support"] - both / len(sets)) < 1e-12 and abs(r["confidence"] - both / only_a) < 1e-12
+        assert abs(r["lift"] - both * len(sets) / (only_a * only_b)) < 1e-9
