@@ -32,14 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """All documents, in an order that follows the target weights of their sources."""
-    return mixing.in_mixed_order(mixing.mix_sources(docs)).select(*docs.columns)
+    """All documents, in an order that follows the target weights of their sources; ``place`` keeps it for packing."""
+    return mixing.in_mixed_order(mixing.mix_sources(docs)).select(*docs.columns, "place")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token pieces of all documents with their places in training sequences."""
+    """Token pieces of all documents with their places in training sequences, which follow the mixed order."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return packing.pack_documents(docs, ranks)
+    return packing.pack_in_order(docs, ranks, mixing.mixed_order())
 
 
 STAGES = [

@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIOD = 1000
@@ -120,6 +120,11 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     return joined.select(*docs.columns, block.alias("block"), place.alias("place"))
 
 
+def mixed_order() -> list[Column]:
+    """Sort keys for the result of ``mix_sources``, shuffling the documents within a block."""
+    return [F.col("place"), F.xxhash64("doc_id"), F.col("doc_id")]
+
+
 def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """Sort the result of ``mix_sources`` over all its files, shuffling the documents within a block."""
-    return mixed.orderBy("place", F.xxhash64("doc_id"), "doc_id")
+    """Sort the result of ``mix_sources`` over all its files."""
+    return mixed.orderBy(*mixed_order())

@@ -7,6 +7,9 @@ patterns (which lengths share a sequence, and how many such sequences there
 are), so its cost depends on the sequence length and not on the corpus. The
 patterns are then joined back to the pieces by their rank among the pieces of
 equal length.
+
+Where the order of the documents matters, ``pack_in_order`` packs one stretch of
+them after the other in the same way, so that the sequences follow that order.
 """
 
 from __future__ import annotations
@@ -15,11 +18,12 @@ import base64
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storing import BROADCAST_ROWS, stored
@@ -27,6 +31,9 @@ from orderlens.llm.storing import BROADCAST_ROWS, stored
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Ids that are packed together where documents keep their order: about 4,000 sequences of 1,024.
+STRETCH_IDS = 1 << 22
+
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids array<int>, part int, nth long"
 
 
@@ -40,6 +47,32 @@ def byte_tokenizer(rank_file: str):
     return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def token_blocks(batches: Iterator[pa.RecordBatch], rank_file: str, end_id: int, least: int) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Lists of (``doc_id``, ids) in the order of the rows, each of ``least`` ids or little more; the last may be shorter."""
+    encode = byte_tokenizer(rank_file).encode_ordinary
+    waiting, size = [], 0
+    for rows in batches:
+        for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+            ids = encode(text.as_py() or "")
+            ids.append(end_id)
+            waiting.append((doc_id, np.array(ids, np.int32)))
+            size += len(ids)
+            if size >= least:
+                yield waiting
+                waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def cut_documents(docs: list[tuple[int, np.ndarray]], max_length: int) -> dict[str, np.ndarray | pa.Array]:
+    """Columns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` of the documents' pieces."""
+    rows = [(doc, at, min(max_length, len(ids) - at), len(ids))
+            for doc, ids in docs for at in range(0, len(ids), max_length)]
+    columns = dict(zip(("doc_id", "start", "length", "doc_tokens"), (np.array(c, np.int64) for c in zip(*rows))))
+    return columns | {"ids": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(columns["length"])), pa.int32()),
+                                                      pa.array(np.concatenate([ids for _, ids in docs])))}
+
+
 def token_pieces(docs: DataFrame, rank_file: str, max_length: int, end_id: int) -> DataFrame:
     """Tokenise every document and cut it into pieces of at most ``max_length`` ids.
 
@@ -47,37 +80,15 @@ def token_pieces(docs: DataFrame, rank_file: str, max_length: int, end_id: int)
     pieces of equal length. Both are only stable once the result is stored.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(rank_file).encode_ordinary
         part = TaskContext.get().partitionId()
         seen: Counter = Counter()
-
-        def batch(docs: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
-            rows = [(doc, at, min(max_length, len(ids) - at), len(ids))
-                    for doc, ids in docs for at in range(0, len(ids), max_length)]
-            doc_id, start, length, total = (np.array(c, np.int64) for c in zip(*rows))
-            nth = np.empty(len(rows), np.int64)
-            for i, n in enumerate(length.tolist()):
+        for block in token_blocks(batches, rank_file, end_id, 1_000_000):
+            pieces = cut_documents(block, max_length)
+            nth = np.empty(len(pieces["length"]), np.int64)
+            for i, n in enumerate(pieces["length"].tolist()):
                 nth[i] = seen[n]
                 seen[n] += 1
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()),
-                                             pa.array(np.concatenate([ids for _, ids in docs])))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(doc_id), pa.array(start), pa.array(length), pa.array(total), lists,
-                 pa.array(np.full(len(rows), part, np.int32)), pa.array(nth)],
-                ["doc_id", "start", "length", "doc_tokens", "ids", "part", "nth"])
-
-        for rows in batches:
-            waiting, size = [], 0
-            for doc_id, text in zip(rows.column(0).to_pylist(), rows.column(1)):
-                ids = encode(text.as_py() or "")
-                ids.append(end_id)
-                waiting.append((doc_id, np.array(ids, np.int32)))
-                size += len(ids)
-                if size > 1_000_000:
-                    yield batch(waiting)
-                    waiting, size = [], 0
-            if waiting:
-                yield batch(waiting)
+            yield pa.RecordBatch.from_pydict(pieces | {"part": np.full(len(nth), part, np.int32), "nth": nth})
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
@@ -151,6 +162,44 @@ def pack_documents(docs: DataFrame, rank_file: str, max_length: int = 1024, end_
         "doc_id", "start", "length", "doc_tokens", "ids", (F.col("first_sequence") + rank).alias("sequence_id"), "offset")
 
 
+def pack_stretch(lengths: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(sequence, offset) of every piece; sequences are numbered by their earliest piece."""
+    sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    by_length = np.argsort(lengths, kind="stable")
+    first = np.searchsorted(lengths[by_length], np.arange(max_length + 1))
+    for length, rank, n, number, at in pattern_slots(pack_lengths(Counter(lengths.tolist()), max_length)):
+        own = by_length[first[length] + rank:first[length] + rank + n]
+        sequence[own], offset[own] = np.arange(number, number + n), at
+    _, earliest = np.unique(sequence, return_index=True)
+    return np.argsort(np.argsort(earliest))[sequence], offset
+
+
+def pack_in_order(docs: DataFrame, rank_file: str, order: list[Column], max_length: int = 1024, end_id: int = 0) -> DataFrame:
+    """Like ``pack_documents``, with ``sequence_id`` following the order of the documents by the columns ``order``.
+
+    A sequence only holds pieces of one stretch of about ``STRETCH_IDS`` ids, so
+    any longer run of sequences has the same documents as that run of the order.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for block in token_blocks(batches, rank_file, end_id, STRETCH_IDS):
+            pieces = cut_documents(block, max_length)
+            sequence, offset = pack_stretch(pieces["length"], max_length)
+            rows = pa.RecordBatch.from_pydict(pieces | {
+                "part": np.full(len(sequence), part, np.int32), "nth": before + sequence, "offset": offset})
+            before += int(sequence.max()) + 1
+            for first in range(0, len(rows), 1000):
+                yield rows.slice(first, 1000)
+
+    packed = stored(docs.orderBy(*order).select("doc_id", "text").mapInArrow(pack, f"{PIECE_SCHEMA}, offset long"), "packed-pieces")
+    # One row per task reaches the driver.
+    sizes = sorted(packed.groupBy("part").agg(F.max("nth") + 1).collect())
+    firsts = docs.sparkSession.createDataFrame(
+        [(part, first) for (part, _), first in zip(sizes, accumulate((n for _, n in sizes), initial=0))], "part int, first long")
+    return packed.join(F.broadcast(firsts), "part").select(
+        "doc_id", "start", "length", "doc_tokens", "ids", (F.col("first") + F.col("nth")).alias("sequence_id"), "offset")
+
+
 def sequence_ids(pieces: DataFrame) -> DataFrame:
     """One row per packed sequence with its ids in order (``sequence_id``, ``ids``)."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orderlens.llm import chat, language_model, licences, mixing, near_duplicates, packing, ppm, quality_model, quality_rules, urls, vector_search
 
 #: A folder entry of the tokenizers used by the packing tests.
@@ -70,6 +71,24 @@ def test_packing_keeps_every_token_once(docs):
         assert at <= 64
 
 
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="needs the tokenizer files")
+def test_sequences_follow_the_mixed_order(spark, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_IDS", 20_000)
+    rng = random.Random(6)
+    # One source has short texts and the other long ones, so patterns of lengths would part them.
+    rows = [(i, words(rng, rng.randint(20, 60) if i % 4 else rng.randint(100, 250)), "en", f"s{i % 4 > 0}", 0) for i in range(1600)]
+    mixed = corpus_pipeline.mix_by_weight(spark, spark.createDataFrame(rows, DOCS), "").cache()
+    position = {r.doc_id: n for n, r in enumerate(mixed.collect())}
+    first, ids = {}, Counter()
+    for r in corpus_pipeline.pack_sequences(spark, mixed, "").collect():
+        first[r.sequence_id] = min(first.get(r.sequence_id, len(rows)), position[r.doc_id])
+        ids[r.doc_id] += r.length
+        assert position[r.doc_id] - first[r.sequence_id] < 400
+    assert len(ids) == len(rows)
+    assert sorted(first) == list(range(len(first)))
+    assert [first[n] for n in sorted(first)] == sorted(first.values())
+
+
 def test_lengths_are_packed_tightly():
     rng = random.Random(5)
     counts = Counter(rng.randint(1, 1023) for _ in range(5000))
