@@ -9,7 +9,7 @@ probability equal to their weighted Jaccard similarity. Only ranks up to a limit
 that fits the document's total weight are looked at, so an element costs one hash
 unless it is hit.
 
-Documents with equal signatures form one class at once. Classes that share a band
+Documents with equal weighted sets form one class at once. Classes that share a band
 of their signatures are compared on whole signatures, and close pairs are checked
 on the texts themselves. Links are then followed to connected groups.
 """
@@ -34,8 +34,8 @@ BANDS = COORDINATES // BAND_ROWS
 
 #: Members of a band compared at once; larger bands are compared tile by tile.
 TILE = 2048
-#: Agreement of signatures from which a pair is checked, or is certain.
-MAYBE, CERTAIN = 0.62, 0.93
+#: Agreement of signatures from which a pair is checked.
+MAYBE = 0.62
 
 _UNIT = 2.0 ** -64
 _ELEMENT_BITS = np.uint64(50)
@@ -100,17 +100,21 @@ def dart_signatures(doc: np.ndarray, element: np.ndarray, weight: np.ndarray, do
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``signature`` (digest of the whole signature), ``marks`` (a byte per coordinate) and ``bands``."""
+    """``doc_id``, ``signature`` (digest of the weighted set), ``marks`` (a byte per coordinate) and ``bands``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             texts, ids = as_bytes(rows["text"]), rows["doc_id"]
             for first, last in text_blocks(texts):
-                found = dart_signatures(*weighted_shingles(WordBlock(texts[first:last])), last - first)
+                doc, element, weight = weighted_shingles(WordBlock(texts[first:last]))
+                found = dart_signatures(doc, element, weight, last - first)
+                # Different texts may have equal signatures, so the digest also covers a sum over the whole set.
+                whole = np.zeros(last - first, np.uint64)
+                np.add.at(whole, doc, mix64(element + (weight.astype(np.uint64) << _ELEMENT_BITS)))
                 bands = np.zeros((last - first, BANDS), np.uint64)
                 for row in range(BAND_ROWS):
                     bands = mix64(bands + found[:, row::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays([
-                    ids[first:last], pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
+                    ids[first:last], pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in np.column_stack([found, whole])], pa.binary()),
                     pa.array([s.tobytes() for s in (found >> np.uint64(7)).astype(np.uint8)], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel())),
                 ], ["doc_id", "signature", "marks", "bands"])
@@ -232,14 +236,14 @@ def text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def similar_links(docs: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
-    """Stored ``candidates`` whose texts are similar enough; nearly equal signatures need no look at the texts."""
-    doubtful = candidates.where(F.col("share") < CERTAIN).select("a", "b")
-    ids = stored(doubtful.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
+    """Stored ``candidates`` whose texts are similar enough."""
+    pairs = candidates.select("a", "b")
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
     texts = stored(docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
-    pairs = (doubtful.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    checked = pairs.select("a", "b", F.arrow_udf(text_similarity, "double")("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= least)
-    return candidates.where(F.col("share") >= CERTAIN).select("a", "b").union(checked.select("a", "b"))
+    checked = pairs.select("a", "b", F.arrow_udf(text_similarity, "double")("text_a", "text_b").alias("similarity"))
+    return checked.where(F.col("similarity") >= least).select("a", "b")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

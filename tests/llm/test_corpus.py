@@ -160,6 +160,14 @@ def test_near_duplicates_match_exact_similarities(docs):
     assert sorted(r.doc_id for r in near_duplicates.keep_one_of_each(docs, groups).collect()) == sorted(set(group.values()))
 
 
+def test_equal_signatures_do_not_link_different_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "dart_signatures", lambda doc, element, weight, documents: np.ones((documents, 64), np.uint64))
+    rng = random.Random(7)
+    texts = [words(rng, 50) for _ in range(3)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate([*texts, texts[1]])), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.group_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 1)]
+
+
 def test_long_chains_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.group_id for r in near_duplicates.connected_groups(links).collect()}
