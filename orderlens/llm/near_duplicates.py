@@ -11,7 +11,9 @@ unless it is hit.
 
 Documents with equal weighted sets form one class at once. Classes that share a band
 of their signatures are compared on whole signatures, and close pairs are checked
-on the texts themselves. Links are then followed to connected groups.
+on the texts themselves. Links are then followed to connected groups. In large bands
+the closest partners of every member are checked first; further partners follow in
+rounds, as long as they are in different groups.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ BANDS = COORDINATES // BAND_ROWS
 TILE = 2048
 #: Agreement of signatures from which a pair is checked.
 MAYBE = 0.62
+#: In bands of up to so many members all close pairs are checked at once.
+SMALL_BAND = 8
+#: Closest partners of a member that are checked at first, and how many times more in each further round.
+PARTNERS, MORE = 3, 8
 
 _UNIT = 2.0 ** -64
 _ELEMENT_BITS = np.uint64(50)
@@ -135,21 +141,23 @@ def close_pairs(a: np.ndarray, b: np.ndarray, same: bool, least: float = MAYBE)
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(shares)
 
 
-def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, partners: int = 3) -> np.ndarray:
-    """Positions of the pairs that are worth checking: enough to connect all that agree, best pairs first.
+def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, first: int = 0, last: int = PARTNERS) -> np.ndarray:
+    """Positions of the pairs to check in one round, best pairs first.
 
-    A spanning forest of the closest pairs keeps everything connected, and the
-    closest ``partners`` of every member stand by if the texts turn a pair down.
+    These are the partners of every member from the ``first`` up to the ``last``
+    (exclusive) in order of closeness. The first round adds a spanning forest of
+    the closest pairs, which is enough to connect all if the texts confirm them.
     """
     order = np.argsort(-share, kind="stable")
     i, j = i[order], j[order]
-    keep = np.zeros(len(order), bool)
     both, pair = np.concatenate([i, j]), np.tile(np.arange(len(order)), 2)
     by_member = np.lexsort((pair, both))
     starts = np.searchsorted(both[by_member], np.arange(size))
-    keep[pair[by_member[np.arange(len(both)) - starts[both[by_member]] < partners]]] = True
+    level = np.full(len(order), size)
+    np.minimum.at(level, pair[by_member], np.arange(len(both)) - starts[both[by_member]])
+    keep = (level >= first) & (level < last)
     tree = np.arange(size)
-    while len(apart := np.flatnonzero(tree[i] != tree[j])):
+    while not first and len(apart := np.flatnonzero(tree[i] != tree[j])):
         _, best = np.unique(np.concatenate([tree[i[apart]], tree[j[apart]]]), return_index=True)
         for n in np.unique(apart[best % len(apart)]).tolist():
             keep[n] = True
@@ -159,31 +167,37 @@ def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, pa
     return order[keep]
 
 
-def _run_pairs(ids: np.ndarray, marks: np.ndarray, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Close pairs among the members of one band, or between the two tiles given."""
-    first = tiles == tiles[0]
-    if first.all():
+def _run_pairs(ids: np.ndarray, marks: np.ndarray, tiles: np.ndarray, groups: np.ndarray,
+               first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """Close pairs of different groups among the members of one band, or between the two tiles given."""
+    one = tiles == tiles[0]
+    if one.all():
         i, j, share = close_pairs(marks, marks, True)
     else:
-        a, b = np.flatnonzero(first), np.flatnonzero(~first)
+        a, b = np.flatnonzero(one), np.flatnonzero(~one)
         i, j, share = close_pairs(marks[a], marks[b], False)
         i, j = a[i], b[j]
-    if len(ids) > 8 and len(i):
-        keep = linking_pairs(i, j, share, len(ids))
-        i, j, share = i[keep], j[keep], share[keep]
-    return ids[i], ids[j], share
+    if len(ids) > SMALL_BAND and len(i):
+        keep = linking_pairs(i, j, share, len(ids), first, last)
+        i, j = i[keep], j[keep]
+    apart = groups[i] != groups[j]
+    return ids[i[apart]], ids[j[apart]]
 
 
-def candidate_links(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes (``doc_id``, ``marks``, ``bands``) that share a band and agree enough, with ``share``."""
-    members = classes.select("doc_id", "marks", F.explode("bands").alias("band"))
-    crowded = stored(members.groupBy("band").count().where(F.col("count") > TILE), "crowded-bands")
+def candidate_links(classes: DataFrame, bands: DataFrame, first: int = 0, last: int = PARTNERS) -> DataFrame:
+    """Pairs ``a`` < ``b`` of classes that share a band, agree enough and are in different groups.
+
+    ``classes`` has ``doc_id``, ``marks``, ``bands`` and ``group_id``. The stored
+    table ``bands`` (``band``, ``count``) has the crowded bands in the first round
+    and all bands to look at in later ones.
+    """
+    members = classes.select("doc_id", "marks", "group_id", F.explode("bands").alias("band"))
     tiles = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1))
     # A crowded band is compared tile by tile: each pair of tiles is a run of its own.
-    placed = (members.join(small_side(crowded), "band", "left").withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+    placed = (members.join(small_side(bands), "band", "inner" if first else "left").withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
               .withColumn("other", F.explode(F.when(tiles > 1, F.sequence(F.lit(0), tiles.cast("int") - 1)).otherwise(F.array(F.lit(0)))))
               .select(F.when(tiles > 1, F.xxhash64("band", F.least("tile", "other"), F.greatest("tile", "other")))
-                      .otherwise(F.col("band")).alias("run"), "doc_id", "marks", "tile"))
+                      .otherwise(F.col("band")).alias("run"), "doc_id", "marks", "group_id", "tile"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -198,21 +212,21 @@ def candidate_links(classes: DataFrame) -> DataFrame:
             held = rows.slice(done)
             bounds = np.append(starts[starts < done], done)
             sizes = np.diff(bounds)
-            ids, tile = rows["doc_id"].to_numpy(), rows["tile"].to_numpy()
+            ids, tile, group = (rows[c].to_numpy() for c in ("doc_id", "tile", "group_id"))
             marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), COORDINATES)
             twos = bounds[:-1][sizes == 2]
             share = (marks[twos] == marks[twos + 1]).mean(1, dtype=np.float32)
-            near = share >= MAYBE
-            found = [(ids[twos[near]], ids[twos[near] + 1], share[near])]
+            near = (share >= MAYBE) & (group[twos] != group[twos + 1])
+            found = [(ids[twos[near]], ids[twos[near] + 1])]
             for n in np.flatnonzero(sizes > 2).tolist():
                 part = slice(bounds[n], bounds[n + 1])
-                found.append(_run_pairs(ids[part], marks[part], tile[part]))
-            a, b, share = (np.concatenate(c) for c in zip(*found))
+                found.append(_run_pairs(ids[part], marks[part], tile[part], group[part], first, last))
+            a, b = (np.concatenate(c) for c in zip(*found))
             if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(share)], ["a", "b", "share"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return (placed.repartition("run").sortWithinPartitions("run").mapInArrow(compare, "a long, b long, share float")
-            .where("a < b").groupBy("a", "b").agg(F.max("share").alias("share")))
+    return (placed.repartition("run").sortWithinPartitions("run").mapInArrow(compare, "a long, b long")
+            .where("a < b").distinct())
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -235,15 +249,44 @@ def text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.concatenate(found))
 
 
-def similar_links(docs: DataFrame, candidates: DataFrame, least: float) -> DataFrame:
-    """Stored ``candidates`` whose texts are similar enough."""
-    pairs = candidates.select("a", "b")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
+def compared_links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Stored ``candidates`` with the ``similarity`` of their texts."""
+    ids = stored(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
     texts = stored(docs.select("doc_id", "text").join(small_side(ids), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "compared-texts")
-    pairs = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = (candidates.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    checked = pairs.select("a", "b", F.arrow_udf(text_similarity, "double")("text_a", "text_b").alias("similarity"))
-    return checked.where(F.col("similarity") >= least).select("a", "b")
+    return pairs.select("a", "b", F.arrow_udf(text_similarity, "double")("text_a", "text_b").alias("similarity"))
+
+
+def linked_groups(docs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``group_id`` of all classes with a similar one.
+
+    Ends when every close pair of classes is inside one group or turned down by its texts.
+    """
+    sizes = stored(classes.select(F.explode("bands").alias("band")).groupBy("band").count().where(F.col("count") > SMALL_BAND), "large-bands")
+    bands, first, last = stored(sizes.where(F.col("count") > TILE), "crowded-bands"), 0, PARTNERS
+    grouped, groups, refused = classes.withColumn("group_id", F.col("doc_id")), None, None
+    while True:
+        candidates = candidate_links(grouped, bands, first, last)
+        candidates = stored(candidates.join(refused, ["a", "b"], "left_anti") if refused else candidates, "candidate-links")
+        if groups is None or not candidates.isEmpty():
+            compared = stored(compared_links(docs, candidates), "compared-links")
+            links, turned_down = compared.where(F.col("similarity") >= least).select("a", "b"), compared.where(F.col("similarity") < least).select("a", "b")
+            refused = refused.union(turned_down) if refused else turned_down
+            if groups is None or not links.isEmpty():
+                known = groups.select(F.col("node").alias("a"), F.col("group_id").alias("b")) if groups else links.limit(0)
+                groups = stored(connected_groups(known.union(links)), "groups")
+                grouped = classes.join(small_side(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
+                    "group_id", F.coalesce("group_id", "doc_id"))
+        first, last = last, last * MORE
+        # A run has two tiles at most, so no member has more partners than that; tiles vary a little in size.
+        if first > 4 * TILE:
+            return groups
+        members = grouped.select("group_id", F.explode("bands").alias("band")).join(small_side(sizes.where(F.col("count") > first)), "band")
+        bands = stored(members.groupBy("band", "count").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most"))
+                       .where("least < most").select("band", "count"), "open-bands")
+        if bands.isEmpty():
+            return groups
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -281,8 +324,7 @@ def near_duplicate_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     signed = stored(sign_documents(docs), "signatures")
     classes = stored(signed.groupBy("signature").agg(
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"), F.first("bands").alias("bands")), "signature-classes")
-    candidates = stored(candidate_links(classes), "candidate-links")
-    groups = stored(connected_groups(similar_links(docs, candidates, least)), "groups")
+    groups = linked_groups(docs, classes, least)
     named = stored(classes.select("signature", F.col("doc_id").alias("node")).join(small_side(groups), "node", "left")
                    .select("signature", F.coalesce("group_id", "node").alias("group_id")), "class-groups")
     return signed.select("doc_id", "signature").join(small_side(named), "signature").select("doc_id", "group_id")

@@ -168,6 +168,36 @@ def test_equal_signatures_do_not_link_different_texts(spark, monkeypatch):
     assert sorted((r.doc_id, r.group_id) for r in found.collect()) == [(0, 0), (1, 1), (2, 2), (3, 1)]
 
 
+def template_page(rng, template, similarity):
+    """The template with single words changed until five-word runs are left for about ``similarity`` between two such pages."""
+    page = list(template)
+    shared = 2 * similarity / (1 + similarity)
+    for at in rng.sample(range(0, len(page) - 5, 5), round(len(page) * (1 - shared) / 10)):
+        page[at + 2] = f"x{rng.getrandbits(40)}"
+    return " ".join(page)
+
+
+def test_groups_of_template_pages_are_exact(spark):
+    rng = random.Random(9)
+    template = words(rng, 600).split()
+    texts = [template_page(rng, template, 0.75) for _ in range(150)]
+    for n in range(0, 40, 2):  # each with an edited copy a little above the limit
+        own = texts[n].split()
+        for at in range(10, 10 + 12 * 25, 25):
+            own[at] = f"y{rng.getrandbits(40)}"
+        texts[n + 1] = " ".join(own)
+    runs = [Counter(tuple(own[i:i + 5]) for i in range(len(own) - 4)) for own in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in group[:]:
+        for b in range(a):
+            both = sum((runs[a] & runs[b]).values())
+            if both >= 0.8 * (runs[a].total() + runs[b].total() - both):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert 20 < len(set(group)) < 150
+    assert [r.group_id for r in found.orderBy("doc_id").collect()] == group
+
+
 def test_long_chains_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.group_id for r in near_duplicates.connected_groups(links).collect()}
