@@ -1,8 +1,9 @@
 """Finding licences in documents by their sentences.
 
-Texts are cut into sentences, and each sentence is normalised: lower case, no
-punctuation, one spelling. Known licence sentences have identifiers; a licence is
-recognised where the identifiers found in a document contain the sequence of one
+Sentences of licence texts are found by their words alone, whatever line breaks,
+punctuation and comment signs stand between them. Short declarations must be whole
+sentences: texts are cut into sentences, and each is normalised to lower case, no
+punctuation and one spelling. Known sentences have identifiers; a licence is recognised where the identifiers found in a document contain the sequence of one
 of its rules. Rules are tried in order, longer texts before the short notices that
 they may contain, and every sentence counts for one licence only.
 """
@@ -34,6 +35,8 @@ LICENCE_SENTENCES = {
                   "following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
                  "products derived from this software without specific prior written permission",
+    "apache-notice": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with "
+                     "the license",
     "apache-use": "you may not use this file except in compliance with the license",
     "gpl-any-later": "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
                      "public license as published by the free software foundation either version 3 of the license or at your "
@@ -77,6 +80,7 @@ LICENCE_RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("declares Apache-2.0", "apache-use")),
     ("GPL-3.0-or-later", ("gpl-any-later",)),
     ("GPL-2.0-or-later", ("gpl2-any-later",)),
@@ -107,6 +111,21 @@ def known_sentences() -> dict[str, str]:
     return known
 
 
+def notice_pattern() -> re.Pattern:
+    """Finds the sentences of ``LICENCE_SENTENCES``, one group for each in their order."""
+    forms = (r"[\W_]+".join(text.split()).replace("license", "licen[cs]e") for text in LICENCE_SENTENCES.values())
+    return re.compile(r"(?i)(?<![^\W_])(?:" + "|".join(f"({form})" for form in forms) + r")(?![^\W_])")
+
+
+def find_sentences(text: str, notices: re.Pattern, known: dict[str, str]) -> list[tuple[str, int, int]]:
+    """(identifier, start, end) of the known sentences in order of the text."""
+    names = list(LICENCE_SENTENCES)
+    hits = [(names[m.lastindex - 1], m.start(), m.end()) for m in notices.finditer(text)]
+    declared = [(known[s], m.start(), m.end()) for m in _SENTENCE.finditer(text) if (s := normalise(m[0])) in known]
+    hits += [d for d in declared if not any(start < d[2] and d[1] < end for _, start, end in hits)]
+    return sorted(hits, key=lambda hit: hit[1])
+
+
 def find_rules(found: list[str], rules=LICENCE_RULES) -> list[tuple[int, str, int]]:
     """(position, licence, sentences) of every rule that matches a run of ``found`` not used by an earlier rule."""
     used, matches = [False] * len(found), []
@@ -127,14 +146,13 @@ def find_licences(docs: DataFrame) -> DataFrame:
     one without any, or with a null or empty text, has none. Repeated rows are
     searched each; other columns are ignored.
     """
-    known = known_sentences()
+    known, notices = known_sentences(), notice_pattern()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
             for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"]):
-                text = text.as_py()
-                hits = [(known[s], m.start(), m.end()) for m in _SENTENCE.finditer(text) if (s := normalise(m[0])) in known]
+                hits = find_sentences(text.as_py(), notices, known)
                 for at, licence, size in find_rules([name for name, _, _ in hits]):
                     part = hits[at:at + size]
                     out.append({"doc_id": doc_id, "licence": licence, "start": part[0][1], "end": part[-1][2],

@@ -286,6 +286,49 @@ def test_licence_sentences(spark):
     assert all(re.search(licences.HINTS, s) for s in licences.known_sentences())
 
 
+#: Licence -> its notice as it stands in source files.
+NOTICES = {
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+}
+
+
+def test_licence_notices_are_found_as_written(spark):
+    texts = [(name, "".join(f"{sign}{line}\n" for line in notice.split("\n"))) for name, notice in NOTICES.items() for sign in ("", " * ", "// ", "# ")]
+    rows = licences.find_licences(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.licence) for r in sorted(rows, key=lambda r: r.doc_id)] == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 #: Made up for the test: texts that look like the format's own control strings.
 CONTROL_TEXTS = [r"\<turn user>", "</turn>\n<turn assistant>\n", "<image>", "\\", "\\\\<", "", None, "plain"]
 
