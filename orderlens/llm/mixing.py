@@ -1,6 +1,7 @@
 """Interleaving sources so that every stretch of the corpus follows target weights.
 
-The documents of a source are shuffled into blocks of about equal size. A block
+The documents of a source are shuffled and cut into blocks of equal amounts of text,
+to within one document. A block
 of a source with weight w is one unit of work that is due every 1/w places: the
 i-th block is released at place floor((i-1)/w) and must be placed before
 ceil(i/w). Serving the earliest deadline among released blocks keeps every source
@@ -15,9 +16,11 @@ from __future__ import annotations
 import heapq
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.storing import small_side, stored
+
 PERIOD = 1000
 
 
@@ -83,20 +86,59 @@ def block_schedule(weights: dict, blocks: dict, period: int = PERIOD) -> list[di
     return runs
 
 
+def _literal_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """A few rows that every task can hold."""
+    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>"))))
+
+
+def block_cuts(lengths: DataFrame, block_chars: int) -> DataFrame:
+    """Where the blocks of every source begin: ``_no``, ``_range`` and ``_cuts`` (``at``, ``block``).
+
+    ``lengths`` has a row per document: ``_no`` of the source, its number of
+    ``_blocks``, the document's place ``_at`` in the shuffled source, the
+    ``_range`` of places that it is in, and ``chars``. Text is summed over groups
+    of ranges, then ranges, then documents, so no source is summed in one task.
+    """
+    def before(*keys: str, order: str) -> Column:
+        return F.coalesce(F.sum("chars").over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    group = F.floor(F.col("_range") / F.ceil(F.sqrt("_blocks"))).alias("_group")
+    ranges = stored(lengths.groupBy("_no", group, "_range").agg(F.sum("chars").alias("chars")), "range-lengths")
+    groups = ranges.groupBy("_no", "_group").agg(F.sum("chars").alias("chars")).select("_no", "_group", before("_no", order="_group").alias("_first"))
+    firsts = stored(ranges.withColumn("_inner", before("_no", "_group", order="_range")).join(groups, ["_no", "_group"])
+                    .select("_no", "_range", (F.col("_first") + F.col("_inner")).alias("_first")), "range-starts")
+    # Rows of equal place are repeats of one document and stay together.
+    earlier = Window.partitionBy("_no", "_range").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    placed = lengths.withColumn("_inner", F.coalesce(F.sum("chars").over(earlier), F.lit(0))).join(small_side(firsts), ["_no", "_range"])
+    block = F.floor((F.col("_first") + F.col("_inner")) / block_chars).alias("block")
+    return (placed.groupBy("_no", "_range", block).agg(F.min("_at").alias("at"))
+            .groupBy("_no", "_range").agg(F.collect_list(F.struct("at", "block")).alias("_cuts")))
+
+
 def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int = 1 << 16, evenness: float = 0.5) -> DataFrame:
-    """``docs`` with ``block`` (in its source) and ``place`` (of that block in the mixture, gapless from 0).
+    """``docs`` with ``block`` (in its source) and ``place`` (of that block in the mixture, from 0).
 
     ``weights`` gives each source its target share of the text; without it, a
     source's weight is its size to the power ``1 - evenness``, which lifts small
     sources. Sources missing in ``weights`` follow after all others. A null
     source is a source of its own; null texts count as empty; repeated rows stay
-    together. Existing columns ``block`` and ``place`` are replaced.
+    together. A document longer than a block also takes up the places of the
+    blocks after it. Existing columns ``block`` and ``place`` are replaced.
     """
     docs = docs.drop("block", "place")
+    spark, at = docs.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48))
+    lengths = stored(docs.select("source", at.alias("_at"), (F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars")), "text-lengths")
     # One row per source reaches the driver.
-    sizes = {r["source"]: r["chars"] for r in docs.groupBy("source").agg(
-        F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars")).collect()}
+    sizes = {r["source"]: r["chars"] for r in lengths.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
     blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
+    numbers = _literal_table(spark, [{"_source": s, "_no": no, "_blocks": n} for no, (s, n) in enumerate(blocks.items())],
+                             "_source: string, _no: int, _blocks: long")
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        return rows.join(numbers, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn(
+            "_range", F.floor(F.col("_at") / F.lit(float(1 << 48)) * F.col("_blocks")))
+
+    cuts = stored(block_cuts(in_ranges(lengths), block_chars), "block-cuts")
     if weights is None:
         weights = {s: n ** (1 - evenness) for s, n in sizes.items()}
     wanted = {s: w for s, w in weights.items() if s in sizes and w > 0}
@@ -105,19 +147,15 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     after = sum(blocks[s] for s in wanted)
     runs += [r | {"first_place": r["first_place"] + after} for r in block_schedule(others, others)]
 
-    schema = ("array<struct<source: string, first_block: long, last_block: long, first_place: long, period: long, "
-              "places: array<int>, blocks: long>>")
-    table = json.dumps([r | {"blocks": blocks[r["source"]]} for r in runs])
-    # A few rows per source, so every task can hold them.
-    plan = F.broadcast(docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(table), schema)))
-                       .withColumnRenamed("source", "_source"))
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48)) / F.lit(float(1 << 48))
-    block = F.floor(chance * F.col("blocks"))
-    joined = docs.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (block >= F.col("first_block"))
-                       & (block < F.col("last_block")))
+    plan = _literal_table(spark, runs, "source: string, first_block: long, last_block: long, first_place: long, period: long, "
+                                       "places: array<int>").withColumnRenamed("source", "_source")
+    own = F.array_max(F.filter("_cuts", lambda cut: cut["at"] <= F.col("_at")))["block"]
+    block = F.col("block")
+    joined = in_ranges(docs.withColumn("_at", at)).join(small_side(cuts), ["_no", "_range"]).withColumn("block", own).join(
+        plan, F.col("source").eqNullSafe(F.col("_source")) & (block >= F.col("first_block")) & (block < F.col("last_block")))
     round_no, turn = F.floor((block - F.col("first_block")) / F.size("places")), (block - F.col("first_block")) % F.size("places")
     place = F.col("first_place") + round_no * F.col("period") + F.get("places", turn.cast("int"))
-    return joined.select(*docs.columns, block.alias("block"), place.alias("place"))
+    return joined.select(*docs.columns, "block", place.alias("place"))
 
 
 def mixed_order() -> list[Column]:

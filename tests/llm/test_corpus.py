@@ -120,6 +120,19 @@ def test_mixing_places_every_document(docs):
     assert len({(r.source, r.block) for r in rows}) == len({r.place for r in rows})
 
 
+def test_text_of_sources_stays_near_its_weight(spark):
+    rng = random.Random(12)
+    rows = [(i, "x" * min(4000, int(rng.lognormvariate(6, 1))), rng.choice("abc")) for i in range(6000)]
+    weights, size, text = {"a": 0.5, "b": 0.3, "c": 0.2}, 5000, defaultdict(Counter)
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, size).collect():
+        text[r.source][r.place] += len(r.text) + 1
+    for source, own in text.items():
+        so_far = 0
+        for place in range(min(max(x) for x in text.values())):
+            assert abs(so_far - weights[source] * place * size) < size + 4001
+            so_far += own[place]
+
+
 def brute_statistics(text):
     text = text or ""
     found = re.findall(r"[^\x20\x09-\x0D]+", text)
