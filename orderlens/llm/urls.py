@@ -24,6 +24,13 @@ URL_RULES = (
     ("block", "net", "/fr/"),
 )
 
+#: Suffixes of two labels under which anyone can register a domain; all others have one label.
+PUBLIC_SUFFIXES = (
+    *(f"{kind}.{country}" for country in ("uk", "au", "nz", "za", "jp", "kr", "in", "br", "cn", "tw", "hk", "sg", "my", "id", "th", "tr", "mx", "ar", "il")
+      for kind in ("co", "com", "org", "net", "edu", "gov", "ac", "ne", "or", "go")),
+    "github.io", "gitlab.io", "blogspot.com", "wordpress.com", "netlify.app", "vercel.app", "pages.dev", "herokuapp.com",
+)
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -70,9 +77,14 @@ def host_reputations(outcomes: DataFrame) -> DataFrame:
     beta distribution). A host with unknown outcomes only gets its parents' mean.
     """
     labels = F.split("host", r"\.")
+
+    def last_labels(n: Column) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+
+    size = F.when(last_labels(F.lit(2)).isin(*PUBLIC_SUFFIXES), 2).otherwise(1)
     hosts = stored(
         outcomes.groupBy("host").agg(F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n"))
-        .withColumns({"suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), 2), "."),
+        .withColumns({"suffix": last_labels(size), "domain": last_labels(size + 1),
                       "root": F.lit("")}), "host-outcomes")
 
     def level(*keys: str) -> DataFrame:

@@ -272,6 +272,12 @@ def test_url_rules_and_hosts(spark):
     assert (found["http://bad.org/1"].verdict, found["http://good.org/1"].verdict) == ("block", "allow")
 
 
+def test_sites_under_a_public_suffix_are_judged_apart(spark):
+    rows = [("a.good.co.uk", 1)] * 50 + [("a.bad.co.uk", 0)] * 50 + [("b.good.co.uk", None), ("b.bad.co.uk", None)]
+    mean = {r.host: r["mean"] for r in urls.host_reputations(spark.createDataFrame(rows, "host string, good int")).collect()}
+    assert mean["b.good.co.uk"] > 0.8 and mean["b.bad.co.uk"] < 0.2
+
+
 def test_searches_find_most_of_the_nearest(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(1500, 8)).astype(np.float32)
