@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import language_model, licences, mixing, packing, quality_model, quality_rules, urls, vector_search
+from orderlens.llm import (contamination, language_model, lexical_search, licences, mixing, packing, quality_model, quality_rules, urls, vector_search,
+                           whitening)
 from orderlens.llm.near_duplicates import near_duplicate_groups
 from orderlens.sources.tables import read_table
 
@@ -97,3 +98,21 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every licence found in the documents, with its place in the text."""
     return licences.find_licences(read_table(spark, base_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and a digest of those items' ids."""
+    found = contamination.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    hit = contamination.covered_words(F.col("spans"))
+    return found.select("doc_id", F.col("n_words").cast("long"), hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding."""
+    return whitening.whiten_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 documents that match every benchmark item best by its words."""
+    return lexical_search.rank_documents(read_table(spark, base_dir, "benchmark"), read_table(spark, base_dir, "documents"))

@@ -55,12 +55,13 @@ class WordBlock:
 
     ``hashes`` holds one 64-bit hash per word, ``doc`` the word's document
     (counted from 0 in the block) and ``bounds`` the first word of each
-    document, with the total at the end.
+    document, with the total at the end. ``space`` tells for every byte whether it
+    separates words.
     """
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], space: np.ndarray = SPACE):
         data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", np.uint8)
-        space = SPACE[data]
+        space = space[data]
         starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
         ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
         text_starts = np.cumsum([1, *(len(t) + 1 for t in texts)])
