@@ -31,7 +31,7 @@ SEPARATORS = np.array([not (chr(b).isalnum() or b > 0x7F) for b in range(256)])
 #: Postings per block.
 BLOCK = 128
 #: Largest shard, in documents and in bytes of text. Places in a shard take 16 bits.
-SHARD_DOCS, SHARD_BYTES = 1 << 16, 32 << 20
+SHARD_DOCS, SHARD_BYTES = 1 << 16, 16 << 20
 #: Query terms that are searched in one pass over the index.
 PASS_TERMS = 1_000_000
 
