@@ -152,23 +152,6 @@ def customer_profile(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_contacts(orders: DataFrame) -> DataFrame:
-    """Per scope and customer: id, time, name and email of the latest order (ties to the higher id).
-
-    The latest order is the maximum of a (created_at, id, name, email) struct,
-    a mergeable aggregate, so the hot buyer account is combined map-side.
-    """
-    rows = customer_orders(orders).select(
-        "shop", "customer_id", "created_at", "id",
-        F.col("shipping_address.first_name").alias("name"), F.col("customer.email").alias("email"),
-    )
-    last = scoped_agg(rows, ["customer_id"], F.max(F.struct("created_at", "id", "name", "email")).alias("last"))
-    return last.select(
-        "shop", "customer_id", F.col("last.created_at").alias("last_order_at"),
-        F.col("last.id").alias("last_order_id"), F.col("last.name").alias("name"), F.col("last.email").alias("email"),
-    )
-
-
 def customer_recency(orders: DataFrame) -> DataFrame:
     """Whole days from each customer's last order to the scope's last order."""
     return customer_summary(orders).select("shop", "customer_id", "last_order_at", "recency")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.ranking import weighted_values_at_ranks
+from orderlens.operators.ranking import values_at_ranks
 from orderlens.schema import MONEY_COLUMNS
 from orderlens.scopes import scoped_agg
+from orderlens.sources.tables import stored
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -15,25 +18,21 @@ QUARTILES = (0.25, 0.5, 0.75)
 def exact_quantiles(orders: DataFrame, columns, quantiles=QUARTILES) -> dict[tuple[str, float], float]:
     """Exact quantiles with linear interpolation between the closest ranks.
 
-    Values are reduced to (column, amount, count) rows and the needed ranks
-    are found with a distributed rank, so no task holds all amounts of a
-    column. Returns {(column, q): value}; columns without values are absent.
+    Amounts are counted per value, and the needed ranks are found by narrowing
+    ranges of values. Returns {(column, q): value}; columns without values are absent.
     """
     stacked = orders.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns
-    ])).alias("cv")).select("cv.column", "cv.value").where(F.col("value").isNotNull())
-    hist = stacked.groupBy("column", "value").agg(F.count(F.lit(1)).alias("weight"))
-    sizes = {r["column"]: r["n"] for r in hist.groupBy("column").agg(F.sum("weight").alias("n")).collect()}
+        F.struct(F.lit(c).alias("key"), (F.col(c) * 100).cast("long").alias("value")) for c in columns
+    ])).alias("cv")).select("cv.key", "cv.value").where(F.col("value").isNotNull())
+    counted = stored(stacked.groupBy("key", "value").agg(F.count(F.lit(1)).alias("weight")), "amount-counts")
+    sizes = {r["key"]: r["n"] for r in counted.groupBy("key").agg(F.sum("weight").alias("n")).collect()}
     spots = {c: {q: (n - 1) * q for q in quantiles} for c, n in sizes.items()}
-    targets = {(c,): sorted({int(h // 1) for h in hs.values()} | {int(-(-h // 1)) for h in hs.values()})
-               for c, hs in spots.items()}
-    picked = weighted_values_at_ranks(hist, ["column"], "value", "weight", targets)
+    picked = values_at_ranks(counted, {c: sorted({f(h) for h in hs.values() for f in (math.floor, math.ceil)}) for c, hs in spots.items()})
     out = {}
     for c, hs in spots.items():
         for q, h in hs.items():
-            lo, hi = int(h // 1), int(-(-h // 1))
-            a, b = picked[(c,)][lo], picked[(c,)][hi]
-            out[(c, q)] = a + (h - lo) * (b - a)
+            low, high = (picked[c, f(h)] / 100 for f in (math.floor, math.ceil))
+            out[c, q] = low + (h - math.floor(h)) * (high - low)
     return out
 
 

@@ -19,109 +19,33 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def values_at_positions(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                        targets: dict[tuple, Sequence[int]]) -> dict[tuple, list]:
-    """The values at given 0-based positions of each group's ascending value order.
-
-    ``df`` holds distinct (group, value) rows; ``targets`` maps a group key
-    tuple to the positions wanted. No group is gathered into one task: rows
-    are range-partitioned on (group, value) and sorted within partitions, a
-    row's offset inside its partition comes from ``monotonically_increasing_id``,
-    and the per-partition block sizes (one row per partition and group) are
-    enough to turn a position into (partition, offset). Only the block table
-    and the picked values reach the driver.
-    """
-    group_cols = list(group_cols)
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(parts, *group_cols, value_col).sortWithinPartitions(*group_cols, value_col)
-    tagged = ordered.select(
-        *group_cols, value_col, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
-    ).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)).persist()
-    try:
-        blocks = tagged.groupBy("_part", *group_cols).agg(
-            F.min("_local").alias("first"), F.count(F.lit(1)).alias("cnt")
-        ).collect()
-        by_group: dict[tuple, list] = {}
-        for b in blocks:
-            by_group.setdefault(tuple(b[c] for c in group_cols), []).append((b["_part"], b["first"], b["cnt"]))
-        wanted = set()
-        for key, positions in targets.items():
-            seen = 0
-            for part, first, cnt in sorted(by_group.get(key, [])):
-                for pos in positions:
-                    if seen <= pos < seen + cnt:
-                        wanted.add((part, first + pos - seen))
-                seen += cnt
-        if not wanted:
-            return {}
-        # One SQL predicate string: a handful of (partition, offset) pairs per group.
-        cond = " OR ".join(f"(_part = {int(part)} AND _local = {int(local)})" for part, local in sorted(wanted))
-        picked = tagged.where(F.expr(cond)).select(*group_cols, value_col).collect()
-    finally:
-        tagged.unpersist()
-    out: dict[tuple, list] = {}
-    for r in picked:
-        out.setdefault(tuple(r[c] for c in group_cols), []).append(r[value_col])
-    return out
+#: Parts that a range of values is cut into at each step of a selection.
+PARTS = 1024
 
 
-def weighted_values_at_ranks(hist: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str,
-                             targets: dict[tuple, Sequence[int]]) -> dict[tuple, dict[int, object]]:
-    """Values at 0-based ranks of each group's sorted multiset, given as (value, weight) rows.
+def values_at_ranks(counted: DataFrame, ranks: dict[str, Sequence[int]]) -> dict[tuple[str, int], int]:
+    """Values at 0-based ranks of each key's sorted values, given as (key, value, weight) rows of whole numbers.
 
-    ``hist`` holds distinct (group, value) rows with a positive ``weight``.
-    Rows are range-partitioned on (group, value); the per-partition block
-    weights (one row per partition and group) locate the block holding each
-    rank, and only those blocks are read back to finish the count. A block
-    is at most one partition of the distinct values.
+    Each step counts the values in ``PARTS`` equal parts of every range that holds a
+    wanted rank and goes on with the part that has it, until the range is one value.
+    Only one row per wanted rank reaches the driver.
     """
-    group_cols = list(group_cols)
-    spark = hist.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = hist.repartitionByRange(parts, *group_cols, value_col).select(
-        *group_cols, value_col, weight_col, F.spark_partition_id().alias("_part")
-    ).persist()
-    try:
-        blocks = tagged.groupBy("_part", *group_cols).agg(F.sum(weight_col).alias("w")).collect()
-        by_group: dict[tuple, list] = {}
-        for b in blocks:
-            by_group.setdefault(tuple(b[c] for c in group_cols), []).append((b["_part"], b["w"]))
-        wanted: dict[tuple, dict[int, tuple[int, int]]] = {}
-        for key, ranks in targets.items():
-            before = 0
-            for part, w in sorted(by_group.get(key, [])):
-                for r in ranks:
-                    if before <= r < before + w:
-                        wanted.setdefault(key, {})[r] = (part, r - before)
-                before += w
-        pairs = {(key, part) for key, hits in wanted.items() for part, _ in hits.values()}
-        if not pairs:
-            return {}
-        cond = " OR ".join(
-            "(_part = {} AND {})".format(int(part), " AND ".join(
-                f"`{c}` = {_sql_literal(v)}" for c, v in zip(group_cols, key)))
-            for key, part in sorted(pairs, key=str)
-        )
-        rows = tagged.where(F.expr(cond)).select("_part", *group_cols, value_col, weight_col).collect()
-    finally:
-        tagged.unpersist()
-    block_rows: dict[tuple, list] = {}
-    for r in rows:
-        block_rows.setdefault((tuple(r[c] for c in group_cols), r["_part"]), []).append((r[value_col], r[weight_col]))
-    out: dict[tuple, dict[int, object]] = {}
-    for key, hits in wanted.items():
-        for rank, (part, offset) in hits.items():
-            seen = 0
-            for value, weight in sorted(block_rows[(key, part)]):
-                if offset < seen + weight:
-                    out.setdefault(key, {})[rank] = value
-                    break
-                seen += weight
-    return out
-
-
-def _sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return repr(value)
+    ends = {r["key"]: (r["low"], r["high"]) for r in counted.groupBy("key").agg(
+        F.min("value").alias("low"), F.max("value").alias("high")).collect()}
+    wanted = [(key, rank, *ends[key], rank) for key, own in ranks.items() for rank in own]
+    found = {}
+    while True:
+        found |= {(key, rank): low for key, rank, low, high, _ in wanted if low == high}
+        wanted = [row for row in wanted if row[2] < row[3]]
+        if not wanted:
+            return found
+        ranges = counted.sparkSession.createDataFrame(sorted({(key, low, high) for key, _, low, high, _ in wanted}), "in string, low long, high long")
+        inside = counted.join(F.broadcast(ranges), (F.col("key") == F.col("in")) & F.col("value").between(F.col("low"), F.col("high")))
+        width = F.expr(f"(high - low) div {PARTS} + 1")
+        parts = inside.groupBy("in", "low", "high", F.expr(f"(value - low) div ((high - low) div {PARTS} + 1)").alias("part")).agg(F.sum("weight").alias("held"))
+        through = F.sum("held").over(Window.partitionBy("in", "low", "high").orderBy("part"))
+        left = counted.sparkSession.createDataFrame(wanted, "in string, rank long, low long, high long, left long")
+        picked = parts.withColumn("before", through - F.col("held")).join(F.broadcast(left), ["in", "low", "high"]).where(
+            "before <= left AND left < before + held")
+        start = F.col("low") + F.col("part") * width
+        wanted = [tuple(r) for r in picked.select("in", "rank", start, F.least("high", start + width - 1), F.col("left") - F.col("before")).collect()]

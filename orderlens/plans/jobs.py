@@ -25,6 +25,7 @@ from orderlens.operators import (
     prepare,
     products,
     profile,
+    recommend,
     revenue,
     segmentation,
 )
@@ -457,6 +458,16 @@ def repeat_purchase_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     return customers.repeat_purchase_interval(read_orders(spark, base_dir))
 
 
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five products per customer that are most often bought with what they own."""
+    return recommend.recommend_products(read_orders(spark, base_dir))
+
+
+def follow_up_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers come back for after buying a given one."""
+    return recommend.follow_up_products(read_orders(spark, base_dir))
+
+
 # ---- raw forms and stored snapshots -------------------------------------------
 
 def validate_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.session import new_work_path
+
 ORDERS_TABLE = "shop_orders"
 
 
@@ -17,6 +19,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table below the shared folder and read it back, so that it is computed once."""
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_by_shop(spark: SparkSession, path: str) -> DataFrame:
     """A table partitioned by shop, with shop codes as text (``01`` and ``1`` are two shops)."""
     fields = [StructField(f.name, StringType()) if f.name == "shop" else f for f in spark.read.parquet(path).schema]
