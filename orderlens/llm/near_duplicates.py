@@ -12,8 +12,9 @@ unless it is hit.
 Documents with equal weighted sets form one class at once. Classes that share a band
 of their signatures are compared on whole signatures, and close pairs are checked
 on the texts themselves. Links are then followed to connected groups. In large bands
-the closest partners of every member are checked first; further partners follow in
-rounds, as long as they are in different groups.
+only the closest partners of every member are checked that way. Where such a band still
+holds several groups, the word runs of its members go to the task that compares the
+band; it checks all close pairs and returns no more links than are needed to join groups.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.storing import small_side, stored
@@ -40,8 +41,12 @@ TILE = 2048
 MAYBE = 0.62
 #: In bands of up to so many members all close pairs are checked at once.
 SMALL_BAND = 8
-#: Closest partners of a member that are checked at first, and how many times more in each further round.
-PARTNERS, MORE = 3, 8
+#: Closest partners of a member of a larger band that are checked at first.
+PARTNERS = 3
+#: Members, and bytes of their word runs, that are compared at once where a band holds several groups.
+RUN_TILE, RUN_TILE_BYTES = 1024, 16 << 20
+#: Word runs looked at together when overlaps are counted.
+RUN_COLUMNS = 8192
 
 _UNIT = 2.0 ** -64
 _ELEMENT_BITS = np.uint64(50)
@@ -141,12 +146,10 @@ def close_pairs(a: np.ndarray, b: np.ndarray, same: bool, least: float = MAYBE)
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(shares)
 
 
-def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, first: int = 0, last: int = PARTNERS) -> np.ndarray:
-    """Positions of the pairs to check in one round, best pairs first.
+def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, partners: int = PARTNERS) -> np.ndarray:
+    """Positions of the pairs with the closest partners of every member, and of a spanning forest of the closest pairs.
 
-    These are the partners of every member from the ``first`` up to the ``last``
-    (exclusive) in order of closeness. The first round adds a spanning forest of
-    the closest pairs, which is enough to connect all if the texts confirm them.
+    The forest is enough to connect all members if its pairs are confirmed.
     """
     order = np.argsort(-share, kind="stable")
     i, j = i[order], j[order]
@@ -155,9 +158,9 @@ def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, fi
     starts = np.searchsorted(both[by_member], np.arange(size))
     level = np.full(len(order), size)
     np.minimum.at(level, pair[by_member], np.arange(len(both)) - starts[both[by_member]])
-    keep = (level >= first) & (level < last)
+    keep = level < partners
     tree = np.arange(size)
-    while not first and len(apart := np.flatnonzero(tree[i] != tree[j])):
+    while len(apart := np.flatnonzero(tree[i] != tree[j])):
         _, best = np.unique(np.concatenate([tree[i[apart]], tree[j[apart]]]), return_index=True)
         for n in np.unique(apart[best % len(apart)]).tolist():
             keep[n] = True
@@ -167,60 +170,69 @@ def linking_pairs(i: np.ndarray, j: np.ndarray, share: np.ndarray, size: int, fi
     return order[keep]
 
 
-def _run_pairs(ids: np.ndarray, marks: np.ndarray, tiles: np.ndarray, groups: np.ndarray,
-               first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
-    """Close pairs of different groups among the members of one band, or between the two tiles given."""
+def _run_pairs(marks: np.ndarray, tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Close pairs among the members of one band, or between the two tiles given, and how well they agree."""
     one = tiles == tiles[0]
     if one.all():
-        i, j, share = close_pairs(marks, marks, True)
-    else:
-        a, b = np.flatnonzero(one), np.flatnonzero(~one)
-        i, j, share = close_pairs(marks[a], marks[b], False)
-        i, j = a[i], b[j]
-    if len(ids) > SMALL_BAND and len(i):
-        keep = linking_pairs(i, j, share, len(ids), first, last)
-        i, j = i[keep], j[keep]
-    apart = groups[i] != groups[j]
-    return ids[i[apart]], ids[j[apart]]
-
-
-def candidate_links(classes: DataFrame, bands: DataFrame, first: int = 0, last: int = PARTNERS) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes that share a band, agree enough and are in different groups.
-
-    ``classes`` has ``doc_id``, ``marks``, ``bands`` and ``group_id``. The stored
-    table ``bands`` (``band``, ``count``) has the crowded bands in the first round
-    and all bands to look at in later ones.
+        return close_pairs(marks, marks, True)
+    a, b = np.flatnonzero(one), np.flatnonzero(~one)
+    i, j, share = close_pairs(marks[a], marks[b], False)
+    return a[i], b[j], share
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``run``, cut so that no run is divided."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        if len(rows):
+            run = rows["run"].to_numpy()
+            last = int(np.searchsorted(run, run[-1]))  # the last run may go on in the next batch
+            held = rows.slice(last)
+            if last:
+                yield rows.slice(0, last)
+    if held is not None:
+        yield held
+
+
+def _runs(rows: pa.Table) -> np.ndarray:
+    run = rows["run"].to_numpy()
+    return np.append(np.flatnonzero(np.append(True, run[1:] != run[:-1])), len(run))
+
+
+def _marks(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), COORDINATES)
+
+
+def in_runs(members: DataFrame, tiles: Column) -> DataFrame:
+    """Members dealt by ``run``: a whole band, or a pair of the ``tiles`` that a crowded band is cut into."""
+    return (members.withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
+            .withColumn("other", F.explode(F.when(tiles > 1, F.sequence(F.lit(0), tiles.cast("int") - 1)).otherwise(F.array(F.lit(0)))))
+            .withColumn("run", F.when(tiles > 1, F.xxhash64("band", F.least("tile", "other"), F.greatest("tile", "other"))).otherwise(F.col("band"))))
+
+
+def candidate_links(classes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of classes (``doc_id``, ``marks``, ``bands``) that share a band and agree enough.
+
+    The stored table ``crowded`` has the ``band`` and ``count`` of bands with more than ``TILE`` members.
     """
-    members = classes.select("doc_id", "marks", "group_id", F.explode("bands").alias("band"))
-    tiles = F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1))
-    # A crowded band is compared tile by tile: each pair of tiles is a run of its own.
-    placed = (members.join(small_side(bands), "band", "inner" if first else "left").withColumn("tile", F.pmod(F.xxhash64("doc_id"), tiles).cast("int"))
-              .withColumn("other", F.explode(F.when(tiles > 1, F.sequence(F.lit(0), tiles.cast("int") - 1)).otherwise(F.array(F.lit(0)))))
-              .select(F.when(tiles > 1, F.xxhash64("band", F.least("tile", "other"), F.greatest("tile", "other")))
-                      .otherwise(F.col("band")).alias("run"), "doc_id", "marks", "group_id", "tile"))
+    members = classes.select("doc_id", "marks", F.explode("bands").alias("band")).join(small_side(crowded), "band", "left")
+    placed = in_runs(members, F.coalesce(F.ceil(F.col("count") / TILE), F.lit(1))).select("run", "doc_id", "marks", "tile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _with_end(batches):
-            rows = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables(
-                [held, pa.Table.from_batches([batch])])
-            if rows is None or not len(rows):
-                continue
-            run = rows["run"].to_numpy()
-            starts = np.flatnonzero(np.append(True, run[1:] != run[:-1]))
-            done = len(rows) if batch is None else int(starts[-1])  # the last run may go on in the next batch
-            held = rows.slice(done)
-            bounds = np.append(starts[starts < done], done)
+        for rows in whole_runs(batches):
+            bounds, ids, tile, marks = _runs(rows), rows["doc_id"].to_numpy(), rows["tile"].to_numpy(), _marks(rows)
             sizes = np.diff(bounds)
-            ids, tile, group = (rows[c].to_numpy() for c in ("doc_id", "tile", "group_id"))
-            marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(rows), COORDINATES)
             twos = bounds[:-1][sizes == 2]
-            share = (marks[twos] == marks[twos + 1]).mean(1, dtype=np.float32)
-            near = (share >= MAYBE) & (group[twos] != group[twos + 1])
-            found = [(ids[twos[near]], ids[twos[near] + 1])]
+            near = twos[(marks[twos] == marks[twos + 1]).mean(1, dtype=np.float32) >= MAYBE]
+            found = [(ids[near], ids[near + 1])]
             for n in np.flatnonzero(sizes > 2).tolist():
                 part = slice(bounds[n], bounds[n + 1])
-                found.append(_run_pairs(ids[part], marks[part], tile[part], group[part], first, last))
+                i, j, share = _run_pairs(marks[part], tile[part])
+                if sizes[n] > SMALL_BAND and len(i):
+                    keep = linking_pairs(i, j, share, sizes[n])
+                    i, j = i[keep], j[keep]
+                found.append((ids[part][i], ids[part][j]))
             a, b = (np.concatenate(c) for c in zip(*found))
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -229,11 +241,6 @@ def candidate_links(classes: DataFrame, bands: DataFrame, first: int = 0, last:
             .where("a < b").distinct())
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def text_similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     """Weighted Jaccard similarity of the word runs of two texts."""
     texts, found = [t for pair in zip(as_bytes(a), as_bytes(b)) for t in pair], [np.zeros(0)]
@@ -258,35 +265,95 @@ def compared_links(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return pairs.select("a", "b", F.arrow_udf(text_similarity, "double")("text_a", "text_b").alias("similarity"))
 
 
+def coded_runs(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``codes``: a 32-bit number for each word run of the text, another one for each repetition."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts, ids = as_bytes(rows["text"]), rows["doc_id"]
+            for first, last in text_blocks(texts):
+                doc, element, weight = weighted_shingles(WordBlock(texts[first:last]))
+                weight = weight.astype(np.int64)
+                nth = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+                codes = (mix64(np.repeat(element, weight) + (nth.astype(np.uint64) << _ELEMENT_BITS)) >> np.uint64(32)).astype(np.uint32)
+                ends = np.cumsum(np.bincount(doc, weight, last - first)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([ids[first:last], pa.Array.from_buffers(
+                    pa.binary(), last - first, [None, pa.py_buffer(4 * np.append(np.int32(0), ends)), pa.py_buffer(codes)])], ["doc_id", "codes"])
+
+    return texts.mapInArrow(encode, "doc_id long, codes binary")
+
+
+def overlaps(codes: list[np.ndarray], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many codes the members of each pair share."""
+    owner, code = np.repeat(np.arange(len(codes)), [len(c) for c in codes]), np.concatenate(codes)
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    again = np.append(code[1:] == code[:-1], False)
+    shared = again | np.append(False, again[:-1])  # codes of a single member can't overlap
+    owner, code = owner[shared], code[shared]
+    column = np.cumsum(np.append(False, code[1:] != code[:-1]))[:len(code)]
+    found = np.zeros(len(i), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, RUN_COLUMNS):
+        first, last = np.searchsorted(column, (start, start + RUN_COLUMNS))
+        held = np.zeros((len(codes), RUN_COLUMNS), bool)
+        held[owner[first:last], column[first:last] - start] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        for at in range(0, len(i), 1 << 14):
+            both = slice(at, at + (1 << 14))
+            found[both] += np.bitwise_count(bits[i[both]] & bits[j[both]]).sum(1, dtype=np.int64)
+    return found
+
+
+def joining_links(grouped: DataFrame, bands: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links ``a``, ``b`` that join different groups of similar members in the given ``bands``.
+
+    ``grouped`` has ``doc_id``, ``marks``, ``bands`` and ``group_id``. Every close pair of
+    different groups is decided by the word runs of its ``texts``; a task returns fewer links than it has groups.
+    """
+    members = grouped.select("doc_id", "marks", "group_id", F.explode("bands").alias("band")).join(small_side(bands), "band", "left_semi")
+    members = stored(members, "open-band-members")
+    wanted = stored(members.select("doc_id").distinct(), "open-band-documents")
+    codes = stored(coded_runs(texts.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])), "coded-runs")
+    sizes = stored(members.join(small_side(codes.select("doc_id", F.length("codes").alias("bytes"))), "doc_id").groupBy("band").agg(
+        F.greatest(F.ceil(F.count("*") / RUN_TILE), F.ceil(F.sum("bytes") / RUN_TILE_BYTES), F.lit(1)).alias("tiles")), "open-band-tiles")
+    placed = in_runs(members.join(small_side(sizes), "band"), F.col("tiles")).select("run", "doc_id", "marks", "group_id", "tile").join(codes, "doc_id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches):
+            for first, last in zip((bounds := _runs(rows))[:-1], bounds[1:]):
+                run = rows.slice(first, last - first)
+                i, j, _ = _run_pairs(_marks(run), run["tile"].to_numpy())
+                names, group = np.unique(run["group_id"].to_numpy(), return_inverse=True)
+                apart = group[i] != group[j]
+                i, j = i[apart], j[apart]
+                if not len(i):
+                    continue
+                own = [np.frombuffer(c, np.uint32) for c in run["codes"].to_pylist()]
+                size, both = np.array([len(c) for c in own]), overlaps(own, i, j)
+                similarity = both / np.maximum(size[i] + size[j] - both, 1)
+                i, j, similarity = (x[similarity >= least] for x in (i, j, similarity))
+                if len(i):
+                    links = linking_pairs(group[i], group[j], similarity, len(names), 0)
+                    yield pa.RecordBatch.from_arrays([pa.array(names[group[i[links]]]), pa.array(names[group[j[links]]])], ["a", "b"])
+
+    return placed.repartition("run").sortWithinPartitions("run").mapInArrow(compare, "a long, b long").distinct()
+
+
 def linked_groups(docs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """``node`` and ``group_id`` of all classes with a similar one.
 
-    Ends when every close pair of classes is inside one group or turned down by its texts.
+    Every close pair of classes ends up inside one group or is turned down by its texts.
     """
     sizes = stored(classes.select(F.explode("bands").alias("band")).groupBy("band").count().where(F.col("count") > SMALL_BAND), "large-bands")
-    bands, first, last = stored(sizes.where(F.col("count") > TILE), "crowded-bands"), 0, PARTNERS
-    grouped, groups, refused = classes.withColumn("group_id", F.col("doc_id")), None, None
-    while True:
-        candidates = candidate_links(grouped, bands, first, last)
-        candidates = stored(candidates.join(refused, ["a", "b"], "left_anti") if refused else candidates, "candidate-links")
-        if groups is None or not candidates.isEmpty():
-            compared = stored(compared_links(docs, candidates), "compared-links")
-            links, turned_down = compared.where(F.col("similarity") >= least).select("a", "b"), compared.where(F.col("similarity") < least).select("a", "b")
-            refused = refused.union(turned_down) if refused else turned_down
-            if groups is None or not links.isEmpty():
-                known = groups.select(F.col("node").alias("a"), F.col("group_id").alias("b")) if groups else links.limit(0)
-                groups = stored(connected_groups(known.union(links)), "groups")
-                grouped = classes.join(small_side(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
-                    "group_id", F.coalesce("group_id", "doc_id"))
-        first, last = last, last * MORE
-        # A run has two tiles at most, so no member has more partners than that; tiles vary a little in size.
-        if first > 4 * TILE:
-            return groups
-        members = grouped.select("group_id", F.explode("bands").alias("band")).join(small_side(sizes.where(F.col("count") > first)), "band")
-        bands = stored(members.groupBy("band", "count").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most"))
-                       .where("least < most").select("band", "count"), "open-bands")
-        if bands.isEmpty():
-            return groups
+    candidates = stored(candidate_links(classes, stored(sizes.where(F.col("count") > TILE), "crowded-bands")), "candidate-links")
+    groups = stored(connected_groups(compared_links(docs, candidates).where(F.col("similarity") >= least).select("a", "b")), "groups")
+    grouped = stored(classes.join(small_side(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
+        "group_id", F.coalesce("group_id", "doc_id")), "grouped-classes")
+    bands = stored(grouped.select("group_id", F.explode("bands").alias("band")).join(small_side(sizes.select("band")), "band", "left_semi")
+                   .groupBy("band").agg(F.min("group_id").alias("least"), F.max("group_id").alias("most")).where("least < most").select("band"), "open-bands")
+    if bands.isEmpty():
+        return groups
+    links = joining_links(grouped, bands, docs, least)
+    return connected_groups(groups.select(F.col("node").alias("a"), F.col("group_id").alias("b")).union(links))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
