@@ -1,10 +1,9 @@
 """Frequent itemsets and association rules per scope.
 
-Itemsets are mined with MLlib's parallel FP-growth, one fit per scope (the
-scope list is the only thing collected, besides basket counts). FP-growth
-compares support with a floating-point threshold, so the fit asks for half a
-basket less than needed and the result is filtered on exact counts:
-an itemset is frequent when ``freq >= min_support * N`` in exact arithmetic.
+Itemsets grow level by level, for all scopes together: equal baskets are counted
+once, every frequent itemset inside a basket is extended by each later item of it, and
+the new itemsets are counted and compared with their scope's exact threshold. An
+itemset is frequent when ``freq >= min_support * N`` in exact arithmetic.
 
 Rules split every frequent itemset into all pairs of non-empty sides, with
 multi-item consequents, and look both sides up in the itemset table.
@@ -12,73 +11,60 @@ multi-item consequents, and look both sides up in the itemset table.
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import top_k
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.sources.tables import stored
 
 
-def required_count(min_support: float, baskets: int) -> int:
-    """Smallest basket count c with c / baskets >= min_support, exactly."""
-    return max(1, math.ceil(Fraction(str(min_support)) * baskets))
-
-
-def basket_counts(baskets: DataFrame) -> DataFrame:
-    """Number of baskets per scope (empty ones included) and of non-empty ones."""
-    return baskets.groupBy("shop").agg(
-        F.count(F.lit(1)).alias("baskets"), F.count_if(F.size("items") > 0).alias("non_empty")
-    )
-
-
-# Fits submitted at once, so that many shops do not queue behind each other.
-PARALLEL_FITS = 4
+def scope_thresholds(counted: DataFrame, min_support: float) -> DataFrame:
+    """``baskets`` per scope (empty ones included) and the smallest ``needed`` count with that support, exactly."""
+    share = Fraction(str(min_support))
+    totals = counted.groupBy("shop").agg(F.sum("times").alias("baskets"))
+    return totals.withColumn("needed", F.greatest(F.expr(f"(baskets * {share.numerator}L + {share.denominator - 1}L) div {share.denominator}L"), F.lit(1)))
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: float) -> DataFrame:
     """All itemsets with support >= ``min_support`` per scope, of any size.
 
-    ``baskets`` has ``shop`` (the scope) and ``items`` (distinct items).
-    Returns (shop, items sorted, freq, support, baskets), where ``baskets``
-    is the scope's basket count N.
-
-    Every scope is mined in an FP-growth fit of its own with its own exact
-    threshold; a few fits run at the same time.
-    The result is checkpointed to the shared checkpoint folder: it is small,
-    reused by rules and rankings, and its lineage includes the fits.
+    ``baskets`` has ``shop`` (the scope) and ``items`` (distinct items). Returns
+    (shop, items sorted, freq, support, baskets), where ``baskets`` is the scope's
+    basket count N. The number of jobs follows the size of the largest itemset, not
+    the number of scopes. The result is a stored table.
     """
-    spark = baskets.sparkSession
-    baskets = baskets.select("shop", "items").persist()
-    try:
-        totals = {r["shop"]: (r["baskets"], r["non_empty"]) for r in basket_counts(baskets).collect()}
-        needs = {scope: required_count(min_support, n) for scope, (n, fed) in totals.items()
-                 if fed > 0 and required_count(min_support, n) <= fed}
-
-        def mine(scope: str) -> DataFrame:
-            total, fed = totals[scope]
-            own = baskets.where((F.col("shop") == scope) & (F.size("items") > 0)).select("items")
-            fp = FPGrowth(itemsCol="items", minSupport=min(1.0, (needs[scope] - 0.5) / fed), minConfidence=1.0)
-            return fp.fit(own).freqItemsets.where(F.col("freq") >= needs[scope]).select(
-                F.lit(scope).alias("shop"), F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"),
-                (F.col("freq") / F.lit(float(total))).alias("support"), F.lit(total).cast("long").alias("baskets"))
-
-        with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-            parts = list(pool.map(mine, sorted(needs)))
-        if not parts:
-            return spark.createDataFrame(
-                [], "shop string, items array<string>, freq bigint, support double, baskets bigint")
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        ensure_checkpoint_dir(spark)
-        return out.checkpoint(eager=True)
-    finally:
-        baskets.unpersist()
+    counted = stored(baskets.groupBy("shop", F.array_sort("items").alias("items")).agg(F.count("*").alias("times")), "distinct-baskets")
+    thresholds = stored(scope_thresholds(counted, min_support), "scope-thresholds")
+
+    def frequent(held: DataFrame) -> DataFrame:
+        sets = held.groupBy("shop", "found").agg(F.sum("times").alias("freq"))
+        return stored(sets.join(thresholds, "shop").where("freq >= needed").select(
+            "shop", F.col("found").alias("items"), "freq", (F.col("freq") / F.col("baskets")).alias("support"), "baskets"), "frequent-itemsets")
+
+    single = counted.select("shop", "items", "times", F.explode("items").alias("item"))
+    levels = [frequent(single.select("shop", F.array("item").alias("found"), "times"))]
+    # Only frequent items matter from here on, which makes more baskets equal.
+    known = levels[0].select("shop", F.col("items")[0].alias("item"))
+    reduced = single.join(known, ["shop", "item"]).groupBy("shop", "items").agg(F.sort_array(F.collect_list("item")).alias("left"), F.first("times").alias("times"))
+    held = reduced.where("size(left) > 1").groupBy("shop", "left").agg(F.sum("times").alias("times")).select(
+        "shop", "times", F.array().cast("array<string>").alias("found"), "left")
+    held = _extended(held)
+    while True:
+        held = stored(_extended(held), "extended-itemsets")
+        level = frequent(held)
+        if level.isEmpty():
+            return reduce(DataFrame.union, levels)
+        levels.append(level)
+        held = held.where("size(left) > 0").join(level.select("shop", F.col("items").alias("found")), ["shop", "found"], "left_semi")
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Each itemset ``found`` in a basket with one more item of those ``left``, which all come after it."""
+    return held.select("shop", "times", "found", "left", F.posexplode("left").alias("at", "item")).select(
+        "shop", "times", F.concat("found", F.array("item")).alias("found"), F.slice("left", F.col("at") + 2, F.size("left")).alias("left"))
 
 
 def top_itemsets(itemsets: DataFrame, k: int = 10) -> DataFrame:

@@ -512,13 +512,15 @@ def parse_order_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.parse_order_calendar(read_table(spark, base_dir, "order_exports"), read_table(spark, base_dir, "shops"))
 
 
-def snapshot_orders(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The per-shop snapshot of latest order versions, written in the shared folder."""
-    path = new_work_path(spark, "snapshot")
-    return snapshot.snapshot_orders(read_orders(spark, base_dir), path, refresh=refresh)
+def snapshot_orders(spark: SparkSession, base_dir: str, refresh: bool = False, store: str | None = None) -> DataFrame:
+    """The per-shop snapshot of latest order versions.
+
+    With a ``store`` folder, later calls find the snapshot again and reuse it unless ``refresh``.
+    """
+    return snapshot.snapshot_orders(read_orders(spark, base_dir), store or new_work_path(spark, "snapshot"), refresh=refresh)
 
 
-def upsert_order_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_order_snapshot(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Backfill a snapshot by applying the order history in yearly batches of update time.
 
     The batches are applied newest year first, so older versions keep
@@ -526,7 +528,7 @@ def upsert_order_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     orders = read_orders(spark, base_dir).where(F.col("updated_at").isNotNull())
     years = sorted((r[0] for r in orders.select(F.year("updated_at")).distinct().collect()), reverse=True)
-    path = new_work_path(spark, "snapshot")
+    path = store or new_work_path(spark, "snapshot")
     result = None
     for year in years:
         result = snapshot.upsert_order_snapshot(orders.where(F.year("updated_at") == year), path)

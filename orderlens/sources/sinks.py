@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 VERSION_PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Version numbers below ``root`` whose write finished."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     jvm = spark.sparkContext._jvm
@@ -61,7 +62,7 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
 def write_new_version(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the next version below ``root`` and return its path."""
     spark = df.sparkSession
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     taken = []
     if fs.exists(p):
         taken = [int(s.getPath().getName()[len(VERSION_PREFIX):]) for s in fs.listStatus(p)

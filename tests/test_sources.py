@@ -112,7 +112,7 @@ def test_snapshot_is_reused_unless_refreshed(spark, scratch_dir):
     first = snapshot.snapshot_orders(versions(spark), path)
     assert {(r["shop"], r["id"], r["financial_status"]) for r in first.collect()} == {
         ("A", 1, "refunded"), ("A", 2, "paid"), ("B", 3, "paid")}
-    files = sorted(glob.glob(f"{path}/shop=A/*.parquet"))
+    files = sorted(glob.glob(f"{path}/data/*/in_shop=A/*/*.parquet"), reverse=True)
     newest_first = [r["id"] for f in files for r in spark.read.parquet(f).collect()]
     assert newest_first == [2, 1]
     changed = frame(spark, [order("A", 9, 1, "2021-05-01 10:00:00")])
