@@ -29,8 +29,15 @@ ORDER_TEXT_SCHEMA = T.StructType(
 
 
 def order_texts(body: Column) -> Column:
-    """The elements of the body's ``orders`` array as JSON texts; null without such an array."""
-    return F.when(F.rlike(body, F.lit(r"^\s*\{")), F.from_json(body, "orders array<string>", STRICT)["orders"])
+    """The elements of the body's ``orders`` array as JSON texts; null without such an array.
+
+    An element that is itself a text comes out as null, even if it looks like an object.
+    """
+    texts = F.when(F.rlike(body, F.lit(r"^\s*\{")), F.from_json(body, "orders array<string>", STRICT)["orders"])
+    kinds = F.transform(F.try_variant_get(F.try_parse_json(body), "$.orders", "array<variant>"), F.schema_of_variant)
+    objects = F.zip_with(texts, F.coalesce(kinds, F.array()), lambda text, kind: F.when(F.coalesce(kind != "STRING", F.lit(True)), text))
+    # Texts and objects can only be mixed up where a text starts with a brace.
+    return F.when(F.rlike(body, F.lit(r'"(?:\{|\\u007[bB])')), objects).otherwise(texts)
 
 
 def page_problem(pages: DataFrame) -> Column:

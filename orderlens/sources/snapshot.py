@@ -7,7 +7,7 @@ that stops midway changes nothing and readers always see a whole snapshot.
 
 An update compares the incoming orders with the stored ones by key and time. Months that
 hold a replaced order are written anew, months with only new orders get a further folder,
-and all others stay as they are. Rows are sorted by shop and newest order first. Data that
+and all others stay as they are. Rows in a file are sorted by newest order first. Data that
 no manifest lists any more can be removed by the storage's own clean-up rules.
 """
 
@@ -56,7 +56,8 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest | None:
     numbers = _manifest_numbers(spark, path)
     if not numbers:
         return None
-    text = "".join(r.value for r in spark.read.text(f"{path}/manifests/{numbers[-1]:08d}.json").collect())
+    fs, newest = file_system(spark, f"{path}/manifests/{numbers[-1]:08d}.json")
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(fs.open(newest), "UTF-8")
     return {(shop, month): folders for shop, month, folders in json.loads(text)}
 
 
@@ -75,7 +76,8 @@ def write_data(rows: DataFrame, path: str) -> Manifest:
     """Write rows by shop and month into a new data folder and return where they are."""
     spark, folder = rows.sparkSession, f"data/{uuid.uuid4().hex}"
     placed = rows.select("*", F.col("shop").alias("in_shop"), _month().alias("in_month"))
-    (placed.orderBy("in_shop", F.desc("in_month"), F.desc_nulls_last("created_at"), F.desc("id"))
+    # Small months share a task and large ones are split over several.
+    (placed.hint("rebalance", "in_shop", "in_month").sortWithinPartitions("in_shop", "in_month", F.desc_nulls_last("created_at"), F.desc("id"))
      .write.partitionBy("in_shop", "in_month").parquet(f"{path}/{folder}"))
     fs, top = file_system(spark, f"{path}/{folder}")
     found: Manifest = {}
