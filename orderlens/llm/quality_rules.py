@@ -2,8 +2,8 @@
 
 Every document gets a few ratios (word length, symbols, repeated lines and
 repeated wording). Quantile sketches of the ratios, kept per language and source
-and merged where a source is small, give the range that is normal there; a
-document far outside it is rejected. All of it runs as DataFrame functions.
+and merged per language, give the range that is normal in a source; a document far
+outside it is rejected. All of it runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -19,11 +19,15 @@ from orderlens.llm.storing import small_side, stored
 BLANKS = r" \x09-\x0D"
 SYMBOLS = r"#*$%&|<>"
 
-#: Ratio -> smallest distance from the median that counts as far outside.
-SIGNALS = {"word_length": 4.0, "symbol_share": 0.1, "repeat_line_share": 0.3, "repeat_word_share": 0.3}
+#: Ratio -> share of documents on either side that may be odd and don't count for the normal range.
+SIGNALS = {"word_length": 0.1, "symbol_share": 0.1, "repeat_line_share": 0.04, "repeat_word_share": 0.05}
 
-#: A source with fewer documents uses the merged sketch of its language.
-LEAST_DOCUMENTS = 200
+#: Share -> what it is a share of. This many symbols, lines or words more than normal are no evidence yet.
+SHARE_OF = {"symbol_share": "word_chars", "repeat_line_share": "n_lines", "repeat_word_share": "n_words"}
+CHANCE = 5
+
+#: A source with this many documents has its range widened by as much again as is normal in its language.
+FEW_DOCUMENTS = 20
 
 
 def _let(value: Column, use) -> Column:
@@ -90,12 +94,11 @@ def with_signals(stats: DataFrame) -> DataFrame:
     })
 
 
-def signal_ranges(stats: DataFrame, reach: float = 5.0) -> DataFrame:
+def signal_ranges(stats: DataFrame, reach: float = 3.0) -> DataFrame:
     """Normal range of every ratio per language and source: ``lang``, ``source``, ``<ratio>_low``, ``<ratio>_high``.
 
-    The range is the median and ``reach`` times the distance to the quartile on
-    either side, at least the distance in ``SIGNALS``. Sources with fewer than
-    ``LEAST_DOCUMENTS`` documents share the merged sketch of their language.
+    The range goes from the median ``reach`` times as far as the outer quantile on either
+    side. The smaller a source, the more the distances of its language are added.
     """
     sketches = stored(
         with_signals(stats).groupBy("lang", "source")
@@ -103,18 +106,25 @@ def signal_ranges(stats: DataFrame, reach: float = 5.0) -> DataFrame:
     by_language = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(s).alias(f"{s}_all") for s in SIGNALS])
     both = sketches.join(by_language.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
+    def quantiles(name: str, tail: float) -> list[Column]:
+        return [F.when(F.kll_sketch_get_n_double(name) > 0, F.kll_sketch_get_quantile_double(name, F.lit(q))) for q in (tail, 0.5, 1 - tail)]
+
     def limits(name: str) -> list[Column]:
-        sketch = F.when(F.col("documents") < LEAST_DOCUMENTS, F.col(f"{name}_all")).otherwise(F.col(name))
-        low, middle, high = (F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-                             for q in (0.25, 0.5, 0.75))
-        least = F.lit(SIGNALS[name])
-        return [(middle - F.greatest(reach * (middle - low), least)).alias(f"{name}_low"),
-                (middle + F.greatest(reach * (high - middle), least)).alias(f"{name}_high")]
+        low, middle, high = quantiles(name, SIGNALS[name])
+        all_low, all_middle, all_high = quantiles(f"{name}_all", SIGNALS[name])
+        more = F.lit(FEW_DOCUMENTS) / F.col("documents")
+        return [(middle - reach * (middle - low + more * (all_middle - all_low))).alias(f"{name}_low"),
+                (middle + reach * (high - middle + more * (all_high - all_middle))).alias(f"{name}_high")]
 
     return both.select("lang", "source", *[c for name in SIGNALS for c in limits(name)])
 
 
-def judge_quality(docs: DataFrame, reach: float = 5.0) -> DataFrame:
+def _is_normal(name: str) -> Column:
+    chance = F.coalesce(F.try_divide(F.lit(CHANCE), F.col(SHARE_OF[name])), F.lit(0)) if name in SHARE_OF else F.lit(0)
+    return F.coalesce(F.col(name).between(F.col(f"{name}_low") - chance, F.col(f"{name}_high") + chance), F.lit(True))
+
+
+def judge_quality(docs: DataFrame, reach: float = 3.0) -> DataFrame:
     """``docs`` with the counts of ``text_statistics``, ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts of fewer than 50 words and texts more than half
@@ -125,11 +135,12 @@ def judge_quality(docs: DataFrame, reach: float = 5.0) -> DataFrame:
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words"]
     docs = docs.drop(*added, "base_failed", "kept")
-    stats = stored(text_statistics(docs), "text-statistics")
+    # The documents travel as one column, so theirs can have any names.
+    whole = docs.select(F.struct(*docs.columns).alias("document"), "text", "lang", "source")
+    stats = stored(text_statistics(whole).drop("text"), "text-statistics")
     ranges = stored(signal_ranges(stats, reach), "ratio-ranges").withColumnsRenamed({"lang": "_lang", "source": "_source"})
-    inside = reduce(Column.__and__, (
-        F.coalesce(F.col(s).between(F.col(f"{s}_low"), F.col(f"{s}_high")), F.lit(True)) for s in SIGNALS))
+    inside = reduce(Column.__and__, map(_is_normal, SIGNALS))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     joined = with_signals(stats).join(
         small_side(ranges), F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    return joined.select(*docs.columns, *added, base_failed.alias("base_failed"), (~base_failed & inside).alias("kept"))
+    return joined.select("document.*", *added, base_failed.alias("base_failed"), (~base_failed & inside).alias("kept"))

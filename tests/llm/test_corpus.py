@@ -156,6 +156,29 @@ def test_rules_reject_what_is_odd_in_its_source(spark):
     assert [r.doc_id for r in judged.where("not kept").collect()] == [99]
 
 
+def symbol_texts(rng, shares, first=0, source="s"):
+    """Texts of 100 words; a share of the words of each is a symbol."""
+    return [(first + i, " ".join(["#"] * round(100 * share) + ["word"[:rng.randint(2, 4)] + str(n) for n in range(100 - round(100 * share))]), "en", source)
+            for i, share in enumerate(shares)]
+
+
+def test_the_spread_of_a_source_moves_its_limits(spark):
+    rng = random.Random(8)
+    rows = symbol_texts(rng, [0.0] * 150 + [0.3], 0, "plain") + symbol_texts(rng, [rng.uniform(0, 0.3) for _ in range(150)] + [0.3], 1000, "mixed")
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "7 AS word_length", "8 AS word_length_low", "9 AS _lang")
+    judged = {r.doc_id: r for r in quality_rules.judge_quality(table).collect()}
+    assert not judged[150].kept and judged[1150].kept
+    assert {(r.word_length, r.word_length_low, r["_lang"]) for r in judged.values()} == {(7, 8, 9)}
+
+
+@pytest.mark.parametrize("size", [199, 200])
+def test_unusual_sources_of_any_size_keep_their_documents(spark, size):
+    rng = random.Random(9)
+    rows = symbol_texts(rng, [0.0] * 900, 0, "plain") + symbol_texts(rng, [rng.uniform(0.2, 0.3) for _ in range(size)], 1000, "symbols")
+    judged = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("not kept").count() == 0
+
+
 def test_near_duplicates_match_exact_similarities(docs):
     runs = {}
     for r in docs.collect():
