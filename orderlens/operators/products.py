@@ -11,6 +11,7 @@ from orderlens.functions.text import normalize_title
 from orderlens.operators.prepare import explode_line_items
 from orderlens.operators.ranking import top_k
 from orderlens.operators.sqltext import LINE_ITEMS_CTE, normalized
+from orderlens.schema import MONEY
 from orderlens.scopes import scoped_agg
 
 TEST_LISTING = "Testing"
@@ -45,6 +46,18 @@ def top_products(orders: DataFrame, k: int = 20) -> DataFrame:
     return ranked.select("shop", F.col("rank").cast("int"), "product", "quantity")
 
 
+def product_revenue(items: DataFrame, shops: DataFrame) -> DataFrame:
+    """Units and sales value per shop and product from sold ``items`` (``shop``, ``title``, ``quantity``, ``price``).
+
+    Values are in the shop's own currency, before discounts, so they are not added up
+    across shops. Items without a title, price or quantity are left out.
+    """
+    known = items.where(F.col("title").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull())
+    sums = known.withColumn("product", normalize_title(F.col("title"))).groupBy("shop", "product").agg(
+        _units().alias("units"), F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("revenue"))
+    return _listed(sums).join(shops.select("shop", "currency"), "shop", "left").select("shop", "product", "currency", "units", "revenue")
+
+
 def top_products_trailing(orders: DataFrame, as_of: str, horizons: Sequence[int] = DEFAULT_HORIZONS,
                           k: int = 20) -> DataFrame:
     """Best sellers over trailing horizons before ``as_of``.

@@ -26,6 +26,7 @@ from orderlens.operators import (
     products,
     profile,
     recommend,
+    reorders,
     revenue,
     segmentation,
 )
@@ -468,6 +469,11 @@ def follow_up_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.follow_up_products(read_orders(spark, base_dir))
 
 
+def predict_reorders(spark: SparkSession, base_dir: str, as_of: str = "2022-12-01") -> DataFrame:
+    """How likely every customer was, at ``as_of``, to order again within 90 days, and whether they did."""
+    return reorders.predict_reorders(read_orders(spark, base_dir), as_of)
+
+
 # ---- raw forms and stored snapshots -------------------------------------------
 
 def validate_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -490,6 +496,12 @@ def ingest_order_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored.select(*pages.ORDER_COLUMNS)
 
 
+def product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units and sales value per product and shop, from the unit prices in fetched orders."""
+    shops = read_table(spark, base_dir, "shops")
+    return products.product_revenue(pages.sold_items(read_table(spark, base_dir, "order_pages"), shops), shops)
+
+
 def resume_order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order table after all fetched refresh runs, each resumed from the stored cursors."""
     fetched = read_table(spark, base_dir, "order_page_runs").withColumnRenamed("fetch_id", "page_id")

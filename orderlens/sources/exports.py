@@ -41,22 +41,6 @@ DICT_CELLS = ("customer", "shipping_address")
 LIST_CELLS = ("line_items", "discount_codes", "discount_applications")
 
 
-def read_order_csv(spark, path: str, shop: str) -> DataFrame:
-    """Read one shop's headed CSV export with every column as text.
-
-    The export's first, unnamed column is the row index; quoted cells may
-    span lines and escape quotes by doubling them. Columns are picked by
-    name, so extra or reordered columns do not matter; missing ones are null.
-    """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
-    index_col = raw.columns[0]
-    present = set(raw.columns)
-    return raw.select(
-        F.lit(shop).alias("shop"), F.col(f"`{index_col}`").alias("export_row"),
-        *[(F.col(c) if c in present else F.lit(None).cast("string")).alias(c) for c in EXPORT_COLUMNS],
-    )
-
-
 def _kind(column: str) -> str:
     return "dict" if column in DICT_CELLS else "list"
 

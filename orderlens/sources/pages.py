@@ -27,6 +27,9 @@ ORDER_TEXT_SCHEMA = T.StructType(
     + [T.StructField(n, t) for n, t in TEXT_NESTED_TYPES.items()]
 )
 
+PRICED_ORDER_SCHEMA = ("id string, financial_status string, processed_at string, "
+                       "line_items array<struct<title: string, quantity: string, price: string>>")
+
 
 def order_texts(body: Column) -> Column:
     """The elements of the body's ``orders`` array as JSON texts; null without such an array.
@@ -56,14 +59,19 @@ def validate_order_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_orders(pages: DataFrame, shops: DataFrame) -> DataFrame:
-    """Every order of every usable page, typed, with its fetch time (no de-duplication)."""
+def _parsed_orders(pages: DataFrame, shops: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """The order objects of every usable page as ``o``, with their place and their shop's UTC offset."""
     usable = pages.where(page_problem(pages).isNull())
     offsets = shops.select("shop", "utc_offset_minutes")
-    parsed = usable.join(offsets, "shop", "left").select(
+    return usable.join(offsets, "shop", "left").select(
         "shop", "page_id", "fetched_at", "utc_offset_minutes",
         F.posexplode(order_texts(F.col("body"))).alias("pos", "text"),
-    ).where(F.startswith("text", F.lit("{"))).withColumn("o", F.from_json("text", ORDER_TEXT_SCHEMA, STRICT))
+    ).where(F.startswith("text", F.lit("{"))).withColumn("o", F.from_json("text", schema, STRICT))
+
+
+def page_orders(pages: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every order of every usable page, typed, with its fetch time (no de-duplication)."""
+    parsed = _parsed_orders(pages, shops, ORDER_TEXT_SCHEMA)
     off = "utc_offset_minutes"
     typed = parsed.select(
         "shop", "page_id", "fetched_at", "pos",
@@ -94,6 +102,24 @@ def ingest_order_pages(pages: DataFrame, shops: DataFrame) -> DataFrame:
     return latest_fetch(page_orders(pages, shops)).select(*ORDER_COLUMNS)
 
 
+def sold_items(pages: DataFrame, shops: DataFrame) -> DataFrame:
+    """Line items of paid orders with their unit price: ``shop``, ``title``, ``quantity`` and ``price``.
+
+    Prices are only in the page bodies, not in the typed orders. An order fetched
+    several times counts once, as its latest fetch has it.
+    """
+    parsed = _parsed_orders(pages, shops, PRICED_ORDER_SCHEMA)
+    orders = parsed.select(
+        "shop", "page_id", "fetched_at", "pos", F.expr(parse_integer_sql("o.id")).alias("id"),
+        ((F.col("o.financial_status") == "paid")
+         & F.expr(local_timestamp_sql("o.processed_at", "utc_offset_minutes")).isNotNull()).alias("paid"),
+        F.col("o.line_items").alias("line_items"),
+    ).where(F.col("id").isNotNull())
+    items = latest_fetch(orders).where("paid").select("shop", F.inline("line_items"))
+    return items.select("shop", "title", F.expr(f"try_cast({parse_integer_sql('quantity')} AS INT)").alias("quantity"),
+                        F.expr(parse_money_sql("price")).alias("price"))
+
+
 def resume_cursors(orders: DataFrame) -> DataFrame:
     """Highest order id per shop: where the next paged fetch resumes."""
     return orders.groupBy("shop").agg(F.max("id").alias("since_id"))

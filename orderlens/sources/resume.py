@@ -19,13 +19,14 @@ from orderlens.sources import pages, sinks
 CURSOR_SCHEMA = "shop string, since_id bigint"
 
 
-def _run_path(store: str, run_no: int, table: str) -> str:
+def run_path(store: str, run_no: int, table: str) -> str:
+    """Folder of one run's versioned table."""
     return f"{store.rstrip('/')}/run-{run_no:08d}/{table}"
 
 
 def read_cursors(spark: SparkSession, store: str, run_no: int) -> DataFrame | None:
     """Highest stored order id per shop after a run; None if the run is not finished."""
-    path = sinks.latest_version(spark, _run_path(store, run_no, "cursors"))
+    path = sinks.latest_version(spark, run_path(store, run_no, "cursors"))
     return spark.read.schema(CURSOR_SCHEMA).parquet(path) if path else None
 
 
@@ -41,14 +42,14 @@ def ingest_run(run_pages: DataFrame, shops: DataFrame, store: str, run_no: int,
     cursors = spark.createDataFrame([], CURSOR_SCHEMA) if before is None else read_cursors(spark, store, before)
     if cursors is None:
         raise ValueError(f"run {before} has to be finished before run {run_no}")
-    sinks.write_new_version(pages.validate_order_pages(run_pages), _run_path(store, run_no, "quarantine"))
+    sinks.write_new_version(pages.validate_order_pages(run_pages), run_path(store, run_no, "quarantine"))
     found = pages.page_orders(run_pages, shops).join(cursors, "shop", "left")
     new = found.where(F.col("since_id").isNull() | (F.col("id") > F.col("since_id"))).drop("since_id")
     added = pages.latest_fetch(new).select(*pages.ORDER_COLUMNS, F.lit(run_no).cast("int").alias("run_no"))
-    path = sinks.write_new_version(added, _run_path(store, run_no, "orders"))
+    path = sinks.write_new_version(added, run_path(store, run_no, "orders"))
     reached = cursors.unionByName(pages.resume_cursors(spark.read.schema(added.schema).parquet(path)))
     sinks.write_new_version(reached.groupBy("shop").agg(F.max("since_id").alias("since_id")),
-                            _run_path(store, run_no, "cursors"))
+                            run_path(store, run_no, "cursors"))
 
 
 def ingest_runs(fetched: DataFrame, shops: DataFrame, store: str) -> DataFrame:
@@ -64,7 +65,7 @@ def ingest_runs(fetched: DataFrame, shops: DataFrame, store: str) -> DataFrame:
 def read_stored_orders(spark: SparkSession, store: str, runs: list[int]) -> DataFrame:
     """All orders that the finished ones of some runs added, with the run's number."""
     schema = StructType([*ORDER_SCHEMA.fields, StructField("run_no", IntegerType())])
-    paths = [sinks.latest_version(spark, _run_path(store, n, "orders")) for n in runs
+    paths = [sinks.latest_version(spark, run_path(store, n, "orders")) for n in runs
              if read_cursors(spark, store, n) is not None]
     if not paths:
         return spark.createDataFrame([], schema)

@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from orderlens.functions.pyliteral import is_python_literal
+from orderlens.operators import products
+from orderlens.plans import refresh
 from orderlens.sources import exports, pages, resume, sinks, snapshot
 from tests.orders import frame, order
 
@@ -156,28 +158,6 @@ def test_csv_export_has_headers_per_folder(spark, scratch_dir):
         assert next(csv.reader(fh)) == ["Name", "Customer ID"]
 
 
-def test_csv_export_round_trip(spark, scratch_dir):
-    import pandas as pd
-    # Made-up export rows: an unnamed index column, nested cells as Python literals, a quoted newline.
-    frame_ = pd.DataFrame({
-        "id": ["4500000139895.0", "12"], "order_number": ["1", "2"],
-        "created_at": ["2022-02-28T16:30:00Z", "2022-03-01T00:30:00+08:00"], "processed_at": [None, None],
-        "financial_status": ["paid", "pending"], "total_price": ["103.9", "5"], "current_total_price": ["1", "2"],
-        "current_total_discounts": ["0", "0"], "tags": ['say "hi"', "a,\nb"], "referring_site": [None, None],
-        "customer": ["{'id': 5, 'first_name': \"O'Neil\"}", None], "shipping_address": [None, None],
-        "line_items": ["[]", "[{'title': 'x, y'}]"], "discount_codes": ["[]", "[]"],
-        "discount_applications": ["[]", "[]"],
-    })
-    path = f"{scratch_dir}/export.csv"
-    frame_.to_csv(path)
-    got = exports.read_order_csv(spark, path, "KT").orderBy("export_row").collect()
-    assert [r["export_row"] for r in got] == ["0", "1"]
-    assert got[0]["tags"] == 'say "hi"' and got[1]["tags"] == "a,\nb"
-    assert got[0]["customer"] == "{'id': 5, 'first_name': \"O'Neil\"}"
-    decoded = exports.decode_order_exports(exports.read_order_csv(spark, path, "KT"), shops(spark)).collect()
-    assert sorted(r["id"] for r in decoded) == [12, 4500000139895]
-
-
 def test_union_shops_tags_rows(spark):
     from orderlens.scopes import union_shops
     a = spark.createDataFrame([(1, "x")], "id bigint, tags string")
@@ -229,6 +209,45 @@ def test_python_literals_are_read_whole(spark):
     assert found == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
+def test_product_revenue_takes_prices_of_the_latest_paid_fetch(spark):
+    def sold(oid, items, **more):
+        return api_order(oid, **more) | {"line_items": items}
+
+    jar = {"title": "[Sale] Jar", "quantity": 2, "price": "3.005"}
+    rows = [
+        page(1, json.dumps({"orders": [sold(1, [jar]), sold(2, [jar]), sold(4, [jar], created="soon")]}), "2023-01-01 00:00:00"),
+        page(2, json.dumps({"orders": [sold(2, [jar], status="refunded"), sold(3, [
+            jar | {"price": 4, "quantity": -1}, jar | {"price": None}, jar | {"quantity": "x"}, jar | {"title": None},
+            jar | {"title": "Testing Listing"}, {"title": "cup", "quantity": "3", "price": " 1.10 "}])]}), "2023-01-02 00:00:00"),
+        page(3, json.dumps({"orders": [sold(1, [jar])]}), "2023-01-03 00:00:00"),
+    ]
+    items = pages.sold_items(spark.createDataFrame(rows, PAGES_SCHEMA), shops(spark))
+    got = {tuple(r) for r in products.product_revenue(items, shops(spark)).collect()}
+    assert got == {("KT", "Jar", "SGD", 1, Decimal("2.02")), ("KT", "Cup", "SGD", 3, Decimal("3.30"))}
+
+
+def test_figures_of_each_run_equal_those_of_all_orders_so_far(spark, data_root, tmp_path):
+    fetched = spark.read.parquet(f"{data_root}/sf0.001/order_page_runs.parquet").withColumnRenamed("fetch_id", "page_id")
+    known_shops = spark.read.parquet(f"{data_root}/sf0.001/shops.parquet")
+    store = f"{tmp_path}/store"
+    half = sorted(tuple(r) for r in refresh.refresh_runs(fetched.where("run_no <= 2"), known_shops, store).collect())
+    # A run that stopped before its figures were written: its partial sums are not counted.
+    sinks.write_new_version(spark.createDataFrame([("all", "Jar", 10**9)], refresh.UNITS), f"{store}/run-00000003/units")
+    got = sorted(tuple(r) for r in refresh.refresh_runs(fetched, known_shops, store).collect())
+    assert {r for r in half if r[1] == "all"} <= set(got)
+    assert got == sorted(tuple(r) for r in refresh.refresh_runs(fetched, known_shops, store).collect())
+
+    orders = [r.asDict(recursive=True) for r in resume.ingest_runs(fetched, known_shops, store).collect()]
+    best = {n: {r["shop"]: r["product"] for r in products.top_products(resume.read_stored_orders(spark, store, list(range(n + 1))), 1).collect()}
+            for n in {r[0] for r in got}}
+    for run_no, shop, added, count, customers, revenue, top in got:
+        known = [o for o in orders if o["run_no"] <= run_no and shop in ("all", o["shop"])]
+        paid = [o["total_price"] or 0 for o in known if o["financial_status"] == "paid" and o["processed_at"]]
+        assert (added, count) == (sum(o["run_no"] == run_no for o in known), len(known))
+        assert customers == len({o["customer"]["id"] for o in known if o["customer"] and o["customer"]["id"] is not None})
+        assert (revenue, top) == (sum(paid, Decimal("0.00")), best[run_no].get(shop))
+
+
 def test_runs_resume_from_the_stored_order(spark, tmp_path):
     def body(*orders):
         return json.dumps({"orders": list(orders)})
