@@ -5,30 +5,47 @@ to within one document. A block
 of a source with weight w is one unit of work that is due every 1/w places: the
 i-th block is released at place floor((i-1)/w) and must be placed before
 ceil(i/w). Serving the earliest deadline among released blocks keeps every source
-within one block of its target at every place (proportionate fairness). Weights
-are whole shares of a fixed period, so one period is scheduled and repeated. When
+within one block of its target at every place (proportionate fairness). When
 a source runs out, the others go on with their weights scaled up; every document
 is used exactly once.
+
+Weights with a common period, such as 1 to 300, are kept exactly: the period is
+scheduled once and repeated. Other weights are kept to 12 digits until a source runs
+out; if that takes longer than the longest period, they are rounded to whole shares
+of it, which moves a source by less than one block per period.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
+import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storing import small_side, stored
 
-PERIOD = 1000
+#: Longest stretch that is scheduled place by place; tiny weights lengthen it (see ``longest_period``).
+LONGEST_PERIOD = 1 << 17
+FINE_PERIOD = 1 << 40
+
+
+def longest_period(weights: dict) -> int:
+    """Places in which even the smallest weight gets at least two blocks."""
+    return max(LONGEST_PERIOD, math.ceil(2 * sum(weights.values()) / min(weights.values())))
 
 
-def whole_shares(weights: dict, period: int = PERIOD) -> dict:
-    """Weights as positive whole numbers that add up to ``period`` (to the number of sources, if larger)."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * period for s, w in weights.items()}
+def whole_shares(weights: dict, period: int = LONGEST_PERIOD) -> dict:
+    """Weights as positive whole numbers: exactly, if they add up to at most ``period``, else rounded to that sum."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    scale = Fraction(math.lcm(*(x.denominator for x in exact.values())), math.gcd(*(x.numerator for x in exact.values())))
+    scale /= math.gcd(*(int(x * scale) for x in exact.values())) or 1
+    if sum(exact.values()) * scale <= period and all((x * scale).denominator == 1 for x in exact.values()):
+        return {s: int(x * scale) for s, x in exact.items()}
+    period, total = max(period, len(weights)), sum(exact.values())
+    exact = {s: x / total * period for s, x in exact.items()}
     shares = {s: max(1, int(x)) for s, x in exact.items()}
     by_rest = sorted(exact, key=lambda s: (shares[s] - exact[s], str(s)))
     while (gap := period - sum(shares.values())) > 0:
@@ -40,26 +57,33 @@ def whole_shares(weights: dict, period: int = PERIOD) -> dict:
     return shares
 
 
-def period_places(shares: dict) -> dict:
-    """Places of every source's blocks in one period, by earliest deadline among released blocks."""
+def period_places(shares: dict, blocks: dict | None = None, longest: int | None = None) -> dict:
+    """Places of every source's blocks in one period, by earliest deadline among released blocks.
+
+    Stops where a source has placed all of its ``blocks``, or after ``longest`` places.
+    """
     period = sum(shares.values())
     names = sorted(shares, key=str)
     waiting = [(0, n) for n in range(len(names))]
     ready: list[tuple[int, int]] = []
     places: dict = {s: [] for s in names}
-    for place in range(period):
+    for place in range(min(period, longest or period)):
         while waiting and waiting[0][0] <= place:
             n = heapq.heappop(waiting)[1]
             done = len(places[names[n]])
             heapq.heappush(ready, (-(-(done + 1) * period // shares[names[n]]), n))
         n = heapq.heappop(ready)[1]
-        places[names[n]].append(place)
-        if (done := len(places[names[n]])) < shares[names[n]]:
-            heapq.heappush(waiting, (done * period // shares[names[n]], n))
+        source = names[n]
+        places[source].append(place)
+        done = len(places[source])
+        if blocks and done == blocks[source]:
+            break
+        if done < shares[source]:
+            heapq.heappush(waiting, (done * period // shares[source], n))
     return places
 
 
-def block_schedule(weights: dict, blocks: dict, period: int = PERIOD) -> list[dict]:
+def block_schedule(weights: dict, blocks: dict) -> list[dict]:
     """Runs of periods for each source until all ``blocks`` (source -> number) are placed.
 
     A run holds blocks ``first_block`` up to ``last_block`` (exclusive) of a source; block b of
@@ -68,12 +92,14 @@ def block_schedule(weights: dict, blocks: dict, period: int = PERIOD) -> list[di
     """
     left, runs, first_place = {s: n for s, n in blocks.items() if n > 0}, [], 0
     while left:
-        places = period_places(whole_shares({s: weights[s] for s in left}, period))
+        own = {s: weights[s] for s in left}
+        shares, longest, times = whole_shares(own, FINE_PERIOD), longest_period(own), 1
+        places = period_places(shares, left, longest)
+        if all(len(places[s]) < n for s, n in left.items()):  # no source ends yet: repeat whole periods
+            if sum(shares.values()) > longest:
+                places = period_places(whole_shares(own, longest), left)
+            times = min(n // len(places[s]) for s, n in left.items() if places[s])
         length = sum(map(len, places.values()))
-        times = min(left[s] // len(places[s]) for s in left)
-        if not times:  # a source ends within this period
-            length = min(places[s][n - 1] + 1 for s, n in left.items() if n <= len(places[s]))
-            places, times = {s: [p for p in places[s] if p < length] for s in left}, 1
         for s in list(left):
             if n := len(places[s]) * times:
                 first = blocks[s] - left[s]
@@ -86,9 +112,9 @@ def block_schedule(weights: dict, blocks: dict, period: int = PERIOD) -> list[di
     return runs
 
 
-def _literal_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    """A few rows that every task can hold."""
-    return F.broadcast(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>"))))
+def _stored_rows(spark: SparkSession, rows: list[dict], fields: str, name: str) -> DataFrame:
+    """Rows made on the driver as a stored table."""
+    return stored(spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>"))), name)
 
 
 def block_cuts(lengths: DataFrame, block_chars: int) -> DataFrame:
@@ -123,7 +149,8 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     sources. Sources missing in ``weights`` follow after all others. A null
     source is a source of its own; null texts count as empty; repeated rows stay
     together. A document longer than a block also takes up the places of the
-    blocks after it. Existing columns ``block`` and ``place`` are replaced.
+    blocks after it. Existing columns ``block`` and ``place`` are replaced; all others
+    are kept, whatever their names.
     """
     docs = docs.drop("block", "place")
     spark, at = docs.sparkSession, F.pmod(F.xxhash64("doc_id"), F.lit(1 << 48))
@@ -131,8 +158,9 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     # One row per source reaches the driver.
     sizes = {r["source"]: r["chars"] for r in lengths.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
     blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
-    numbers = _literal_table(spark, [{"_source": s, "_no": no, "_blocks": n} for no, (s, n) in enumerate(blocks.items())],
-                             "_source: string, _no: int, _blocks: long")
+    number = {source: no for no, source in enumerate(blocks)}
+    numbers = small_side(_stored_rows(spark, [{"_source": s, "_no": no, "_blocks": blocks[s]} for s, no in number.items()],
+                                      "_source: string, _no: int, _blocks: long", "source-numbers"), len(number))
 
     def in_ranges(rows: DataFrame) -> DataFrame:
         return rows.join(numbers, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn(
@@ -147,15 +175,19 @@ def mix_sources(docs: DataFrame, weights: dict | None = None, block_chars: int =
     after = sum(blocks[s] for s in wanted)
     runs += [r | {"first_place": r["first_place"] + after} for r in block_schedule(others, others)]
 
-    plan = _literal_table(spark, runs, "source: string, first_block: long, last_block: long, first_place: long, period: long, "
-                                       "places: array<int>").withColumnRenamed("source", "_source")
+    plan = _stored_rows(spark, [{**r, "source": number[r["source"]], "run": n} for n, r in enumerate(runs)],
+                        "source: int, run: int, first_block: long, last_block: long, first_place: long, period: long, places: array<int>",
+                        "block-schedule").withColumnRenamed("source", "_no")
+    turns = small_side(plan.select("run", F.posexplode("places").alias("turn", "inner_place")), sum(len(r["places"]) for r in runs))
+    plan = small_side(plan.withColumn("turns", F.size("places")).drop("places"), len(runs))
     own = F.array_max(F.filter("_cuts", lambda cut: cut["at"] <= F.col("_at")))["block"]
-    block = F.col("block")
-    joined = in_ranges(docs.withColumn("_at", at)).join(small_side(cuts), ["_no", "_range"]).withColumn("block", own).join(
-        plan, F.col("source").eqNullSafe(F.col("_source")) & (block >= F.col("first_block")) & (block < F.col("last_block")))
-    round_no, turn = F.floor((block - F.col("first_block")) / F.size("places")), (block - F.col("first_block")) % F.size("places")
-    place = F.col("first_place") + round_no * F.col("period") + F.get("places", turn.cast("int"))
-    return joined.select(*docs.columns, "block", place.alias("place"))
+    # The documents travel as one column, so that their own names can't clash with those used here.
+    whole = docs.select("source", at.alias("_at"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
+    placed = in_ranges(whole).join(small_side(cuts), ["_no", "_range"]).withColumn("block", own).join(plan, "_no").where(
+        (F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("last_block")))
+    round_no, turn = F.floor((F.col("block") - F.col("first_block")) / F.col("turns")), (F.col("block") - F.col("first_block")) % F.col("turns")
+    place = F.col("first_place") + round_no * F.col("period") + F.col("inner_place")
+    return placed.withColumn("turn", turn.cast("int")).join(turns, ["run", "turn"]).select("_doc.*", "block", place.alias("place"))
 
 
 def mixed_order() -> list[Column]:

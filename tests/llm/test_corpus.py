@@ -113,6 +113,43 @@ def test_sources_stay_within_one_block_of_their_weights():
                 assert n * period // shares[source] <= place < -(-(n + 1) * period // shares[source])
 
 
+def test_many_sources_keep_their_weights_until_one_ends():
+    rng = random.Random(4)
+    for weights in ({n: n for n in range(1, 301)}, {n: n for n in range(1, 1001)}, {n: rng.random() ** 3 + 1e-4 for n in range(300)}):
+        blocks = {s: int(w / max(weights.values()) * 150) + 3 for s, w in weights.items()}
+        runs = mixing.block_schedule(weights, blocks)
+        total, end = sum(weights.values()), min(r["period"] for r in runs if r["first_place"] == 0)
+        for r in runs:
+            if r["first_place"] == 0:
+                share = weights[r["source"]] / total
+                assert all(n - 1e-6 < share * (place + 1) + 1 and share * place - 1 < n + 1e-6 for n, place in enumerate(r["places"]))
+        assert end > 300
+        placed = Counter()
+        taken = set()
+        for r in runs:
+            n = len(r["places"])
+            for b in range(r["last_block"] - r["first_block"]):
+                taken.add(r["first_place"] + b // n * r["period"] + r["places"][b % n])
+            placed[r["source"]] += r["last_block"] - r["first_block"]
+        assert placed == blocks and taken == set(range(sum(blocks.values())))
+
+
+def test_weights_hold_over_repeated_periods():
+    weights, blocks = {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 5_000_000, "b": 3_000_001, "c": 2_000_000}
+    runs = mixing.block_schedule(weights, blocks)
+    assert [(r["source"], r["period"], len(r["places"])) for r in runs[:3]] == [("a", 10, 5), ("b", 10, 3), ("c", 10, 2)]
+    assert sum(r["last_block"] - r["first_block"] for r in runs) == sum(blocks.values())
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["period", "places", "_at", "first_place", "run", "turn", "_doc", "_no", "a.b"]
+    rows = [(i, "text " * i, "ab"[i % 2], *range(i, i + len(names))) for i in range(40)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    got = mixing.mix_sources(table, block_chars=100)
+    assert got.columns == [*table.columns, "block", "place"]
+    assert sorted(tuple(r)[:-2] for r in got.collect()) == rows
+
+
 def test_mixing_places_every_document(docs):
     rows = mixing.in_mixed_order(mixing.mix_sources(docs.withColumn("block", docs.doc_id), block_chars=500)).collect()
     assert len(rows) == docs.count()
