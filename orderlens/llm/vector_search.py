@@ -1,6 +1,7 @@
 """Nearest vectors by inner product with a navigable small-world graph per shard.
 
-Vectors are dealt at random into shards of bounded size. Each shard gets a
+Vectors of similar length are dealt at random into shards of bounded size, so that a
+few very long ones don't flatten the differences between the others. Each shard gets a
 hierarchy of graphs: every node is on the bottom layer and one in ``LINKS`` of a
 layer's nodes is also on the next. A node links to near nodes that are not near
 each other, plus a few far ones. Neighbours are stored as flat arrays, one row of
@@ -8,7 +9,7 @@ fixed width per node. A search walks down the layers and keeps a beam of the bes
 nodes; the best results of all shards are merged.
 
 The largest inner product is turned into the nearest direction by one more
-coordinate that makes all vectors equally long. Equal vectors share one node.
+coordinate that makes all vectors of a shard equally long. Equal vectors share one node.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.storing import stored
@@ -132,6 +133,20 @@ class SmallWorld:
             found, scores, opened = (np.take_along_axis(x, order, 1) for x in (found, scores, opened))
 
 
+def _equally_long(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` scaled to at most length 1, with one more coordinate that makes them all that long."""
+    exact = vectors.astype(np.float64)
+    lengths = np.sqrt(np.einsum("nd,nd->n", exact, exact))
+    longest = lengths.max()
+    return np.concatenate([exact / longest, np.sqrt(np.maximum(1 - (lengths / longest) ** 2, 0))[:, None]], 1).astype(np.float32)
+
+
+def _of_size(vector: str, dims: int) -> Column:
+    """A vector with ``dims`` components: a shorter one goes on with zeros, which add nothing to an inner product."""
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), dims)
+    return F.slice(F.concat(F.col(vector).cast("array<float>"), zeros), 1, dims)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.array(vectors.to_pylist(), np.float32).reshape(len(vectors), -1)
 
@@ -141,23 +156,33 @@ _INDEX = pa.schema([("shard", pa.int64()), ("ids", pa.binary()), ("starts", pa.b
 
 
 def build_index(vectors: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """A stored index with one row per shard of ``vectors`` (``vec_id``, ``embedding``); every vector is in it."""
-    shards = max(1, -(-vectors.count() // shard_rows))
+    """A stored index with one row per shard of ``vectors`` (``vec_id``, ``embedding``); every vector is in it.
+
+    Vectors of different size are treated as if the shorter ones went on with zeros.
+    """
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    # Lengths in one class differ by a factor of four at most; unit vectors lie inside a class.
+    sized = vectors.select("vec_id", "embedding", F.floor(F.log2(squares) / 4 + 0.5).cast("int").alias("length_class"))
+    # There are at most a few hundred classes.
+    classes = sized.groupBy("length_class").agg(F.count("*").alias("rows"), F.max(F.size("embedding")).alias("dims")).orderBy("length_class").collect()
+    dims, first, shards = max((c["dims"] for c in classes), default=1), 0, F.lit(0).cast("long")
+    for c in classes:
+        own = -(-c["rows"] // shard_rows)
+        shards = F.when(F.col("length_class") == c["length_class"], F.pmod(F.xxhash64("vec_id"), F.lit(own)) + first).otherwise(shards)
+        first += own
 
     def build(shard: pa.Table) -> pa.Table:
         own = _matrix(shard["embedding"])
         distinct, node = np.unique(own, axis=0, return_inverse=True)
         ids = shard["vec_id"].to_numpy()
         order = np.lexsort((ids, node.ravel()))
-        lengths = np.einsum("nd,nd->n", distinct, distinct)
-        level = np.concatenate([distinct, np.sqrt(np.maximum(lengths.max() - lengths, 0))[:, None]], 1)
-        world = SmallWorld.build(level)
+        world = SmallWorld.build(_equally_long(distinct))
         return pa.Table.from_pylist([{
-            "shard": shard["shard"][0].as_py(), "ids": ids[order].tobytes(), "dims": own.shape[1], "vectors": level.tobytes(),
+            "shard": shard["shard"][0].as_py(), "ids": ids[order].tobytes(), "dims": own.shape[1], "vectors": distinct.tobytes(),
             "starts": np.searchsorted(node.ravel()[order], np.arange(len(distinct) + 1)).astype(np.int64).tobytes(),
             "nodes": [n.tobytes() for n, _ in world.layers], "links": [k.tobytes() for _, k in world.layers]}], _INDEX)
 
-    placed = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), "vec_id", "embedding")
+    placed = sized.select(shards.alias("shard"), "vec_id", _of_size("embedding", dims).alias("embedding"))
     return stored(placed.groupBy("shard").applyInArrow(
         build, "shard long, ids binary, starts binary, vectors binary, dims int, nodes array<binary>, links array<binary>"), "vector-index")
 
@@ -176,7 +201,7 @@ def nearest_vectors(queries: DataFrame, index: DataFrame, k: int = 20) -> DataFr
     to every shard in blocks. Fewer than ``k`` rows come back only if the index holds
     fewer vectors. Use ``usable_vectors`` on both sides first.
     """
-    shards = index.select("shard")
+    size = index.agg(F.max("shard").alias("last"), F.max("dims").alias("dims")).first()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -190,17 +215,18 @@ def nearest_vectors(queries: DataFrame, index: DataFrame, k: int = 20) -> DataFr
             for row in rows.to_pylist():
                 ids, starts = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["starts"], np.int64)
                 vectors = np.frombuffer(row["vectors"], np.float32).reshape(len(starts) - 1, -1)
-                world = SmallWorld(vectors, [(np.frombuffer(n, np.int32), np.frombuffer(m, np.int32).reshape(-1, 2 * LINKS))
+                world = SmallWorld(_equally_long(vectors), [(np.frombuffer(n, np.int32), np.frombuffer(m, np.int32).reshape(-1, 2 * LINKS))
                                              for n, m in zip(row["nodes"], row["links"])])
                 query_ids = np.frombuffer(row["query_ids"], np.int64)
                 queries = np.frombuffer(row["queries"], np.float32).reshape(len(query_ids), -1)
                 for start in range(0, len(queries), 256):
                     part = queries[start:start + 256]
-                    longer = np.concatenate([part, np.zeros((len(part), 1), np.float32)], 1)
+                    scaled = part / np.maximum(np.abs(part).max(1, keepdims=True), np.finfo(np.float32).tiny)
+                    longer = np.concatenate([scaled, np.zeros((len(part), 1), np.float32)], 1)
                     found, _ = world.search(longer, max(BEAM, 3 * k))
                     i, j = np.nonzero(found >= 0)
                     node = found[i, j]
-                    exact = np.einsum("nd,nd->n", part[i].astype(np.float64), vectors[node, :-1].astype(np.float64))
+                    exact = np.einsum("nd,nd->n", part[i].astype(np.float64), vectors[node].astype(np.float64))
                     # Equal vectors: only the k + 1 smallest ids can be among the k best.
                     copies = np.minimum(np.diff(starts)[node], k + 1)
                     at = np.repeat(starts[node] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
@@ -213,10 +239,9 @@ def nearest_vectors(queries: DataFrame, index: DataFrame, k: int = 20) -> DataFr
                     yield pa.RecordBatch.from_arrays([pa.array(query[own]), pa.array(vec[own]), pa.array(score[own])],
                                                      ["query_id", "vec_id", "score"])
 
-    blocks = stored(queries.select("vec_id", "embedding").mapInArrow(pack, "query_ids binary, queries binary"), "query-blocks")
+    blocks = stored(queries.select("vec_id", _of_size("embedding", size["dims"] or 1).alias("embedding")).mapInArrow(pack, "query_ids binary, queries binary"), "query-blocks")
     # Every query is meant to meet every shard; this pairs blocks with shards, not rows with rows.
-    everywhere = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards.agg(
-        F.max("shard")).first()[0] or 0).cast("long"))))
+    everywhere = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size["last"] or 0).cast("long"))))
     found = everywhere.join(index, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -434,3 +434,24 @@ def test_attachments_become_placeholders():
 def test_folds_do_not_depend_on_the_session(docs):
     from orderlens.llm.jobs import fold
     assert all(r.f == zlib.crc32(str(r.doc_id).encode()) % 5 for r in docs.select("doc_id", fold().alias("f")).collect())
+
+
+def test_a_few_very_long_vectors_hide_no_others(spark):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(40, 8))
+    vectors = (centres[rng.integers(0, 40, 2000)] + 0.3 * rng.normal(size=(2000, 8))).astype(np.float32)
+    vectors[5] *= 1e4
+    vectors[6] *= 1e20
+    rows = [(i, v.tolist()[:8 - (i == 7)]) for i, v in enumerate(vectors)]  # one vector has a component less
+    vectors[7, 7] = 0
+    table = vector_search.usable_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = defaultdict(dict)
+    for r in vector_search.nearest_vectors(table.where("vec_id % 20 = 0 OR vec_id = 7"), vector_search.build_index(table, 1000)).collect():
+        found[r.query_id][r.vec_id] = r.score
+    hits = 0
+    for query, own in found.items():
+        scores = vectors.astype(float) @ vectors[query].astype(float)
+        assert len(own) == 20 and all(np.isclose(scores[v], score, rtol=1e-12) for v, score in own.items())
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & set(own))
+    assert len(found) == 101 and hits >= 0.95 * 20 * len(found)
