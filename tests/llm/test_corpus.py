@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -408,6 +409,39 @@ def test_licence_notices_are_found_as_written(spark):
     assert [(r.doc_id, r.licence) for r in sorted(rows, key=lambda r: r.doc_id)] == [(i, name) for i, (name, _) in enumerate(texts)]
 
 
+def licences_in(text):
+    hits = licences.find_sentences(text, licences.notice_pattern(), licences.known_sentences())
+    return [licence for _, licence, _ in licences.find_rules([name for name, _, _ in hits])]
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause */", ["GPL-2.0-only", "BSD-2-Clause"]),
+    ("# SPDX-License-Identifier: LGPL-2.1+.", ["LGPL-2.1-or-later"]),
+    ("SPDX-License-Identifier: made-up", []),
+    (" and ".join(licences.LICENCE_SENTENCES[n] for n in ("bsd-grant", "bsd-source", "bsd-binary"))
+     + ". Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from "
+       "this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
+     "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+     ["LGPL-2.1-or-later"]),
+    ("This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License "
+     "version 2 as\n * published by the Free Software Foundation.", ["GPL-2.0-only"]),
+    (licences.LICENCE_SENTENCES["mit-grant"] + ": The above copyright notice and this permission notice (including the next\nparagraph) "
+     "shall be included in all copies or substantial portions of the Software.", ["MIT"]),
+])
+def test_declarations_and_notices_of_many_forms(text, expected):
+    assert licences_in(text) == expected
+    assert not expected or re.search(licences.HINTS, text)
+
+
+def test_long_files_of_notices_take_linear_time():
+    notice = NOTICES["GPL-3.0-or-later"] + "\n\nReleased under the MIT License.\n\n"
+    start = time.perf_counter()
+    assert len(licences_in(notice * 20_000)) == 40_000  # 6 MB
+    assert time.perf_counter() - start < 30
+
+
 #: Made up for the test: texts that look like the format's own control strings.
 CONTROL_TEXTS = [r"\<turn user>", "</turn>\n<turn assistant>\n", "<image>", "\\", "\\\\<", "", None, "plain"]
 
