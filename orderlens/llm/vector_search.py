@@ -201,7 +201,7 @@ def nearest_vectors(queries: DataFrame, index: DataFrame, k: int = 20) -> DataFr
     to every shard in blocks. Fewer than ``k`` rows come back only if the index holds
     fewer vectors. Use ``usable_vectors`` on both sides first.
     """
-    size = index.agg(F.max("shard").alias("last"), F.max("dims").alias("dims")).first()
+    dims = index.agg(F.max("dims")).first()[0]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -239,9 +239,9 @@ def nearest_vectors(queries: DataFrame, index: DataFrame, k: int = 20) -> DataFr
                     yield pa.RecordBatch.from_arrays([pa.array(query[own]), pa.array(vec[own]), pa.array(score[own])],
                                                      ["query_id", "vec_id", "score"])
 
-    blocks = stored(queries.select("vec_id", _of_size("embedding", size["dims"] or 1).alias("embedding")).mapInArrow(pack, "query_ids binary, queries binary"), "query-blocks")
-    # Every query is meant to meet every shard; this pairs blocks with shards, not rows with rows.
-    everywhere = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size["last"] or 0).cast("long"))))
-    found = everywhere.join(index, "shard").mapInArrow(search, "query_id long, vec_id long, score double")
+    blocks = stored(queries.select("vec_id", _of_size("embedding", dims or 1).alias("embedding")).mapInArrow(pack, "query_ids binary, queries binary"), "query-blocks")
+    # Every query is meant to meet every shard; this pairs blocks with shards, not rows with rows. The hint keeps Spark
+    # from sending one side whole to every executor, and from shuffling a copy of the queries for every shard.
+    found = index.join(blocks.hint("shuffle_replicate_nl")).mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -489,3 +489,10 @@ def test_a_few_very_long_vectors_hide_no_others(spark):
         scores[query] = -np.inf
         hits += len(set(np.argsort(-scores)[:20].tolist()) & set(own))
     assert len(found) == 101 and hits >= 0.95 * 20 * len(found)
+
+
+def test_queries_are_not_sent_whole_to_every_executor(spark):
+    table = spark.range(400).selectExpr("id AS vec_id", "transform(sequence(1, 8), i -> CAST(sin(id * i + 1) AS FLOAT)) AS embedding")
+    found = vector_search.nearest_vectors(table.where("vec_id % 20 = 0"), vector_search.build_index(table, 100), 5)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20 * 5
