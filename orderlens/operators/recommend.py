@@ -17,6 +17,15 @@ from orderlens.sources.tables import stored
 #: Product names with one of these texts are listings, not products.
 NO_PRODUCTS = ("Testing", "Live Sale $1 Listing")
 
+#: Customers with at most this many products get by with the first partners of each product.
+FEW_PRODUCTS = 50
+
+#: Most rows of first partners that are sent whole to every executor.
+BROADCAST_PARTNERS = 1_000_000
+
+#: Owned products per task; each is looked up with a few partners, at most ``FEW_PRODUCTS`` and k.
+TASK_PRODUCTS = 50_000
+
 
 def ordered_products(orders: DataFrame) -> DataFrame:
     """``shop``, ``id``, ``customer_id``, ``created_at`` and ``product`` of every line item with a real product."""
@@ -44,21 +53,40 @@ def bought_together(products: DataFrame, min_baskets: int = 3) -> DataFrame:
         "shop", "product", "partner", (F.col("together") / F.col("baskets")).alias("confidence"), F.row_number().over(order).alias("place"))
 
 
+def _best_unowned(owned: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best partners of each customer's products that the customer doesn't own."""
+    # At most ``owned`` of the first k + owned partners drop out as owned, so none further down can be among the best k.
+    near = owned.join(partners, ["shop", "product"]).where(F.col("place") <= k + F.col("owned"))
+    scores = near.groupBy("shop", "customer_id", F.col("partner").alias("product")).agg(
+        F.max("confidence").alias("score"), F.min("place").alias("place"))
+    return top_k(scores.where("place > 0"), ["shop", "customer_id"], [F.desc("score"), F.col("product")], k).select(
+        "shop", "customer_id", "rank", "product", "score")
+
+
 def recommend_products(orders: DataFrame, k: int = 5, min_baskets: int = 3) -> DataFrame:
     """Up to ``k`` products per shop and customer that are most often bought with one they own.
 
     A product's ``score`` is its greatest confidence with any owned product; equal
     scores are ordered by name. Customers for whom nothing is left have no row.
+
+    Customers are dealt to tasks of bounded size, which look up the first partners of
+    every product and keep the rest of the work to themselves. The few customers with
+    more than ``FEW_PRODUCTS`` products need longer lists and are joined by shuffling.
     """
     products = stored(ordered_products(orders).select("shop", "id", "customer_id", "product").distinct(), "ordered-products")
     owned = stored(products.where("customer_id IS NOT NULL").select("shop", "customer_id", "product").distinct(), "owned-products")
-    sizes = owned.groupBy("shop", "customer_id").agg(F.count("*").alias("owned"))
-    # At most ``owned`` of the first k + owned partners drop out as owned, so none further down can be among the best k.
-    near = (owned.join(sizes, ["shop", "customer_id"]).join(bought_together(products, min_baskets), ["shop", "product"])
-            .where(F.col("place") <= k + F.col("owned")))
-    scores = near.groupBy("shop", "customer_id", F.col("partner").alias("product")).agg(F.max("confidence").alias("score"))
-    new = scores.join(owned, ["shop", "customer_id", "product"], "left_anti")
-    return top_k(new, ["shop", "customer_id"], [F.desc("score"), F.col("product")], k).select("shop", "customer_id", "rank", "product", "score")
+    pairs = bought_together(products, min_baskets)
+    # Each product is its own partner at place 0, which marks it as owned.
+    itself = products.select("shop", "product").distinct().select(
+        "shop", "product", F.col("product").alias("partner"), F.lit(None).cast("double").alias("confidence"), F.lit(0).alias("place"))
+    partners = stored(pairs.unionByName(itself), "product-partners")
+    first = partners.where(F.col("place") <= k + FEW_PRODUCTS)
+    if first.count() <= BROADCAST_PARTNERS:
+        first = F.broadcast(first)
+    dealt = owned.repartition(owned.count() // TASK_PRODUCTS + 1, "shop", "customer_id").withColumn(
+        "owned", F.count("*").over(Window.partitionBy("shop", "customer_id")))
+    return _best_unowned(dealt.where(F.col("owned") <= FEW_PRODUCTS), first, k).unionByName(
+        _best_unowned(dealt.where(F.col("owned") > FEW_PRODUCTS), partners, k))
 
 
 def follow_up_products(orders: DataFrame, min_followers: int = 3) -> DataFrame:

@@ -73,3 +73,18 @@ def test_follow_ups(orders, items):
     found = {tuple(r)[:4]: (r.share, r.lift) for r in recommend.follow_up_products(orders).collect()}
     assert expected and found.keys() == expected.keys()
     assert all(found[k] == pytest.approx(v) for k, v in expected.items())
+
+
+def test_tasks_stay_small_and_large_collections_are_served(spark, monkeypatch):
+    """Made-up orders: customer 0 owns more products than the short partner lists cover."""
+    monkeypatch.setattr(recommend, "FEW_PRODUCTS", 2)
+    monkeypatch.setattr(recommend, "TASK_PRODUCTS", 10)
+    baskets = [(c, n) for c in range(1, 31) for n in (c % 10, (c + 1) % 10)] + [(0, n) for n in range(8)]
+    rows = spark.createDataFrame(baskets, "c long, n int").groupBy("c").agg(F.collect_list("n").alias("n"))
+    orders = rows.selectExpr("'A' AS shop", "c AS id", "named_struct('id', c) AS customer", "timestamp_ntz'2022-01-01' AS created_at",
+                             "transform(n, x -> named_struct('title', concat('P', x))) AS line_items")
+    found = recommend.recommend_products(orders)
+    assert found.rdd.getNumPartitions() >= 7  # 68 owned products in tasks of about 10
+    best = {(r.customer_id, r.rank): r["product"] for r in found.collect()}
+    assert {best[0, 1], best[0, 2]} == {"P8", "P9"} and (0, 3) not in best
+    assert best[1, 1] == "P0" and best[1, 2] == "P3"
