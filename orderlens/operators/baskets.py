@@ -79,28 +79,32 @@ def unit_baskets(orders: DataFrame, categories: Sequence[str], materials: Sequen
     )
 
 
-def material_baskets(orders: DataFrame, materials: Sequence[str]) -> DataFrame:
-    """Orders as sets of materials; baskets with any unmatched item, or none, are dropped."""
+def material_baskets(orders: DataFrame, materials: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Orders as sets of materials; baskets with any unmatched item, or none, are dropped.
+
+    ``carry`` names extra order columns to keep beside each basket.
+    """
     rows = orders.where(F.col("id").isNotNull() & F.col("line_items").isNotNull())
     labels = F.transform(_unit_items(F.col("line_items")), lambda x: first_match(x["lname"], materials))
     # Spark moves a filter below a projection and would label twice, but not below an explode.
-    out = rows.select("shop", "id", F.explode(F.array(labels)).alias("labels"))
+    out = rows.select("shop", "id", *carry, F.explode(F.array(labels)).alias("labels"))
     out = out.where((F.size("labels") > 0) & ~F.array_contains("labels", OTHERS))
-    return out.select("shop", "id", _sorted_set(F.col("labels")).alias("items"))
+    return out.select("shop", "id", *carry, _sorted_set(F.col("labels")).alias("items"))
 
 
-def category_baskets(orders: DataFrame, keywords: Sequence[str], min_items: int = 0) -> DataFrame:
+def category_baskets(orders: DataFrame, keywords: Sequence[str], min_items: int = 0, carry: Sequence[str] = ()) -> DataFrame:
     """Orders touching more than one category keyword, as sorted keyword sets.
 
     Hits are counted with repeats over the basket's distinct titles before
     they are made distinct, so one title matching two keywords qualifies.
-    Baskets of fewer than ``min_items`` distinct titles are dropped.
+    Baskets of fewer than ``min_items`` distinct titles are dropped. ``carry`` names
+    extra order columns to keep beside each basket.
     """
     hits = F.transform(title_items(F.col("line_items")), lambda t: all_matches(t, keywords))
     # As above, the explode keeps the filter from repeating the labels.
-    out = orders.select("shop", "id", F.explode(F.array(hits)).alias("hits"))
+    out = orders.select("shop", "id", *carry, F.explode(F.array(hits)).alias("hits"))
     out = out.where((F.size("hits") >= min_items) & (F.aggregate("hits", F.lit(0), lambda acc, h: acc + F.size(h)) > 1))
-    return out.select("shop", "id", _sorted_set(F.flatten("hits")).alias("items"))
+    return out.select("shop", "id", *carry, _sorted_set(F.flatten("hits")).alias("items"))
 
 
 def basket_matrix(baskets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:

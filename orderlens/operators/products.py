@@ -19,9 +19,13 @@ DEFAULT_HORIZONS = (7, 30, 365)
 
 
 def _product_items(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Line items with their normalized product name; test listings are dropped after aggregating."""
+    """Units per raw title with its normalized product name; test listings are dropped after aggregating.
+
+    Adding up equal titles first leaves one name to normalize per title instead of one per line item.
+    """
     items = explode_line_items(orders, carry).where(F.col("title").isNotNull())
-    return items.withColumn("product", normalize_title(F.col("title")))
+    titles = items.groupBy("shop", *carry, "title").agg(F.sum(F.col("quantity").cast("long")).alias("quantity"))
+    return titles.withColumn("product", normalize_title(F.col("title")))
 
 
 def _listed(df: DataFrame) -> DataFrame:

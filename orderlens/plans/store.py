@@ -18,7 +18,7 @@ from orderlens.plans import jobs
 from orderlens.scopes import ALL_SCOPE, with_all_scope
 from orderlens.session import new_work_path
 from orderlens.sources import sinks
-from orderlens.sources.tables import read_orders, read_table
+from orderlens.sources.tables import read_orders, read_table, stored
 
 #: Columns that identify a row of each stored result.
 RESULT_KEYS = {
@@ -37,13 +37,11 @@ RESULT_KEYS = {
 }
 
 
-def result_tables(orders: DataFrame, materials: Sequence[str], categories: Sequence[str],
+def result_tables(orders: DataFrame, materials: DataFrame, categories: DataFrame,
                   as_of: str = jobs.REPORT_AS_OF) -> dict[str, DataFrame]:
-    """Every stored result, computed from ``orders``."""
-    material_sets = itemsets.frequent_itemsets(
-        with_all_scope(baskets.material_baskets(orders, materials)), jobs.MATERIAL_SUPPORT)
-    category_sets = itemsets.frequent_itemsets(
-        baskets.category_baskets(orders, categories).withColumn("shop", F.lit(ALL_SCOPE)), jobs.CATEGORY_SUPPORT)
+    """Every stored result, computed from ``orders`` and their material and category baskets."""
+    material_sets = itemsets.frequent_itemsets(with_all_scope(materials), jobs.MATERIAL_SUPPORT)
+    category_sets = itemsets.frequent_itemsets(categories.withColumn("shop", F.lit(ALL_SCOPE)), jobs.CATEGORY_SUPPORT)
     category_rules = itemsets.lift_at_least(itemsets.association_rules(category_sets), 1.0)
     return {
         "daily_revenue": revenue.daily_revenue(orders.where(F.col("total_price").isNotNull())),
@@ -108,9 +106,14 @@ def result_store_refresh(spark: SparkSession, base_dir: str, new_from: str = "20
     """Refresh one store before and after the orders changed since ``new_from`` arrive, and report the changes."""
     orders = read_orders(spark, base_dir)
     history = read_table(spark, base_dir, "revenue_history").select("shop", "date", "revenue").distinct()
-    words = [jobs.keywords(spark, base_dir, lexicon) for lexicon in ("material", "multi")]
+    # Labelling items takes longest, so each order's baskets are stored and serve both refreshes.
+    tables = (
+        orders,
+        stored(baskets.material_baskets(orders, jobs.keywords(spark, base_dir, "material"), ["updated_at"]), "material-baskets"),
+        stored(baskets.category_baskets(orders, jobs.keywords(spark, base_dir, "multi"), carry=["updated_at"]), "category-baskets"),
+    )
     store = new_work_path(spark, "result-store")
-    earlier = orders.where(F.col("updated_at") < F.lit(new_from).cast("timestamp_ntz"))
-    first, second = (refresh_store(spark, store, result_tables(known, *words), history).select(F.lit(n).alias("refresh"), "*")
-                     for n, known in enumerate((earlier, orders), 1))
+    earlier = tuple(table.where(F.col("updated_at") < F.lit(new_from).cast("timestamp_ntz")) for table in tables)
+    first, second = (refresh_store(spark, store, result_tables(*known), history).select(F.lit(n).alias("refresh"), "*")
+                     for n, known in enumerate((earlier, tables), 1))
     return first.unionByName(second)

@@ -1,5 +1,6 @@
 """The lasting result store: what a refresh changes, and that repeating it changes nothing."""
 
+from orderlens.operators import products
 from orderlens.plans import store
 from orderlens.sources import sinks
 
@@ -24,3 +25,14 @@ def test_repeated_refresh_changes_nothing(spark, tmp_path):
     # A refresh that stopped while writing leaves a folder without its end mark.
     (tmp_path / "orders_by_channel" / "v=00000009").mkdir()
     assert sinks.read_latest(spark, f"{tmp_path}/orders_by_channel").count() == 1
+
+
+def test_titles_are_added_up_before_they_are_normalized(spark):
+    orders = spark.sql("""SELECT * FROM VALUES ('A', 1L, array(named_struct('title', 'red  ring', 'name', 'n', 'quantity', 2))),
+        ('A', 2L, array(named_struct('title', 'Red ring*', 'name', 'n', 'quantity', 3), named_struct('title', 'Bead', 'name', 'n', 'quantity', NULL))),
+        ('B', 3L, array(named_struct('title', 'red  ring', 'name', 'n', 'quantity', 1))) AS t(shop, id, line_items)""")
+    sold = products.product_quantities(orders)
+    assert sorted(sold.collect()) == [("A", "Bead", 0), ("A", "Red Ring", 5), ("B", "Red Ring", 1), ("all", "Bead", 0), ("all", "Red Ring", 6)]
+    plan = sold._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    lowest = max(i for i, line in enumerate(plan) if "initcap" in line)
+    assert any("Aggregate" in line for line in plan[lowest:])
